@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup side is broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def lookup_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows;
+    otherwise unchanged, so the join shuffles both sides instead.  The check
+    reads at most ``max_rows + 1`` rows of the lookup side."""
+    n = df.limit(max_rows + 1).agg(F.count(F.lit(1))).first()[0]
+    return F.broadcast(df) if n <= max_rows else df

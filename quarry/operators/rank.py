@@ -20,13 +20,19 @@ from pyspark.sql import functions as F
 from quarry.workspace import checkpoint_root
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column], name: str = "rank",
+    within: Sequence[str] | None = None,
+) -> DataFrame:
     """``df`` with a 1-based ``name`` column numbering rows in ``order``.
 
     ``order`` should be a total order (end it with a unique key) so that the
-    numbering is deterministic.  The sorted rows are checkpointed once so that
-    the per-partition counts and the numbered rows come from the same
-    materialization; the checkpoint also cuts the lineage.
+    numbering is deterministic.  With ``within`` (columns that ``order``
+    starts with), numbering restarts at 1 for each value of those columns.
+
+    The sorted rows are checkpointed once so that the per-partition counts
+    and the numbered rows come from the same materialization; the checkpoint
+    also cuts the lineage.
     """
     checkpoint_root(df.sparkSession)
     pid, pos = "__quarry_pid", "__quarry_pos"
@@ -45,10 +51,16 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         pid, F.coalesce(F.sum("__quarry_n").over(before), F.lit(0)).alias("__quarry_off")
     )
     # One row per partition: a size bound that does not grow with the data.
-    numbered = sorted_rows.join(F.broadcast(offsets), pid)
-    return numbered.withColumn(
-        name, (F.col("__quarry_off") + in_part + 1).cast("int")
+    numbered = sorted_rows.join(F.broadcast(offsets), pid).withColumn(
+        name, F.col("__quarry_off") + in_part + 1
     ).drop(pid, pos, "__quarry_off")
+    if within:
+        # Groups are contiguous in the order; subtract each group's start.
+        starts = numbered.groupBy(*within).agg(F.min(name).alias("__quarry_start"))
+        numbered = numbered.join(starts, list(within)).withColumn(
+            name, F.col(name) - F.col("__quarry_start") + 1
+        ).drop("__quarry_start")
+    return numbered.withColumn(name, F.col(name).cast("int"))
 
 
 def top_rows(
