@@ -41,12 +41,12 @@ def cell_is_integer(col: Column | str) -> Column:
 
 def cell_is_int32(col: Column | str) -> Column:
     c = _c(col)
-    return c.rlike(INTEGER_PATTERN) & F.try_cast(c, "int").isNotNull()
+    return c.rlike(INTEGER_PATTERN) & c.try_cast("int").isNotNull()
 
 
 def cell_is_int64(col: Column | str) -> Column:
     c = _c(col)
-    return c.rlike(INTEGER_PATTERN) & F.try_cast(c, "bigint").isNotNull()
+    return c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull()
 
 
 def cell_is_decimal(col: Column | str) -> Column:

@@ -494,3 +494,58 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     out = estimates.join(exact, "column_name", "left")
     return out.select("column_name", "non_null",
                       F.coalesce("exact", "approx_distinct").cast("bigint").alias("approx_distinct"))
+
+
+def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One figure per quality dimension for a run, to compare runs and alert
+    on: the accuracy split, NULL cities before the fill, case variants,
+    duplicates removed, live rows, impossible dates and calendar gaps."""
+    incidents = read_incidents(spark, data_dir)
+    core = core_incidents(incidents)
+    valid_flag = F.coalesce(all_true(validity_requirements()), F.lit(False))
+    quarantined = F.coalesce(any_true(list(violation_rules().values())), F.lit(False))
+    split = core.agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count_if(valid_flag).alias("valid_rows"),
+        F.count_if(quarantined).alias("quarantined_rows"),
+        F.count_if(~valid_flag & ~quarantined).alias("neither_rows"),
+        F.count_if(valid_flag & F.col("City").isNull()).alias("city_nulls_valid"),
+    )
+    valid = valid_incidents(core)
+    variants = P.case_variants(fill_missing(valid, {"City": "Unknown"}), CASE_FIXED).agg(
+        F.count(F.lit(1)).alias("case_variant_values"))
+    dups = P.duplicate_count(repair_incidents(valid), CORE_NAMES).select(
+        F.col("duplicates").alias("duplicates_removed"))
+    live = live_from_valid(valid)
+    live_stats = live.agg(F.count(F.lit(1)).alias("live_rows"),
+                          F.count_if(F.col("Datetime").isNull()).alias("live_null_dates"))
+    days = P.calendar_gaps(live, "Datetime", "day", "d").agg(F.count(F.lit(1)).alias("missing_days"))
+    years = P.calendar_gaps(live, "Year", "year", "y").agg(F.count(F.lit(1)).alias("missing_years"))
+    parts = []
+    for frame in (split, variants, dups, live_stats, days, years):
+        parts.append(frame.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("metric"), F.col(c).cast("bigint").alias("value"))
+            for c in frame.columns
+        ]))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+QUALITY_SCORECARD_SQL = (
+    f"WITH split AS (SELECT * FROM ({QUALITY_SPLIT_RECONCILIATION_SQL})), "
+    f"live AS ({with_live_sql('SELECT * FROM live')}) "
+    "SELECT 'input_rows' AS metric, CAST(input_rows AS BIGINT) AS value FROM split UNION ALL "
+    "SELECT 'valid_rows', valid_rows FROM split UNION ALL "
+    "SELECT 'quarantined_rows', quarantined_rows FROM split UNION ALL "
+    "SELECT 'neither_rows', neither_rows FROM split UNION ALL "
+    f"SELECT 'city_nulls_valid', count_if(City IS NULL) FROM ({VALID_INCIDENTS_SQL}) UNION ALL "
+    f"SELECT 'case_variant_values', count(*) FROM ({CASE_VARIANTS_SQL}) UNION ALL "
+    "SELECT 'duplicates_removed', duplicates FROM (" + DUPLICATE_COUNT_SQL
+    + ") WHERE stage = 'valid_fixed' UNION ALL "
+    "SELECT 'live_rows', count(*) FROM live UNION ALL "
+    "SELECT 'live_null_dates', count_if(Datetime IS NULL) FROM live UNION ALL "
+    f"SELECT 'missing_days', count(*) FROM ({CALENDAR_GAP_DAYS_SQL}) UNION ALL "
+    f"SELECT 'missing_years', count(*) FROM ({CALENDAR_GAP_YEARS_SQL})"
+)
