@@ -27,6 +27,16 @@ EXPORT_COLUMNS = [
 ]
 RECORD_KEY = ["file_name", "line_no", "received_at"]
 
+# The typed table's column types, fixed in advance for continuous loading.
+EXPORT_TYPES = {
+    "eventid": "bigint", "iyear": "int", "imonth": "int", "iday": "int", "incident_date": "date",
+    "extended": "int", "country_txt": "string", "region_txt": "string", "provstate": "string",
+    "city": "string", "latitude": "string", "longitude": "double", "success": "int",
+    "suicide": "int", "attacktype1_txt": "string", "targtype1_txt": "string", "gname": "string",
+    "weaptype1_txt": "string", "nkill": "double", "nwound": "int", "claimed": "boolean",
+    "summary": "string",
+}
+
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_export_lines")
