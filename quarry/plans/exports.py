@@ -68,7 +68,7 @@ _RECORDS_SQL = (
     "GROUP BY file_name, rec), "
     "f AS (SELECT *, list_transform(regexp_extract_all(',' || record, '" + X.FIELD_PATTERN
     + "', 1), lambda x: CASE WHEN x = '' THEN NULL WHEN length(x) >= 2 AND starts_with(x, '\"') "
-    "AND ends_with(x, '\"') THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END) "
+    "AND ends_with(x, '\"') THEN nullif(replace(substr(x, 2, length(x) - 2), '\"\"', '\"'), '') ELSE x END) "
     "AS fields FROM recs WHERE line_no > 1) "
 )
 

@@ -49,14 +49,15 @@ def assemble_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
 
 
 def split_fields(record: Column) -> Column:
-    """The record's fields as an array of strings (NULL for empty fields),
-    quotes removed; its size is the record's field count."""
+    """The record's fields as an array of strings, quotes removed and
+    doubled quotes made single; an empty field (quoted or not) is NULL.  The
+    array's size is the record's field count."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
     def value(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         inner = F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-        return F.when(f == "", F.lit(None)).when(quoted, inner).otherwise(f)
+        return F.when(f == "", F.lit(None)).when(quoted, F.nullif(inner, F.lit(""))).otherwise(f)
 
     return F.transform(raw, value)
 
