@@ -43,16 +43,9 @@ def stack_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return df.select(*[_q(k) for k in keep], F.inline(cells))
 
 
-def type_evidence(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column: non-null cells and how many are integers (optional sign
-    and digits), 32- and 64-bit integers, numbers (integers or decimals),
-    decimals (with a '.'), real dates in an accepted spelling, and booleans
-    (exactly ``True``/``False``).  The exact text is tested, untrimmed."""
-    names = list(columns) if columns is not None else df.columns
-    v = F.col("value")
-    present = stack_cells(df, names).filter(v.isNotNull())
-    return present.groupBy("position", "column_name").agg(
-        F.count(F.lit(1)).alias("non_null"),
+def _evidence_aggregates(v: Column) -> list[Column]:
+    return [
+        F.count(v).alias("non_null"),
         F.count_if(cell_is_integer(v)).alias("integer_cells"),
         F.count_if(cell_is_int32(v)).alias("int32_cells"),
         F.count_if(cell_is_int64(v)).alias("int64_cells"),
@@ -60,7 +53,28 @@ def type_evidence(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
         F.count_if(cell_is_numeric(v) & v.contains(".")).alias("decimal_cells"),
         F.count_if(cell_is_date(v)).alias("date_cells"),
         F.count_if(cell_is_boolean(v)).alias("boolean_cells"),
-    )
+    ]
+
+
+def type_evidence(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per column: non-null cells and how many are integers (optional sign
+    and digits), 32- and 64-bit integers, numbers (integers or decimals),
+    decimals (with a '.'), real dates in an accepted spelling, and booleans
+    (exactly ``True``/``False``).  The exact text is tested, untrimmed.
+    Columns with no non-null cell get a row of zeros."""
+    names = list(columns) if columns is not None else df.columns
+    present = stack_cells(df, names).filter(F.col("value").isNotNull())
+    ev = present.groupBy("position").agg(*_evidence_aggregates(F.col("value")))
+    return _all_columns(df, names).join(ev, "position", "left").select(
+        "position", "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ev.columns[1:]])
+
+
+def _all_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``(position, column_name)`` for every column: a lookup whose size is
+    the column count."""
+    return df.sparkSession.createDataFrame([(i + 1, c) for i, c in enumerate(names)],
+                                           "position int, column_name string")
 
 
 def all_values_type(ev: Mapping[str, int] | None = None) -> Column:
@@ -93,33 +107,22 @@ def first_value_type(value: Column) -> Column:
 
 def infer_types(df: DataFrame, columns: Sequence[str] | None = None,
                 order: Sequence[str] | None = None) -> DataFrame:
-    """``(position, column_name, inferred_type, first_value_type)``.
+    """``(position, column_name, inferred_type, first_value_type)``, from one
+    aggregation over stacked cells.
 
     ``order`` names the columns that define which cell is "first"; without
     it the first-value type is not computed (NULL)."""
     names = list(columns) if columns is not None else [c for c in df.columns
                                                        if c not in (order or ())]
-    ev = type_evidence(df, names)
-    out = ev.select("position", "column_name", all_values_type().alias("inferred_type"))
+    cells = stack_cells(df, names, keep=order or ()).filter(F.col("value").isNotNull())
+    aggs = _evidence_aggregates(F.col("value"))
     if order:
-        cells = stack_cells(df, names, keep=order).filter(F.col("value").isNotNull())
-        first = cells.groupBy("position").agg(
-            F.min_by("value", F.struct(*[F.col(o) for o in order])).alias("__first"))
-        out = out.join(first, "position", "left").withColumn(
-            "first_value_type", first_value_type(F.col("__first"))).drop("__first")
-    else:
-        out = out.withColumn("first_value_type", F.lit(None).cast("string"))
-    # Columns with no non-null cell at all still get a row.
-    spark = df.sparkSession
-    allcols = spark.createDataFrame([(i + 1, c) for i, c in enumerate(names)],
-                                    "position int, column_name string")
-    full = allcols.join(out.drop("column_name"), "position", "left")
-    return full.select(
-        "position", "column_name",
-        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
-        F.coalesce("first_value_type", F.lit("string") if order else F.lit(None)).alias(
-            "first_value_type"),
-    )
+        aggs.append(F.min_by("value", F.struct(*[F.col(o) for o in order])).alias("__first"))
+    ev = cells.groupBy("position").agg(*aggs)
+    out = _all_columns(df, names).join(ev, "position", "left")
+    first = first_value_type(F.col("__first")) if order else F.lit(None).cast("string")
+    return out.select("position", "column_name", all_values_type().alias("inferred_type"),
+                      first.alias("first_value_type"))
 
 
 def convert_cell(value: Column, type_name: str) -> Column:

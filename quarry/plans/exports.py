@@ -45,7 +45,7 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data records of every export file, fields as text, plus raw text."""
     lines = read_export_lines(spark, data_dir)
-    return X.export_records(lines, X.header_names(X.assemble_records(lines)))
+    return X.export_records(lines, X.header_names(lines))
 
 
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,9 +249,10 @@ def ingest_export_files(spark: SparkSession, lines: DataFrame, table: str, path:
     """Parse every export file, promote its header, type each column from
     all values, and save a new Parquet table (failing if it exists).
     Returns the saved table and its schema report."""
-    records = X.export_records(lines, X.header_names(X.assemble_records(lines)))
-    names = [c for c in records.columns if c not in ("file_name", "line_no", "received_at",
-                                                       "n_fields", "record")]
+    names = X.header_names(lines)
+    # Parse once: type inference and the conversion both read the
+    # checkpointed records instead of re-assembling them from lines.
+    records = X.export_records(lines, names).checkpoint(eager=True)
     typed, _ = typed_records(records, names)
     saved = table_create(typed, table, path)
     return saved, schema_report(saved)

@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.scan import DEFAULT_CHUNK, running_aggregate
+from quarry.operators.scan import DEFAULT_CHUNK
 
 # One CSV field after its separating comma: a quoted field (doubled quotes
 # allowed inside), or any run of characters other than a comma.  The quoted
@@ -30,22 +30,52 @@ def assemble_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """``(file_name, line_no, received_at, record, n_lines)``: one row per
     CSV record of every file, the header (line 1) included; ``line_no`` is
     the record's first physical line and ``record`` its lines joined by line
-    breaks.  Empty lines outside quotes are not records."""
+    breaks.  Empty lines outside quotes are not records.
+
+    Lines are cut into chunks of ``chunk`` lines per file.  One windowed pass
+    per chunk computes, for both possible states at the chunk's start
+    (outside or inside quotes), which lines start a record and the running
+    latest start.  The small per-chunk table then settles each chunk's real
+    starting state (the parity of all quotes before it) and the last record
+    start before it; joined back, every line knows its record.  Two large
+    shuffles in all: by (file, chunk) and by record.
+    """
+    keys = ["file_name", "__chunk"]
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    counted = lines.withColumn("__q", quotes.cast("bigint"))
-    counted = running_aggregate(counted, ["file_name"], "line_no", "__q", "__cq", "sum", chunk)
-    inside = ((F.col("__cq") - F.col("__q")) % 2) == 1
-    starts = counted.withColumn("__inside", inside).withColumn(
-        "__start", F.when(~F.col("__inside") & (F.col("line") != ""), F.col("line_no")))
-    tagged = running_aggregate(starts, ["file_name"], "line_no", "__start", "__rec", "max", chunk)
-    kept = tagged.filter(F.col("__inside") | F.col("__start").isNotNull())
+    x = lines.withColumn("__q", quotes.cast("bigint")).withColumn(
+        "__chunk", F.floor(F.col("line_no") / chunk).cast("bigint"))
+    run = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    x = x.withColumn("__before", F.sum("__q").over(run) - F.col("__q"))
+    nonempty = F.col("line") != ""
+    for c in (0, 1):
+        inside = ((F.col("__before") + c) % 2) == 1
+        x = x.withColumn(f"__s{c}", F.when(~inside & nonempty, F.col("line_no")))
+    x = x.withColumn("__m0", F.max("__s0").over(run)).withColumn("__m1", F.max("__s1").over(run))
+
+    per_chunk = x.groupBy(*keys).agg(F.sum("__q").alias("__tq"), F.max("__s0").alias("__l0"),
+                                     F.max("__s1").alias("__l1"))
+    earlier = Window.partitionBy("file_name").orderBy("__chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_chunk = per_chunk.withColumn(
+        "__cin", (F.coalesce(F.sum("__tq").over(earlier), F.lit(0)) % 2).cast("int"))
+    per_chunk = per_chunk.withColumn(
+        "__last", F.when(F.col("__cin") == 0, F.col("__l0")).otherwise(F.col("__l1")))
+    per_chunk = per_chunk.select(*keys, "__cin", F.max("__last").over(earlier).alias("__carry"))
+
+    j = x.join(per_chunk, keys)
+    outside_start = F.col("__cin") == 0
+    inside = ((F.col("__before") + F.col("__cin")) % 2) == 1
+    start = F.when(outside_start, F.col("__s0")).otherwise(F.col("__s1"))
+    rec = F.greatest(F.when(outside_start, F.col("__m0")).otherwise(F.col("__m1")),
+                     F.col("__carry"))
+    kept = j.filter(inside | start.isNotNull()).select(
+        "file_name", "line_no", "received_at", "line", rec.cast("int").alias("__rec"))
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    grouped = kept.groupBy("file_name", F.col("__rec").cast("int").alias("line_no")).agg(
+    return kept.groupBy("file_name", F.col("__rec").alias("line_no")).agg(
         F.first("received_at").alias("received_at"),
         F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("record"),
         F.count(F.lit(1)).alias("n_lines"),
     )
-    return grouped
 
 
 def split_fields(record: Column) -> Column:
@@ -62,11 +92,11 @@ def split_fields(record: Column) -> Column:
     return F.transform(raw, value)
 
 
-def header_names(records: DataFrame) -> list[str]:
-    """Column names from the header record of the earliest-delivered file
-    (one bounded row to the driver)."""
-    first = records.filter(F.col("line_no") == 1).orderBy("received_at", "file_name").limit(1)
-    row = first.select(split_fields(F.col("record")).alias("f")).first()
+def header_names(lines: DataFrame) -> list[str]:
+    """Column names from line 1 of the earliest-delivered file (one bounded
+    row reaches the driver; the filter on ``line_no`` reaches the scan)."""
+    first = lines.filter(F.col("line_no") == 1).orderBy("received_at", "file_name").limit(1)
+    row = first.select(split_fields(F.col("line")).alias("f")).first()
     if row is None:
         raise ValueError("no export file has a header line")
     return [str(v) for v in row["f"]]
@@ -78,7 +108,7 @@ def export_records(lines: DataFrame, names: Sequence[str] | None = None,
     and the header's columns as text (NULL when empty or missing, extra
     fields dropped)."""
     records = assemble_records(lines, chunk)
-    cols = list(names) if names is not None else header_names(records)
+    cols = list(names) if names is not None else header_names(lines)
     data = records.filter(F.col("line_no") > 1).withColumn("__f", split_fields(F.col("record")))
     return data.select(
         "file_name", "line_no", "received_at",

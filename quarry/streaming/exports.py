@@ -59,21 +59,22 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def start_export_ingest(spark: SparkSession, landing: str, columns: list[str],
                         types: Mapping[str, str], table_path: str, quarantine_path: str,
-                        state_path: str, checkpoint: str, max_files_per_trigger: int = 1,
+                        state_path: str, checkpoint: str, max_files_per_trigger: int | None = 1,
                         available_now: bool = True) -> StreamingQuery:
     schema = StructType([StructField(c, _SPARK_TYPES[types[c]]) for c in columns])
     typed = EpochTable(table_path, schema)
     loaded = EpochTable(state_path, LOADED_SCHEMA)
     malformed = EpochTable(quarantine_path, MALFORMED_SCHEMA)
-    files = (spark.readStream.format("text").option("wholetext", True)
-             .option("maxFilesPerTrigger", max_files_per_trigger)
-             .option("recursiveFileLookup", "true").load(landing)
+    reader = spark.readStream.format("text").option("wholetext", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = (reader.option("recursiveFileLookup", "true").load(landing)
              .select(F.col("_metadata.file_path").alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("received_at"),
                      F.col("value").alias("content")))
 
     def load(batch: DataFrame, epoch: int) -> None:
-        lines = file_lines(batch)
+        lines = file_lines(batch).persist()
         fps = X.file_fingerprints(lines).select(
             "file_name", "received_at", "n_lines", F.col("fp1").cast("string").alias("fp1"),
             F.col("fp2").cast("string").alias("fp2"))
@@ -81,12 +82,14 @@ def start_export_ingest(spark: SparkSession, landing: str, columns: list[str],
         in_batch = fps.withColumn("__r", F.row_number().over(first)).filter(F.col("__r") == 1)
         known = loaded.read(batch.sparkSession, before=epoch).select("n_lines", "fp1", "fp2")
         accepted = in_batch.join(known, ["n_lines", "fp1", "fp2"], "left_anti").select(
-            "file_name", "n_lines", "fp1", "fp2")
+            "file_name", "n_lines", "fp1", "fp2").persist()
         accepted_lines = lines.join(accepted.select("file_name"), "file_name", "left_semi")
-        records = X.export_records(accepted_lines, columns)
+        records = X.export_records(accepted_lines, columns).persist()
         typed.write(recast(records.select(*columns), dict(types)), epoch)
         malformed.write(records.filter(F.col("n_fields") != len(columns)), epoch)
         loaded.write(accepted, epoch)
+        for df in (records, accepted, lines):
+            df.unpersist()
 
     writer = files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

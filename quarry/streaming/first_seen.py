@@ -25,12 +25,13 @@ def start_first_seen(incidents: DataFrame, out_path: str, checkpoint: str,
 
     def emit(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        first = pick_version(batch, "eventid", "received_at", latest=False)
+        first = pick_version(batch, "eventid", "received_at", latest=False).persist()
         ids = first.select("eventid")
         seen = table.read(spark, before=epoch).select("eventid").join(
             lookup_side(ids), "eventid", "left_semi")
         fresh = first.join(seen, "eventid", "left_anti")
         table.write(fresh, epoch)
+        first.unpersist()
 
     writer = (incidents.writeStream.foreachBatch(emit)
               .option("checkpointLocation", checkpoint))

@@ -53,8 +53,7 @@ def test_awkward_csv_records(spark, chunk):
 
 
 def test_header_names_come_from_the_first_line(spark):
-    recs = X.assemble_records(_lines(spark, AWKWARD_CSV))
-    assert X.header_names(recs) == ["id", "note", "flag"]
+    assert X.header_names(_lines(spark, AWKWARD_CSV)) == ["id", "note", "flag"]
 
 
 INFERENCE_CASES = [
