@@ -216,3 +216,39 @@ def flag_rates(df: DataFrame, flags: Sequence[str]) -> DataFrame:
 def grand_total(df: DataFrame, value: str, out: str = "total") -> DataFrame:
     """One row: the sum of non-null ``value`` (NULL when there is none)."""
     return df.agg(F.sum(_q(value)).cast("bigint").alias(out))
+
+
+def crosstab_counts(
+    df: DataFrame, row: str, column: str, values: Sequence | None = None,
+    max_columns: int = MAX_CROSSTAB_COLUMNS,
+) -> DataFrame:
+    """Wide crosstab: one row per ``row`` value, one zero-filled count
+    column per ``column`` value, plus ``total``; rows ordered by ascending
+    total (ties by row value).  Pass ``values`` when the categories are
+    known to save the job that discovers them; discovered categories are
+    capped at ``max_columns``."""
+    kept = df.filter(_q(row).isNotNull() & _q(column).isNotNull())
+    if values is None:
+        values = sorted(r[0] for r in kept.select(_q(column)).distinct()
+                        .limit(max_columns + 1).collect())
+        if len(values) > max_columns:
+            raise ValueError(f"{column} has more than {max_columns} distinct values")
+    wide = kept.groupBy(_q(row)).pivot(column, list(values)).count()
+    cols = [c for c in wide.columns if c != row]
+    filled = wide.fillna(0, subset=cols) if cols else wide
+    total = sum((F.col(f"`{c}`") for c in cols), F.lit(0))
+    return filled.withColumn("total", total).orderBy(F.col("total").asc(), _q(row).asc())
+
+
+def top_k_crosstab(
+    df: DataFrame, row: str, column: str, first: int = 2, last: int = 11,
+    other: str = "Other",
+) -> DataFrame:
+    """Long-form crosstab of ``column`` counts for ``row`` values ranked
+    ``first..last`` by frequency, the rest lumped as ``other``; labels ranked
+    by total descending and the largest label dropped, as a stacked chart of
+    the leading categories shows them."""
+    lumped = lump_categories(df, row, first, last, "label", other)
+    cells = crosstab_long(lumped, "label", column, total_out="label_total",
+                          rank_out="label_rank", ascending=False)
+    return cells.filter(F.col("label_rank") > 1)

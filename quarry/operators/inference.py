@@ -150,3 +150,26 @@ def recast(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def collect_types(inferred: DataFrame, column: str = "inferred_type") -> dict[str, str]:
     """The inferred types as ``{column_name: type}`` (one row per column)."""
     return {r["column_name"]: r[column] for r in inferred.select("column_name", column).collect()}
+
+
+def auto_recast(df: DataFrame, strategy: str = "all", order_by: Sequence[str] | None = None,
+                columns: Sequence[str] | None = None) -> DataFrame:
+    """Convert text columns to inferred types in one projection.
+
+    ``strategy="all"`` takes, per column, the first of int, bigint, double,
+    date, boolean, string that fits every non-null cell; ``"first"`` takes
+    the type of the column's first non-null cell in ``order_by`` order (int,
+    float, date, boolean or string).  Cells that do not fit become NULL.
+    Only one row per column is collected.
+    """
+    names = list(columns) if columns is not None else [c for c in df.columns
+                                                       if c not in (order_by or ())]
+    if strategy == "first":
+        if not order_by:
+            raise ValueError("the first-value strategy needs order_by")
+        types = collect_types(infer_types(df, names, order_by), "first_value_type")
+    elif strategy == "all":
+        types = collect_types(infer_types(df, names))
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
+    return recast(df.select(*names), types)

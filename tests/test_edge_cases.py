@@ -190,3 +190,54 @@ def test_crosstab_is_zero_filled(spark):
              for r in A.crosstab_long(df, "Region", "Weapon").collect()}
     assert cells == {("r1", "w1"): (2, 2, 2), ("r1", "w2"): (0, 2, 2),
                      ("r2", "w1"): (0, 1, 1), ("r2", "w2"): (1, 1, 1)}
+
+
+def _write_csv(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_csv_ingest_pipeline_types_every_column(spark, tmp_path):
+    from quarry.plans.pipelines import ingest_pipeline
+
+    src = str(tmp_path / "in")
+    _write_csv(src, "a.csv", "id,when,flag,score,note\n1,2001-2-3,True,1.5,\"x, y\"\n"
+                             "2,3/4/2002,False,2,\"two\nlines\"\n")
+    _write_csv(src, "b.csv", "id,when,flag,score,note\n199000000000,,True,,plain\n")
+    out = ingest_pipeline(spark, src, unique_table_name("csv_in"), str(tmp_path / "t"))
+    types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
+    assert types == {"id": "bigint", "when": "date", "flag": "boolean", "score": "double",
+                     "note": "string"}
+    rows = sorted((r["id"], r["note"]) for r in out.collect())
+    assert rows == [(1, "x, y"), (2, "two\nlines"), (199000000000, "plain")]
+
+
+def test_first_value_strategy_follows_the_first_cell(spark, tmp_path):
+    from quarry.operators.inference import auto_recast
+
+    df = spark.createDataFrame([(0, "1"), (1, "1.5"), (2, None)], "pos int, v string")
+    out = auto_recast(df, "first", order_by=["pos"])
+    assert out.schema["v"].dataType.simpleString() == "int"
+    assert [r[0] for r in out.orderBy(F.col("v").asc_nulls_last()).collect()] == [1, None, None]
+
+
+def test_header_promote_removes_the_first_row_only(spark):
+    from quarry.sources.csv import header_promote
+
+    df = spark.createDataFrame([(2, "x", "1"), (0, "name", "n"), (1, "name", "2")],
+                               "pos int, _c0 string, _c1 string")
+    out = header_promote(df, ["pos"])
+    assert out.columns == ["name", "n"]
+    assert sorted(tuple(r) for r in out.collect()) == [("name", "2"), ("x", "1")]
+
+
+def test_wide_crosstab_and_top_k_crosstab(spark):
+    df = spark.createDataFrame([("a", "w1"), ("a", "w2"), ("a", "w1"), ("b", "w1"), ("c", "w2"),
+                                ("d", "w1")], "g string, w string")
+    wide = A.crosstab_counts(df, "g", "w").collect()
+    assert [(r["g"], r["w1"], r["w2"], r["total"]) for r in wide] == [
+        ("b", 1, 0, 1), ("c", 0, 1, 1), ("d", 1, 0, 1), ("a", 2, 1, 3)]
+    top = A.top_k_crosstab(df, "g", "w", first=1, last=1).collect()
+    # Only 'a' is kept, so 'Other' (3 rows) is the largest label and is dropped.
+    assert {(r["label"], r["w"], r["n"]) for r in top} == {("a", "w1", 2), ("a", "w2", 1)}
