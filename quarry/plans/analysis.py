@@ -118,6 +118,20 @@ def total_killed(spark: SparkSession, data_dir: str) -> DataFrame:
 TOTAL_KILLED_SQL = with_live_sql(
     "SELECT CAST(sum(Number_of_Killed) AS BIGINT) AS total_killed FROM live")
 
+def deaths_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live incidents and total confirmed deaths per observed year: the
+    lethality trend that goes with the yearly incident counts."""
+    live = load_live(spark, data_dir).filter(F.col("Year").isNotNull())
+    return live.groupBy("Year").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.coalesce(F.sum("Number_of_Killed"), F.lit(0)).cast("bigint").alias("total_killed"),
+    )
+
+
+DEATHS_BY_YEAR_SQL = with_live_sql(
+    "SELECT Year, count(*) AS incidents, CAST(coalesce(sum(Number_of_Killed), 0) AS BIGINT) "
+    "AS total_killed FROM live WHERE Year IS NOT NULL GROUP BY Year")
+
 # --- rankings ---------------------------------------------------------------
 
 
