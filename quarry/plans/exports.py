@@ -9,6 +9,8 @@ physical line).  Every job here works on records rebuilt from it by
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from quarry.sources.tables import schema_report, table_create
 from quarry.workspace import run_folder, unique_table_name
 
 # The columns every export file's header names, in file order.
+log = logging.getLogger(__name__)
+
 EXPORT_COLUMNS = [
     "eventid", "iyear", "imonth", "iday", "incident_date", "extended", "country_txt",
     "region_txt", "provstate", "city", "latitude", "longitude", "success", "suicide",
@@ -149,8 +153,9 @@ def resent_files(lines: DataFrame) -> DataFrame:
         "file_name", "received_at", "n_lines", "original_file", "original_received_at")
     mine = lines.select("file_name", "line_no", "line").join(
         candidates.select("file_name", "original_file"), "file_name")
-    theirs = lines.select(F.col("file_name").alias("original_file"), "line_no",
-                          F.col("line").alias("original_line"))
+    originals = candidates.select(F.col("original_file").alias("file_name")).distinct()
+    theirs = lines.join(originals, "file_name", "left_semi").select(
+        F.col("file_name").alias("original_file"), "line_no", F.col("line").alias("original_line"))
     same = mine.join(theirs, ["original_file", "line_no"]).filter(
         F.col("line") == F.col("original_line")).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("__same"))
@@ -261,8 +266,11 @@ def ingest_export_files(spark: SparkSession, lines: DataFrame, table: str, path:
 def ingest_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw export file loaded into one typed table, read back."""
     folder = run_folder(spark, "ingest_typed_table")
-    saved, _ = ingest_export_files(spark, read_export_lines(spark, data_dir),
-                                   unique_table_name("incidents_typed"), f"{folder}/table")
+    saved, schema = ingest_export_files(spark, read_export_lines(spark, data_dir),
+                                        unique_table_name("incidents_typed"), f"{folder}/table")
+    for row in schema.collect():
+        log.info("typed table column %d %s %s", row["position"], row["column_name"],
+                 row["data_type"])
     return saved
 
 

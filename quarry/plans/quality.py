@@ -499,7 +499,13 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One figure per quality dimension for a run, to compare runs and alert
     on: the accuracy split, NULL cities before the fill, case variants,
-    duplicates removed, live rows, impossible dates and calendar gaps."""
+    duplicates removed, live rows, impossible dates and calendar gaps.
+
+    Three passes over the incidents: one aggregation for the split and the
+    NULL cities, one for the case variants, and the live table, which is
+    checkpointed once and then measured.  Duplicates removed are the valid
+    rows less the live rows, since live holds each repaired valid row once.
+    """
     incidents = read_incidents(spark, data_dir)
     core = core_incidents(incidents)
     valid_flag = F.coalesce(all_true(validity_requirements()), F.lit(False))
@@ -514,13 +520,13 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = valid_incidents(core)
     variants = P.case_variants(fill_missing(valid, {"City": "Unknown"}), CASE_FIXED).agg(
         F.count(F.lit(1)).alias("case_variant_values"))
-    dups = P.duplicate_count(repair_incidents(valid), CORE_NAMES).select(
-        F.col("duplicates").alias("duplicates_removed"))
-    live = live_from_valid(valid)
+    live = live_from_valid(valid).select("Year", "Datetime").checkpoint(eager=True)
     live_stats = live.agg(F.count(F.lit(1)).alias("live_rows"),
                           F.count_if(F.col("Datetime").isNull()).alias("live_null_dates"))
     days = P.calendar_gaps(live, "Datetime", "day", "d").agg(F.count(F.lit(1)).alias("missing_days"))
     years = P.calendar_gaps(live, "Year", "year", "y").agg(F.count(F.lit(1)).alias("missing_years"))
+    dups = split.select((F.col("valid_rows") - live_stats.select("live_rows").scalar()).alias(
+        "duplicates_removed"))
     parts = []
     for frame in (split, variants, dups, live_stats, days, years):
         parts.append(frame.select(F.inline(F.array(*[
