@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from quarry.workspace import checkpoint_root
 
@@ -36,12 +37,16 @@ def number_rows(
     """
     checkpoint_root(df.sparkSession)
     pid, pos = "__quarry_pid", "__quarry_pos"
-    sorted_rows = (
+    numbered_once = (
         df.orderBy(*order)
         .withColumn(pid, F.spark_partition_id())
         .withColumn(pos, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Persisting first lets the checkpoint write read the sorted rows instead
+    # of sorting them a second time; afterwards only the checkpoint is used.
+    sorted_rows = numbered_once.checkpoint(eager=True)
+    numbered_once.unpersist()
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row's index inside its partition in the lower 33.
     in_part = F.col(pos) - F.shiftleft(F.col(pid).cast("bigint"), 33)
