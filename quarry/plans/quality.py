@@ -37,6 +37,7 @@ from quarry.plans.incidents import (
     with_live_sql,
 )
 from quarry.operators.clean import all_true, any_true
+from quarry.operators.joins import lookup_side
 from quarry.sources.tables import row_count, schema_report, table_overwrite
 from quarry.workspace import run_folder
 
@@ -331,7 +332,7 @@ def code_label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     ]))).groupBy("field", "code", "label_seen").agg(F.count(F.lit(1)).alias("rows"))
     book = read_table(spark, data_dir, "code_labels").select(
         "field", "code", F.col("label").alias("canonical_label")).dropDuplicates(["field", "code"])
-    joined = seen.join(book, ["field", "code"], "left")
+    joined = seen.join(lookup_side(book), ["field", "code"], "left")
     return joined.filter(~F.col("label_seen").eqNullSafe(F.col("canonical_label"))).select(
         "field", "code", "label_seen", "canonical_label", "rows")
 
@@ -356,11 +357,12 @@ def country_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.col("region_txt").alias("name_seen")),
     ))).groupBy("kind", "code", "name_seen").agg(F.count(F.lit(1)).alias("rows"))
     countries = read_table(spark, data_dir, "countries")
+    regions = countries.groupBy(F.col("region").alias("code")).agg(
+        F.min("region_txt").alias("canonical")).select(F.lit("region").alias("kind"), "code",
+                                                       "canonical")
     canon = countries.select(F.lit("country").alias("kind"), F.col("country").alias("code"),
-                             F.col("country_txt").alias("canonical")).unionByName(
-        countries.select(F.lit("region").alias("kind"), F.col("region").alias("code"),
-                         F.col("region_txt").alias("canonical")).dropDuplicates(["kind", "code"]))
-    joined = seen.join(canon, ["kind", "code"], "left")
+                             F.col("country_txt").alias("canonical")).unionByName(regions)
+    joined = seen.join(lookup_side(canon), ["kind", "code"], "left")
     return joined.filter(~F.col("name_seen").eqNullSafe(F.col("canonical"))).select(
         "kind", "code", "name_seen", "canonical", "rows")
 
@@ -421,19 +423,23 @@ CALENDAR_GAP_YEARS_SQL = with_live_sql(
 
 
 def _lag_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(iyear, received_at, last_day, lag_days)`` per incidents row, where
+    ``last_day`` is midnight of the incident's last possible day."""
     incidents = read_incidents(spark, data_dir).select("iyear", "imonth", "iday", "received_at")
     last_day = last_possible_day("iyear", "imonth", "iday").cast("timestamp_ntz")
-    lag_seconds = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        last_day.cast("timestamp"))
-    return incidents.select("iyear", (lag_seconds / 86_400_000_000.0).alias("lag_days"))
+    lag_micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
+        F.col("last_day").cast("timestamp"))
+    return incidents.withColumn("last_day", last_day).select(
+        "iyear", "received_at", "last_day", (lag_micros / 86_400_000_000.0).alias("lag_days"))
 
 
 def late_rows_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per incident year, rows delivered more than 366 days after the
-    incident's last possible day."""
+    """Per incident year, rows delivered more than 366 days after midnight
+    of the incident's last possible day (compared exactly, as timestamps)."""
     lags = _lag_frame(spark, data_dir)
+    late = F.col("received_at") > F.col("last_day") + F.expr("INTERVAL 366 DAYS")
     agg = lags.groupBy("iyear").agg(F.count(F.lit(1)).alias("rows"),
-                                    F.count_if(F.col("lag_days") > 366).alias("late_rows"))
+                                    F.count_if(late).alias("late_rows"))
     return agg.withColumn("late_pct", F.col("late_rows") * F.lit(100.0) / F.col("rows"))
 
 
