@@ -6,7 +6,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,6 +37,37 @@ def merge_latest(stored: DataFrame | None, deliveries: DataFrame, key: str, orde
     return pick_version(both, key, order, latest=True)
 
 
+def upsert_latest(deliveries: DataFrame, path: str, key: str, order: str, part: str,
+                  part_expr: Column) -> DataFrame:
+    """Merge ``deliveries`` into the Parquet table at ``path``, keyed by
+    ``key``: new keys are inserted and a stored row is replaced only by a
+    row with a later ``order`` value.  Returns the table read back.
+
+    The table is partitioned by ``part`` = ``part_expr``, which must be a
+    function of the key alone so that every version of a key lives in one
+    partition.  Only the partitions a delivery touches are read, merged and
+    rewritten (dynamic partition overwrite); the merged rows are
+    checkpointed first, so the write never reads the files it replaces.
+    Merging the same or older deliveries again rewrites identical rows, so
+    a rerun after a stop leaves the table unchanged.
+    """
+    spark = deliveries.sparkSession
+    incoming = deliveries.withColumn(part, part_expr)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        stored = None
+    if stored is None:
+        merged = pick_version(incoming, key, order, latest=True)
+    else:
+        touched = [r[0] for r in incoming.select(part).distinct().collect()]
+        current = stored.filter(F.col(part).isin(*touched)).select(*incoming.columns)
+        merged = merge_latest(current, incoming, key, order).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part).parquet(path))
+    return spark.read.parquet(path)
+
+
 def match_groups(df: DataFrame, match_on: Sequence[str], key: str) -> DataFrame:
     """``(key, first_<key>, group_size)`` for every row whose ``match_on``
     values (NULL equal to NULL) are shared with at least one other key.

@@ -4,31 +4,42 @@ and find incidents recorded twice under different ids."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.operators.versions import match_groups, merge_latest
+from quarry.operators.versions import match_groups, merge_latest, upsert_latest
 from quarry.plans.incidents import CORE_COLUMNS, read_incidents
-from quarry.sources.tables import table_create
-from quarry.workspace import run_folder, unique_table_name
+from quarry.workspace import run_folder
 
 
-def upsert_latest(spark: SparkSession, table: str | None, deliveries: DataFrame, name: str,
-                  path: str) -> DataFrame:
-    """Merge ``deliveries`` into the stored table ``table`` (or start one)
-    keyed by eventid, latest received_at winning, and save the result as a
-    new table version ``name`` at ``path``.  A new version is written rather
-    than the old one overwritten, since a plan cannot replace its own input;
-    rerunning with the same or older deliveries gives the same rows."""
-    stored = spark.read.table(table) if table else None
-    merged = merge_latest(stored, deliveries, "eventid", "received_at")
-    return table_create(merged, name, path)
+def id_year(eventid: str = "eventid"):
+    """The recorded year encoded in the first four of the id's 17 digits:
+    a function of the id alone, so every version of an incident shares it,
+    and recent deliveries touch few years."""
+    return F.expr(f"`{eventid}` div {10**13}").cast("int")
+
+
+def merge_deliveries(deliveries: DataFrame, path: str) -> DataFrame:
+    """Upsert incident deliveries into the latest-version table at ``path``
+    (latest received_at wins), rewriting only the id years they touch."""
+    return upsert_latest(deliveries, path, "eventid", "received_at", "id_year", id_year())
 
 
 def live_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per incident id, the latest delivery winning,
-    merged into a fresh table and read back."""
-    folder = run_folder(spark, "live_latest_version")
-    return upsert_latest(spark, None, read_incidents(spark, data_dir),
-                         unique_table_name("incidents_latest"), f"{folder}/v1")
+    """One current record per incident id, the latest delivery winning.
+
+    Deliveries are merged in two steps, split at the median delivery time,
+    into a table of this run; the second merge rewrites only the id years
+    its deliveries touch.  The merged table is read back without its
+    partition column."""
+    incidents = read_incidents(spark, data_dir)
+    cut = incidents.agg(F.percentile_approx("received_at", 0.5, 1000)).first()[0]
+    path = f"{run_folder(spark, 'live_latest_version')}/table"
+    if cut is not None:
+        merge_deliveries(incidents.filter(F.col("received_at") <= F.lit(cut)), path)
+        merged = merge_deliveries(incidents.filter(F.col("received_at") > F.lit(cut)), path)
+    else:
+        merged = merge_deliveries(incidents, path)
+    return merged.select(*incidents.columns)
 
 
 LIVE_LATEST_VERSION_SQL = (

@@ -77,3 +77,20 @@ def test_results_do_not_depend_on_partitioning(spark, query, tmp_path):
     a = {tuple(r) for r in query(spark, src).collect()}
     b = {tuple(r) for r in query(spark, str(tmp_path)).collect()}
     assert a == b
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
+    from quarry.operators.versions import upsert_latest
+
+    path = str(tmp_path / "latest")
+    part = F.col("id") % 10
+    first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (13, 1, "c")], "id int, t int, v string")
+    upsert_latest(first, path, "id", "t", "p", part)
+    untouched = sorted(os.listdir(os.path.join(path, "p=2")))
+    later = spark.createDataFrame([(1, 5, "a2"), (11, 1, "d"), (1, 0, "old")], "id int, t int, v string")
+    got = {tuple(r) for r in upsert_latest(later, path, "id", "t", "p", part).collect()}
+    assert {(r[0], r[1], r[2]) for r in got} == {
+        (1, 5, "a2"), (2, 1, "b"), (13, 1, "c"), (11, 1, "d")}
+    assert sorted(os.listdir(os.path.join(path, "p=2"))) == untouched
+    again = upsert_latest(later.unionByName(first), path, "id", "t", "p", part)
+    assert {tuple(r) for r in again.collect()} == got
