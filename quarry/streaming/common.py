@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 
@@ -35,22 +35,37 @@ class EpochTable:
     """A Parquet table written one micro-batch at a time, in folders named
     by batch id.  Writing a batch replaces only that batch's folder, so a
     batch replayed after a failure is written once; readers see every batch,
-    or only the batches before a given one."""
+    or only the batches before a given one.
 
-    def __init__(self, path: str, schema: StructType):
+    With ``part`` (an integer column of the rows), each batch folder is
+    further partitioned by it, and readers can restrict ``part`` to a few
+    values so that only those folders are listed and read.
+    """
+
+    def __init__(self, path: str, schema: StructType, part: str | None = None):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.part = part
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/epoch={epoch}")
+        names = self.schema.fieldNames() + ([self.part] if self.part else [])
+        writer = df.select(*names).write.mode("overwrite")
+        if self.part:
+            writer = writer.partitionBy(self.part)
+        writer.parquet(f"{self.path}/epoch={epoch}")
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        full = StructType(list(self.schema.fields) + [StructField("epoch", LongType())])
+    def read(self, spark: SparkSession, before: int | None = None,
+             parts: list | None = None) -> DataFrame:
+        extra = [StructField("epoch", LongType())]
+        if self.part:
+            extra.insert(0, StructField(self.part, IntegerType()))
+        full = StructType(list(self.schema.fields) + extra)
         try:
             df = spark.read.schema(full).parquet(self.path)
         except AnalysisException:
             return spark.createDataFrame([], self.schema)
         if before is not None:
             df = df.filter(F.col("epoch") < before)
+        if self.part and parts is not None:
+            df = df.filter(F.col(self.part).isin(*parts))
         return df.select(*self.schema.fieldNames())
