@@ -44,3 +44,14 @@ def last_possible_day(year: Column | str, month: Column | str, day: Column | str
         .when(exact.isNotNull(), exact)
         .otherwise(F.last_day(month_start))
     )
+
+
+def seconds_since_midnight_of(day: Column | str, ts: Column | str) -> Column:
+    """Seconds (with microseconds) from 00:00 of ``day`` to the local
+    timestamp ``ts`` (without time zone), computed from calendar fields so
+    that no session time zone -- and none of its daylight-saving gaps --
+    enters the result."""
+    t = _c(ts)
+    days = F.datediff(F.to_date(t), _c(day)).cast("decimal(20,6)")
+    time_of_day = F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t)
+    return days * 86400 + time_of_day

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import date_from_parts, last_possible_day
+from quarry.functions.dates import seconds_since_midnight_of
 from quarry.operators import analyze as A
 from quarry.operators import profile as P
 from quarry.operators.clean import fill_missing
@@ -424,13 +425,14 @@ CALENDAR_GAP_YEARS_SQL = with_live_sql(
 
 def _lag_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(iyear, received_at, last_day, lag_days)`` per incidents row, where
-    ``last_day`` is midnight of the incident's last possible day."""
+    ``last_day`` is midnight of the incident's last possible day.  Both are
+    local timestamps without a zone, and the lag is computed from calendar
+    fields, so it does not depend on the session time zone."""
     incidents = read_incidents(spark, data_dir).select("iyear", "imonth", "iday", "received_at")
-    last_day = last_possible_day("iyear", "imonth", "iday").cast("timestamp_ntz")
-    lag_micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        F.col("last_day").cast("timestamp"))
-    return incidents.withColumn("last_day", last_day).select(
-        "iyear", "received_at", "last_day", (lag_micros / 86_400_000_000.0).alias("lag_days"))
+    day = last_possible_day("iyear", "imonth", "iday")
+    lag = (seconds_since_midnight_of(day, "received_at") / 86400).cast("double")
+    return incidents.select("iyear", "received_at", day.cast("timestamp_ntz").alias("last_day"),
+                            lag.alias("lag_days"))
 
 
 def late_rows_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

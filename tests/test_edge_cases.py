@@ -241,3 +241,20 @@ def test_wide_crosstab_and_top_k_crosstab(spark):
     top = A.top_k_crosstab(df, "g", "w", first=1, last=1).collect()
     # Only 'a' is kept, so 'Other' (3 rows) is the largest label and is dropped.
     assert {(r["label"], r["w"], r["n"]) for r in top} == {("a", "w1", 2), ("a", "w2", 1)}
+
+
+def test_lag_does_not_depend_on_session_time_zone(spark):
+    from quarry.functions.dates import seconds_since_midnight_of
+
+    # 02:04 on 25 March 2018 does not exist in Berlin local time (clocks jump).
+    df = spark.createDataFrame([("2018-03-25 02:04:40.5", "2018-03-22")], "t string, d string").select(
+        F.col("t").cast("timestamp_ntz").alias("t"), F.col("d").cast("date").alias("d"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    got = []
+    try:
+        for tz in ("UTC", "Europe/Berlin", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got.append(df.select(seconds_since_midnight_of("d", "t")).first()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len(set(got)) == 1 and float(got[0]) == 3 * 86400 + 2 * 3600 + 4 * 60 + 40.5
