@@ -63,8 +63,11 @@ def upsert_latest(deliveries: DataFrame, path: str, key: str, order: str, part:
         touched = [r[0] for r in incoming.select(part).distinct().collect()]
         current = stored.filter(F.col(part).isin(*touched)).select(*incoming.columns)
         merged = merge_latest(current, incoming, key, order).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
+    # Range partitioning on (part, key) keeps each task's rows within few
+    # partitions -- few files per partition -- while a large partition is
+    # still split across tasks.
+    (merged.repartitionByRange(F.col(part), F.col(key)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
     return spark.read.parquet(path)
 
 
