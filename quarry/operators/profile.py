@@ -19,7 +19,6 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     NumericType,
-    StringType,
     TimestampNTZType,
     TimestampType,
 )

@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import analyze as A
 from quarry.operators import stats as S

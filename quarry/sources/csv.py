@@ -36,14 +36,17 @@ def csv_scan_permissive(spark: SparkSession, path: str, **options) -> DataFrame:
 def header_promote(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """The first row in ``order_by`` order supplies the column names and is
     removed from the data (by position, not by value).  The ``order_by``
-    columns are dropped.  Only that one row reaches the driver."""
+    columns are dropped.  Only the header row reaches the driver; the
+    position of the first row is a scalar subquery.
+
+    This promotes one header.  For several files that each start with a
+    header, read them with ``header=True`` instead."""
     data_cols = [c for c in df.columns if c not in order_by]
     key = F.struct(*[F.col(c) for c in order_by])
-    first = df.agg(F.min_by(F.struct(*[F.col(c) for c in data_cols]), key).alias("h"),
-                   F.min(key).alias("k")).first()
+    first = df.agg(F.min_by(F.struct(*[F.col(c) for c in data_cols]), key).alias("h")).first()
     if first is None or first["h"] is None:
         raise ValueError("no header row")
     names = [str(v) if v is not None else f"_c{i}" for i, v in enumerate(first["h"])]
-    first_key = F.struct(*[F.lit(v).alias(c) for c, v in zip(order_by, first["k"])])
+    first_key = df.agg(F.min(key)).scalar()
     rest = df.filter(~key.eqNullSafe(first_key))
     return rest.select(*[F.col(c).alias(n) for c, n in zip(data_cols, names)])

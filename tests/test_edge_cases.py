@@ -258,3 +258,20 @@ def test_lag_does_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert len(set(got)) == 1 and float(got[0]) == 3 * 86400 + 2 * 3600 + 4 * 60 + 40.5
+
+
+def test_permissive_scan_then_header_promote(spark, tmp_path):
+    from quarry.sources.csv import csv_scan_permissive, header_promote
+
+    src = str(tmp_path / "one")
+    _write_csv(src, "a.csv", "\n".join(AWKWARD_CSV) + "\n")
+    raw = csv_scan_permissive(spark, src).drop("file_path")
+    # Spark's default reading: no quote escaping, no multi-line records, and
+    # the empty line skipped, so the quoted line break splits record 3.
+    assert raw.count() == 8
+    promoted = header_promote(raw, ["row_in_file"])
+    assert promoted.columns == ["id", "note", "flag"]
+    assert promoted.count() == 7
+    typed = csv_scan_permissive(spark, src, escape='"', multiLine=True).drop("file_path")
+    rows = header_promote(typed, ["row_in_file"]).collect()
+    assert len(rows) == 6 and rows[1]["note"] == 'said "stop, now" twice'

@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import analyze as A
 from quarry.operators import clean as C
 from quarry.operators import profile as P
 from quarry.operators.versions import match_groups, merge_latest, pick_version

@@ -4,7 +4,6 @@ evaluation in the hot path."""
 
 import contextlib
 import io
-import os
 
 import pytest
 

@@ -3,7 +3,6 @@ of the input into deliveries, and a restart on the same checkpoint neither
 loses nor repeats rows.  The incident rows are taken from the small test
 tables; the export files are made up for the test."""
 
-import datetime as dt
 import os
 import tempfile
 
