@@ -8,6 +8,7 @@ number of jobs does not grow with the number of columns.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,8 +32,15 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _names(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
-    return list(columns) if columns is not None else list(df.columns)
+def _names(df: DataFrame, columns: Sequence[str] | None, pattern: str | None = None) -> list[str]:
+    """The named columns, or those whose name contains a match of the
+    regular expression ``pattern`` (``''`` matches all), or all columns."""
+    if columns is not None:
+        return list(columns)
+    if pattern is not None:
+        rx = re.compile(pattern)
+        return [c for c in df.columns if rx.search(c)]
+    return list(df.columns)
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -103,7 +111,8 @@ def _stacked_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(F.inline(cells))
 
 
-def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def column_profile(df: DataFrame, columns: Sequence[str] | None = None,
+                   pattern: str | None = None) -> DataFrame:
     """One row per column: short type name, exact number of distinct non-null
     values and percent of NULL cells rounded half up to 2 places (NULL for an
     empty table).
@@ -112,7 +121,7 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     pairs rather than one ``count(DISTINCT)`` per column, which would
     replicate every row once per column.
     """
-    names = _names(df, columns)
+    names = _names(df, columns, pattern)
     types = {f.name: f.dataType for f in df.schema.fields}
     distinct = (
         _stacked_text(df, names).filter(F.col("value").isNotNull()).distinct()
@@ -157,15 +166,17 @@ def _sort_keys(c: str, data_type) -> list[Column]:
     return [F.lit(None).cast("bigint"), F.lit(None).cast("double"), v.cast("string")]
 
 
-def distinct_values(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_values(df: DataFrame, columns: Sequence[str] | None = None,
+                    pattern: str | None = None, limit: int | None = None) -> DataFrame:
     """``(column_name, rank, value)``: every distinct value of each column
     sorted in its own type (numbers numerically, dates by time, text by code
     point), NULL last and counted once; ``value`` is the value as text.
 
     The ranks come from a distributed sort, so a column with billions of
-    distinct values is never gathered into one task.
+    distinct values is never gathered into one task.  ``limit`` keeps only
+    the first values of each column, for a look at a long list.
     """
-    names = _names(df, columns)
+    names = _names(df, columns, pattern)
     types = {f.name: f.dataType for f in df.schema.fields}
     cells = F.array(*[
         F.struct(F.lit(c).alias("column_name"), _q(c).isNull().alias("is_null"),
@@ -177,6 +188,8 @@ def distinct_values(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     order = [F.col("column_name"), F.col("is_null"), F.col("k_int"), F.col("k_dbl"),
              F.col("k_str")]
     ranked = number_rows(distinct, order, "rank", within=["column_name"])
+    if limit is not None:
+        ranked = ranked.filter(F.col("rank") <= limit)
     return ranked.select("column_name", "rank", "value")
 
 

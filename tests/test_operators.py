@@ -93,3 +93,13 @@ def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     assert sorted(os.listdir(os.path.join(path, "p=2"))) == untouched
     again = upsert_latest(later.unionByName(first), path, "id", "t", "p", part)
     assert {tuple(r) for r in again.collect()} == got
+
+
+def test_profiles_select_columns_by_pattern(spark):
+    df = spark.createDataFrame([(1, "a", 3), (2, "b", 3), (None, "b", 4)],
+                               "n_x int, s string, n_y int")
+    prof = {r["column_name"] for r in P.column_profile(df, pattern="^n_").collect()}
+    assert prof == {"n_x", "n_y"}
+    vals = [(r["column_name"], r["rank"], r["value"])
+            for r in P.distinct_values(df, pattern="x$", limit=2).orderBy("rank").collect()]
+    assert vals == [("n_x", 1, "1"), ("n_x", 2, "2")]
