@@ -3,7 +3,8 @@
 Options pass straight through to ``spark.read.csv``.  Quoted fields with
 line breaks or doubled quotes need ``multiLine=True`` and ``escape='"'``;
 a multi-line file is then read by one task, so very large single files are
-better loaded through ``quarry.sources.exports`` from a table of lines.
+better read with ``quarry.sources.exports.read_line_files``, which splits
+them across tasks.
 """
 
 from __future__ import annotations

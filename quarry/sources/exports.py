@@ -130,3 +130,47 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
         F.sum(h1).alias("fp1"),
         F.sum(h2).alias("fp2"),
     )
+
+
+def line_rows(text: DataFrame) -> DataFrame:
+    """``(file_name, __split, received_at, line)`` from a line-by-line text
+    read (``spark.read.text`` or a text stream): each line with its file,
+    the byte offset of the split that read it, and the file's modification
+    time as delivery time."""
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__split"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """``(file_name, line_no, received_at, line)`` from ``line_rows`` of a
+    batch read, numbering the lines of each file without reading any file
+    in one task.
+
+    A text read splits large files into byte ranges; every line belongs to
+    the range it starts in, and a range's lines arrive in order inside one
+    partition, where ``monotonically_increasing_id`` numbers rows
+    consecutively.  A line's number is therefore its offset inside its range
+    plus the lines of the file's earlier ranges -- a prefix sum over one row
+    per range.  ``rows`` must come straight from the scan (no shuffle in
+    between), so that partitions are the read splits.
+    """
+    x = rows.withColumn("__id", F.monotonically_increasing_id())
+    splits = x.groupBy("file_name", "__split").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first"))
+    earlier = Window.partitionBy("file_name").orderBy("__split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "__split", "__first",
+                            F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    joined = x.join(offsets, ["file_name", "__split"])
+    line_no = F.col("__before") + F.col("__id") - F.col("__first") + 1
+    return joined.select("file_name", line_no.cast("int").alias("line_no"), "received_at", "line")
+
+
+def read_line_files(spark, path: str) -> DataFrame:
+    """Numbered lines of every text file under ``path`` (recursively)."""
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    return number_lines(line_rows(text))

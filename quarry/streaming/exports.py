@@ -1,8 +1,9 @@
 """Load export files as they are delivered into the typed table.
 
-Each micro-batch holds whole delivered files (text, one row per file).  A
-file's lines are numbered, fingerprinted and compared with the fingerprints
-of files already loaded; a file identical to an earlier one (by content and
+Each micro-batch holds the lines of newly delivered files, read line by line
+so that a large file is split across tasks like any text file.  Each file's
+lines are numbered (see ``quarry.sources.exports.number_lines``),
+fingerprinted and compared with the fingerprints of files already loaded; a file identical to an earlier one (by content and
 line count) adds nothing.  Accepted files are parsed with the batch record
 rules, converted to a schema fixed beforehand (a cell that does not fit its
 type is NULL), appended to the typed table, and malformed records go to a
@@ -47,16 +48,6 @@ MALFORMED_SCHEMA = StructType([
 ])
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``(file_name, line_no, received_at, line)`` from whole files
-    ``(file_name, received_at, content)``; a final line break ends the last
-    line rather than starting an empty one."""
-    body = F.regexp_replace(F.col("content"), r"\n$", "")
-    return files.select("file_name", "received_at",
-                        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "received_at", "line")
-
-
 def start_export_ingest(spark: SparkSession, landing: str, columns: list[str],
                         types: Mapping[str, str], table_path: str, quarantine_path: str,
                         state_path: str, checkpoint: str, max_files_per_trigger: int | None = 1,
@@ -65,16 +56,13 @@ def start_export_ingest(spark: SparkSession, landing: str, columns: list[str],
     typed = EpochTable(table_path, schema)
     loaded = EpochTable(state_path, LOADED_SCHEMA)
     malformed = EpochTable(quarantine_path, MALFORMED_SCHEMA)
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = (reader.option("recursiveFileLookup", "true").load(landing)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("received_at"),
-                     F.col("value").alias("content")))
+    files = X.line_rows(reader.option("recursiveFileLookup", "true").load(landing))
 
     def load(batch: DataFrame, epoch: int) -> None:
-        lines = file_lines(batch).persist()
+        lines = X.number_lines(batch).persist()
         fps = X.file_fingerprints(lines).select(
             "file_name", "received_at", "n_lines", F.col("fp1").cast("string").alias("fp1"),
             F.col("fp2").cast("string").alias("fp2"))

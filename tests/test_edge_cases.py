@@ -275,3 +275,21 @@ def test_permissive_scan_then_header_promote(spark, tmp_path):
     typed = csv_scan_permissive(spark, src, escape='"', multiLine=True).drop("file_path")
     rows = header_promote(typed, ["row_in_file"]).collect()
     assert len(rows) == 6 and rows[1]["note"] == 'said "stop, now" twice'
+
+
+def test_line_numbers_survive_many_splits_per_file(spark, tmp_path):
+    src = str(tmp_path / "lines")
+    want = {}
+    for f in range(2):
+        lines = [f"f{f},{i}," + "y" * (i % 29) for i in range(1500)]
+        lines[3] = ""
+        _write_csv(src, f"f{f}.csv", "\n".join(lines) + "\n")
+        want.update({(f"f{f}.csv", i + 1): t for i, t in enumerate(lines)})
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = {(r["file_name"].rsplit("/", 1)[1], r["line_no"]): r["line"]
+               for r in X.read_line_files(spark, src).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == want
