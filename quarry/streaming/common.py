@@ -42,14 +42,22 @@ class EpochTable:
     values so that only those folders are listed and read.
     """
 
-    def __init__(self, path: str, schema: StructType, part: str | None = None):
+    def __init__(self, path: str, schema: StructType, part: str | None = None,
+                 cluster_by: str | None = None):
         self.path = path.rstrip("/")
         self.schema = schema
         self.part = part
+        self.cluster_by = cluster_by
 
     def write(self, df: DataFrame, epoch: int) -> None:
         names = self.schema.fieldNames() + ([self.part] if self.part else [])
-        writer = df.select(*names).write.mode("overwrite")
+        out = df.select(*names)
+        if self.part:
+            # Range partitioning on (part, cluster_by) gives few files per
+            # partition value while still splitting a large one across tasks.
+            keys = [self.part] + ([self.cluster_by] if self.cluster_by else [])
+            out = out.repartitionByRange(*keys)
+        writer = out.write.mode("overwrite")
         if self.part:
             writer = writer.partitionBy(self.part)
         writer.parquet(f"{self.path}/epoch={epoch}")

@@ -29,7 +29,7 @@ def id_year(col: str = "eventid"):
 
 def start_first_seen(incidents: DataFrame, out_path: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    table = EpochTable(out_path, incidents.schema, part="id_year")
+    table = EpochTable(out_path, incidents.schema, part="id_year", cluster_by="eventid")
 
     def emit(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
