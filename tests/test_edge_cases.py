@@ -16,7 +16,7 @@ from quarry.operators.inference import infer_types, recast
 from quarry.operators.stats import correlation_matrix
 from quarry.plans.incidents import quarantined_incidents, valid_incidents
 from quarry.sources import exports as X
-from quarry.sources.tables import table_create, table_overwrite
+from quarry.sources.tables import schema_report, table_create, table_overwrite, table_scan
 from quarry.workspace import run_folder, unique_table_name
 
 AWKWARD_CSV = [
@@ -171,8 +171,12 @@ def test_table_create_fails_when_present_and_overwrite_replaces(spark):
     table_create(df, name, os.path.join(folder, "a"))
     with pytest.raises(Exception):
         table_create(df, name, os.path.join(folder, "a"))
-    replaced = table_overwrite(spark.range(5), name, os.path.join(folder, "b"))
+    replaced = table_overwrite(spark.range(5).withColumn("sq", F.col("id") * F.col("id")), name,
+                               os.path.join(folder, "b"))
     assert replaced.count() == 5
+    assert table_scan(spark, name, ["sq"]).columns == ["sq"]
+    assert [tuple(r) for r in schema_report(replaced).collect()] == [(1, "id", "bigint"),
+                                                                      (2, "sq", "bigint")]
 
 
 def test_calendar_gaps_find_the_missing_year(spark):
