@@ -17,16 +17,23 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs, set up if missing."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no local context; the server
+        # owns the checkpoint directory, named in its configuration.
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
-    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named and sc is not None:
+        named = sc.getConf().get("spark.checkpoint.dir", None)
     if not named:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         named = warehouse.rstrip("/") + "/_quarry_checkpoints"
+    if sc is None:
+        return named.rstrip("/")
     sc.setCheckpointDir(named)
     return (sc.getCheckpointDir() or named).rstrip("/")
 
