@@ -103,3 +103,49 @@ def test_profiles_select_columns_by_pattern(spark):
     vals = [(r["column_name"], r["rank"], r["value"])
             for r in P.distinct_values(df, pattern="x$", limit=2).orderBy("rank").collect()]
     assert vals == [("n_x", 1, "1"), ("n_x", 2, "2")]
+
+
+def test_awkward_column_names(spark):
+    df = spark.createDataFrame([(1, "a b", 2.5), (None, "a b", None)],
+                               "`x.y` int, `with space` string, `d` double")
+    prof = {r["column_name"]: r["distinct_values"] for r in P.column_profile(df).collect()}
+    assert prof == {"x.y": 1, "with space": 1, "d": 1}
+    miss = {r["column_name"]: r["missing"] for r in P.missing_counts(df).collect()}
+    assert miss == {"x.y": 1, "with space": 0, "d": 1}
+    vals = {(r["column_name"], r["rank"]): r["value"] for r in P.distinct_values(df).collect()}
+    assert vals[("x.y", 1)] == "1" and vals[("x.y", 2)] is None
+    summ = {r["column_name"]: r["count"] for r in P.summary_by_column(df).collect()}
+    assert summ == {"x.y": 1, "with space": 2, "d": 1}
+
+
+def test_crosstab_cells_sum_to_pair_count(spark):
+    from quarry.operators import analyze
+
+    rows = [(f"r{i % 4}", f"c{(i * 7) % 5}") for i in range(60)] + [(None, "c1"), ("r1", None)]
+    df = spark.createDataFrame(rows, "r string, c string")
+    cells = analyze.crosstab_long(df, "r", "c")
+    assert cells.agg(F.sum("n")).first()[0] == 60
+    totals = cells.groupBy("r").agg(F.sum("n").alias("s"), F.first("row_total").alias("t")).collect()
+    assert all(x["s"] == x["t"] for x in totals)
+
+
+def _jobs_for(spark, action):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("width-check", "jobs per profile")
+    try:
+        action()
+        return len(tracker.getJobIdsForGroup("width-check"))
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+
+
+def test_profile_jobs_do_not_grow_with_width(spark):
+    def table(width):
+        cols = ", ".join(f"c{i} int" for i in range(width))
+        return spark.createDataFrame([tuple(range(width)), tuple([None] * width)], cols)
+
+    # A job per column would mean 60 jobs here; adaptive execution may add a
+    # stage or two depending on sizes, but the count stays small and fixed.
+    wide = table(60)
+    for op in (P.missing_counts, P.summary_by_column, P.column_profile):
+        assert _jobs_for(spark, lambda: op(wide).collect()) <= 6
