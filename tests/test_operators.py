@@ -129,12 +129,12 @@ def test_crosstab_cells_sum_to_pair_count(spark):
     assert all(x["s"] == x["t"] for x in totals)
 
 
-def _jobs_for(spark, action):
+def _jobs_for(spark, action, group):
     tracker = spark.sparkContext.statusTracker()
-    spark.sparkContext.setJobGroup("width-check", "jobs per profile")
+    spark.sparkContext.setJobGroup(group, "jobs per profile")
     try:
         action()
-        return len(tracker.getJobIdsForGroup("width-check"))
+        return len(tracker.getJobIdsForGroup(group))
     finally:
         spark.sparkContext.setJobGroup("", "")
 
@@ -144,8 +144,10 @@ def test_profile_jobs_do_not_grow_with_width(spark):
         cols = ", ".join(f"c{i} int" for i in range(width))
         return spark.createDataFrame([tuple(range(width)), tuple([None] * width)], cols)
 
-    # A job per column would mean 60 jobs here; adaptive execution may add a
-    # stage or two depending on sizes, but the count stays small and fixed.
-    wide = table(60)
+    # A job per column would mean 60 more jobs for the wide table; adaptive
+    # execution may add a stage depending on sizes, but no more.
+    narrow, wide = table(3), table(60)
     for op in (P.missing_counts, P.summary_by_column, P.column_profile):
-        assert _jobs_for(spark, lambda: op(wide).collect()) <= 6
+        few = _jobs_for(spark, lambda: op(narrow).collect(), f"narrow-{op.__name__}")
+        many = _jobs_for(spark, lambda: op(wide).collect(), f"wide-{op.__name__}")
+        assert many <= few + 2
