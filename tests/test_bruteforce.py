@@ -58,3 +58,40 @@ def test_schema_report_equals_table_schema(spark):
     table = spark.read.parquet(os.path.join(d, "incidents.parquet"))
     assert got == [(i + 1, n, t) for i, (n, t) in enumerate(table.dtypes)]
     assert got[-1] == (27, "received_at", "timestamp_ntz")
+
+
+def test_group_density_matches_numpy(spark):
+    import math
+    import random
+
+    import numpy as np
+
+    from quarry.operators.stats import group_density
+
+    rng = random.Random(5)
+    rows = [("a", float(rng.randint(0, 9))) for _ in range(40)]
+    rows += [("b", float(rng.gauss(50, 5))) for _ in range(25)]
+    rows += [("c", 3.0), ("c", 3.0), ("d", 1.0), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r["label"], r["point"]): (r["x"], r["density"])
+           for r in group_density(df, "v", "g", variable="v").collect()}
+    values = {}
+    for g, v in rows:
+        if v is not None:
+            values.setdefault(g, []).append(v)
+    total = sum(len(v) for v in values.values())
+    want = {}
+    for g, vs in values.items():
+        arr = np.array(vs)
+        if len(arr) < 2 or arr.std(ddof=1) == 0:
+            continue
+        h = arr.std(ddof=1) * len(arr) ** (-0.2)
+        xs = np.linspace(arr.min() - 3 * h, arr.max() + 3 * h, 200)
+        dens = np.exp(-(((xs[:, None] - arr[None, :]) / h) ** 2) / 2).sum(axis=1) / math.sqrt(
+            2 * math.pi) / (total * h)
+        for j, (x, d) in enumerate(zip(xs, dens)):
+            want[(g, j)] = (x, d)
+    assert set(got) == set(want)
+    for k, (x, d) in want.items():
+        assert math.isclose(got[k][0], x, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(got[k][1], d, rel_tol=1e-9, abs_tol=1e-12)
