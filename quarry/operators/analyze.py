@@ -46,10 +46,13 @@ def frequency_order(key: str, measure: str = "n") -> list[Column]:
 def percent_share(df: DataFrame, key: str) -> DataFrame:
     """``(rank, key, n, pct)`` over every non-null key value; pct sums to 100.
 
-    The denominator is a scalar subquery, computed once and inlined.
+    The denominator is a scalar subquery over the counts, computed once and
+    inlined.
     """
     counts = count_by_key(df, key)
-    total = df.filter(_q(key).isNotNull()).agg(F.count(F.lit(1))).scalar()
+    # The total is the sum of the counts, so the subquery reuses their
+    # aggregation instead of reading the input again.
+    total = counts.agg(F.sum("n")).scalar()
     shares = counts.withColumn("pct", F.col("n") * F.lit(100.0) / total)
     ranked = number_rows(shares, frequency_order(key))
     return ranked.select("rank", _q(key), "n", "pct")
@@ -59,7 +62,7 @@ def top_k_share(df: DataFrame, key: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent values with their percent of all non-null rows
     (the denominator is taken before the cut)."""
     counts = count_by_key(df, key)
-    total = df.filter(_q(key).isNotNull()).agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("n")).scalar()
     top = top_rows(counts, frequency_order(key), k)
     return top.select("rank", _q(key), "n", (F.col("n") * F.lit(100.0) / total).alias("pct"))
 

@@ -471,8 +471,8 @@ def rolling_12_month_region_counts(spark: SparkSession, data_dir: str) -> DataFr
         F.col("Datetime").isNotNull() & F.col("Region").isNotNull())
     monthly = live.groupBy("Region", F.trunc("Datetime", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"))
-    lo = live.agg(F.trunc(F.min("Datetime"), "month")).scalar()
-    hi = live.agg(F.trunc(F.max("Datetime"), "month")).scalar()
+    lo = monthly.agg(F.min("month")).scalar()
+    hi = monthly.agg(F.max("month")).scalar()
     regions = monthly.select("Region").distinct()
     grid = regions.select(
         "Region", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month"))
