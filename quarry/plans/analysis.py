@@ -229,18 +229,31 @@ DEATHS_BY_ATTACK_TYPE_KNOWN_SQL = _deadliest_sql("Attack_Type", None, True)
 
 def death_shares_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treemap weights for identified groups, regions and countries: each
-    top-20 death total and its share of the top-20 sum."""
+    top-20 death total and its share of the top-20 sum.
+
+    One pass: every live row is stacked as (dimension, value, deaths) for
+    the three dimensions, summed per (dimension, value), and cut to the top
+    20 per dimension by a window rank filter, which Spark applies per
+    partition before the shuffle.
+    """
     live = load_live(spark, data_dir)
-    parts = []
-    for dimension, exclude in (("Attack_Group", ["Unknown"]), ("Region", []), ("Country", [])):
-        part = A.top_k_sum_shares(live, dimension, "Number_of_Killed", 20, exclude,
-                                  out="total_killed")
-        parts.append(part.select(F.lit(dimension).alias("dimension"), "rank",
-                                 F.col(dimension).alias("value"), "total_killed", "share"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stacked = live.select(F.inline(F.array(*[
+        F.struct(F.lit(dim).alias("dimension"), F.col(dim).alias("value"),
+                 F.col("Number_of_Killed").alias("killed"))
+        for dim in ("Attack_Group", "Region", "Country")
+    ])))
+    kept = stacked.filter(F.col("value").isNotNull() & ~(
+        (F.col("dimension") == "Attack_Group") & (F.col("value") == "Unknown")))
+    sums = kept.groupBy("dimension", "value").agg(
+        F.coalesce(F.sum("killed"), F.lit(0)).cast("bigint").alias("total_killed"))
+    order = Window.partitionBy("dimension").orderBy(F.col("total_killed").desc(),
+                                                    F.col("value").asc())
+    top = sums.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= 20)
+    # At most 20 rows per dimension reach this window.
+    denom = F.sum("total_killed").over(Window.partitionBy("dimension"))
+    return top.select("dimension", "rank", "value", "total_killed",
+                      F.try_divide(F.col("total_killed").cast("double"), denom.cast("double"))
+                      .alias("share"))
 
 
 DEATH_SHARES_TOP20_SQL = with_live_sql(" UNION ALL ".join(

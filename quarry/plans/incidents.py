@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import capitalize_words
 from quarry.operators.clean import (
     add_date_columns,
     drop_duplicate_rows,
@@ -105,6 +106,20 @@ def repair_incidents(valid: DataFrame) -> DataFrame:
     return normalize_case(fill_missing(valid, {"City": "Unknown"}), CASE_FIXED)
 
 
+def repaired_core_columns() -> dict[str, Column]:
+    """The 14 core columns as ``repair_incidents`` leaves them, written as
+    expressions over the unrepaired columns (for use inside one projection)."""
+    exprs = {}
+    for c in CORE_NAMES:
+        e = F.col(c)
+        if c == "City":
+            e = F.coalesce(e, F.lit("Unknown"))
+        if c in CASE_FIXED:
+            e = capitalize_words(e)
+        exprs[c] = e
+    return exprs
+
+
 def live_from_valid(valid: DataFrame) -> DataFrame:
     deduplicated = drop_duplicate_rows(repair_incidents(valid), CORE_NAMES)
     return add_date_columns(deduplicated, "Year", "Month", "Day", "Datetime", "Month_of_Year")

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import date_from_parts, last_possible_day
+from quarry.functions import date_from_parts, is_missing, last_possible_day
 from quarry.functions.dates import seconds_since_midnight_of
 from quarry.operators import analyze as A
 from quarry.operators import profile as P
 from quarry.operators.clean import fill_missing
 from quarry.plans.incidents import (
     CASE_FIXED,
+    CORE_COLUMNS,
     CORE_INCIDENTS_SQL,
     CORE_NAMES,
     LIVE_NAMES,
@@ -30,8 +31,8 @@ from quarry.plans.incidents import (
     load_live,
     quarantined_incidents,
     read_incidents,
+    repaired_core_columns,
     read_table,
-    repair_incidents,
     valid_incidents,
     validity_requirements,
     violation_rules,
@@ -118,12 +119,22 @@ VIOLATION_COUNTS_BY_RULE_SQL = (
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range statistics of the numeric core columns for every row ('core')
-    and for rows passing the accuracy rules ('valid')."""
+    and for rows passing the accuracy rules ('valid').
+
+    One aggregation serves both stages: the statistics of
+    ``when(valid, column)`` are those of the valid rows, since NULLs are
+    skipped."""
     core = core_incidents(read_incidents(spark, data_dir))
-    stages = {"core": core, "valid": valid_incidents(core)}
-    parts = [P.summary_stats(df, NUMERIC_CORE).select(F.lit(s).alias("stage"), "*")
-             for s, df in stages.items()]
-    return parts[0].unionByName(parts[1])
+    valid_flag = F.coalesce(all_true(validity_requirements()), F.lit(False))
+    both = core.select(*NUMERIC_CORE, *[F.when(valid_flag, F.col(c)).alias(f"valid__{c}")
+                                        for c in NUMERIC_CORE])
+    stats = P.summary_stats(both)
+    return stats.select(F.inline(F.array(
+        F.struct(F.lit("core").alias("stage"), F.col("summary"),
+                 *[F.col(c).alias(c) for c in NUMERIC_CORE]),
+        F.struct(F.lit("valid").alias("stage"), F.col("summary"),
+                 *[F.col(f"valid__{c}").alias(c) for c in NUMERIC_CORE]),
+    )))
 
 
 def _summary_stats_sql(stage: str, source: str) -> str:
@@ -164,12 +175,21 @@ SUMMARY_BY_COLUMN_SQL = _summary_by_column_sql()
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells per incidents column, plus ``City_filled``: NULL cities
-    left among valid rows after the fill (0 when the fill works)."""
+    left among valid rows after the fill (0 when the fill works).  One
+    aggregation over the incidents."""
     incidents = read_incidents(spark, data_dir)
-    filled = fill_missing(valid_incidents(core_incidents(incidents)), {"City": "Unknown"})
-    after = filled.agg(F.count_if(F.col("City").isNull()).alias("missing")).select(
-        F.lit("City_filled").alias("column_name"), "missing")
-    return P.missing_counts(incidents).unionByName(after)
+    renamed = incidents.withColumns({v: F.col(k) for k, v in CORE_COLUMNS.items()})
+    valid_flag = F.coalesce(all_true(validity_requirements()), F.lit(False))
+    filled_city = F.coalesce(F.col("city"), F.lit("Unknown"))
+    types = {f.name: f.dataType for f in incidents.schema.fields}
+    names = incidents.columns
+    one = renamed.agg(
+        *[F.count_if(is_missing(F.col(c), types[c])).alias(f"m__{c}") for c in names],
+        F.count_if(valid_flag & filled_city.isNull()).alias("m__City_filled"))
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"m__{c}").alias("missing"))
+        for c in names + ["City_filled"]
+    ])))
 
 
 def _missing_counts_sql() -> str:
@@ -258,12 +278,20 @@ CASE_VARIANTS_SQL = _case_variants_sql()
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated 14-column rows among valid rows, before ('valid') and after
-    ('valid_fixed') the fill and case fix that create more of them."""
+    ('valid_fixed') the fill and case fix that create more of them.
+
+    One scan: each valid row is stacked once per stage, and a single
+    aggregation by (stage, row) counts both stages."""
     valid = valid_incidents(core_incidents(read_incidents(spark, data_dir)))
-    before = P.duplicate_count(valid, CORE_NAMES).select(F.lit("valid").alias("stage"), "*")
-    after = P.duplicate_count(repair_incidents(valid), CORE_NAMES).select(
-        F.lit("valid_fixed").alias("stage"), "*")
-    return before.unionByName(after)
+    stages = valid.select(F.inline(F.array(
+        F.struct(F.lit("valid").alias("stage"), *[F.col(c) for c in CORE_NAMES]),
+        F.struct(F.lit("valid_fixed").alias("stage"),
+                 *[e.alias(c) for c, e in repaired_core_columns().items()]),
+    )))
+    groups = stages.groupBy("stage", *CORE_NAMES).agg(F.count(F.lit(1)).alias("__c"))
+    out = groups.groupBy("stage").agg(F.sum("__c").cast("bigint").alias("rows"),
+                                      F.count(F.lit(1)).alias("distinct_rows"))
+    return out.withColumn("duplicates", F.col("rows") - F.col("distinct_rows"))
 
 
 DUPLICATE_COUNT_SQL = " UNION ALL ".join(

@@ -1,8 +1,6 @@
 """Export files ingested from CSV files on storage give the same typed rows
 as the same files ingested from the table of their lines."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from quarry.plans import exports
