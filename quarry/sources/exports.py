@@ -42,11 +42,14 @@ def assemble_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """
     keys = ["file_name", "__chunk"]
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
+    # The quote count and the empty-line flag are taken before any shuffle,
+    # so the per-chunk branch below never needs to move the line text.
     x = lines.withColumn("__q", quotes.cast("bigint")).withColumn(
+        "__nonempty", F.col("line") != "").withColumn(
         "__chunk", F.floor(F.col("line_no") / chunk).cast("bigint"))
     run = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     x = x.withColumn("__before", F.sum("__q").over(run) - F.col("__q"))
-    nonempty = F.col("line") != ""
+    nonempty = F.col("__nonempty")
     for c in (0, 1):
         inside = ((F.col("__before") + c) % 2) == 1
         x = x.withColumn(f"__s{c}", F.when(~inside & nonempty, F.col("line_no")))
