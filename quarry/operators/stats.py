@@ -58,7 +58,8 @@ def point_counts(df: DataFrame, hue: str, x: str, y: str) -> DataFrame:
 
 
 def group_density(
-    df: DataFrame, value: str, hue: str, grid: int = GRID_POINTS, variable: str | None = None
+    df: DataFrame, value: str, hue: str, grid: int = GRID_POINTS, variable: str | None = None,
+    by: str | None = None,
 ) -> DataFrame:
     """Gaussian kernel density of ``value`` per ``hue`` group on ``grid``
     points, as a pair plot draws on its diagonal.
@@ -66,34 +67,51 @@ def group_density(
     For a group with n >= 2 values and sample standard deviation s > 0:
     bandwidth h = s * n^(-1/5) (Scott), grid from min - 3h to max + 3h, and
     each curve scaled by the group's share n / N of all non-null values.
+    With ``by``, several variables stacked as rows are handled in one pass:
+    ``by`` names the variable of each row, groups are (``by``, ``hue``) and N
+    counts the values of each variable; the output's ``variable`` column is
+    then ``by``.
 
     Values are first reduced to distinct (group, value) pairs with counts;
     the work is then distinct values times grid points, independent of the
     row count.  The grid (groups x points) is broadcast.
     """
+    keys = [by] if by else []
     vals = df.filter(_q(value).isNotNull()).select(
-        _q(hue).alias("label"), _q(value).cast("double").alias("v"))
-    counted = vals.groupBy("label", "v").agg(F.count(F.lit(1)).alias("w"))
-    total = counted.agg(F.sum("w")).scalar()
-    stats = vals.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n"),
+        *[_q(k) for k in keys], _q(hue).alias("label"), _q(value).cast("double").alias("v"))
+    counted = vals.groupBy(*keys, "label", "v").agg(F.count(F.lit(1)).alias("w"))
+    # Every statistic below is computed from ``counted`` (distinct values
+    # with multiplicities), so the input rows are aggregated once; the
+    # deviation from the mean is summed in a second pass over that small
+    # table, which keeps the standard deviation numerically stable.
+    group = [*keys, "label"]
+    first = counted.groupBy(*group).agg(
+        F.sum("w").alias("n"),
         F.min("v").alias("lo_v"),
         F.max("v").alias("hi_v"),
-        F.stddev_samp("v").alias("s"),
+        (F.sum(F.col("w") * F.col("v")) / F.sum("w")).alias("__mean"),
     )
+    spread = counted.join(first.select(*group, "__mean"), group).groupBy(*group).agg(
+        F.sum(F.col("w") * F.pow(F.col("v") - F.col("__mean"), 2)).alias("__ss"))
+    stats = first.join(spread, group).withColumn(
+        "s", F.when(F.col("n") >= 2, F.sqrt(F.col("__ss") / (F.col("n") - 1))))
+    totals = counted.groupBy(*keys).agg(F.sum("w").alias("__total"))
     curves = stats.filter((F.col("n") >= 2) & (F.col("s") > 0))
     h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     curves = curves.withColumn("h", h).withColumn("lo", F.col("lo_v") - 3 * F.col("h")).withColumn(
         "hi", F.col("hi_v") + 3 * F.col("h"))
+    curves = curves.join(totals, keys) if keys else curves.withColumn(
+        "__total", totals.select("__total").scalar())
     points = curves.select(
-        "label", "h", "lo", "hi",
+        *keys, "label", "h", "lo", "hi", "__total",
         F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"),
     ).withColumn("x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (grid - 1))
     kernel = F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2) / math.sqrt(2 * math.pi)
-    joined = counted.join(F.broadcast(points), "label")
-    dens = joined.groupBy("label", "point", "x", "h").agg(F.sum(F.col("w") * kernel).alias("k"))
-    out = dens.select(
-        F.lit(variable or value).alias("variable"), "label", "point", "x",
-        (F.col("k") / (F.lit(total).cast("double") * F.col("h"))).alias("density"),
+    joined = counted.join(F.broadcast(points), keys + ["label"])
+    dens = joined.groupBy(*keys, "label", "point", "x", "h", "__total").agg(
+        F.sum(F.col("w") * kernel).alias("k"))
+    name = F.col(by) if by else F.lit(variable or value)
+    return dens.select(
+        name.alias("variable"), "label", "point", "x",
+        (F.col("k") / (F.col("__total").cast("double") * F.col("h"))).alias("density"),
     )
-    return out

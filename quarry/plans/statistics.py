@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import analyze as A
 from quarry.operators import stats as S
@@ -56,11 +57,15 @@ PAIR_POINTS_SQL = with_live_sql(
 
 
 def killed_density_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kernel density curves of Year and of deaths per leading group."""
+    """Kernel density curves of Year and of deaths per leading group; both
+    variables are stacked as rows and estimated in one pass."""
     labelled = _labelled(spark, data_dir)
-    year = S.group_density(labelled, "Year", "label", variable="Year")
-    killed = S.group_density(labelled, "Number_of_Killed", "label", variable="Number_of_Killed")
-    return year.unionByName(killed)
+    stacked = labelled.select("label", F.inline(F.array(
+        F.struct(F.lit("Year").alias("variable"), F.col("Year").cast("double").alias("value")),
+        F.struct(F.lit("Number_of_Killed").alias("variable"),
+                 F.col("Number_of_Killed").cast("double").alias("value")),
+    )))
+    return S.group_density(stacked, "value", "label", by="variable")
 
 
 def _density_sql(var: str) -> str:
