@@ -30,6 +30,8 @@ EXPORT_COLUMNS = [
     "summary",
 ]
 RECORD_KEY = ["file_name", "line_no", "received_at"]
+# Candidate resent files up to which their names are pushed into the scan.
+PUSHDOWN_FILES = 10_000
 
 # The typed table's column types, fixed in advance for continuous loading.
 EXPORT_TYPES = {
@@ -150,11 +152,21 @@ def resent_files(lines: DataFrame) -> DataFrame:
         "original_file", F.first("file_name").over(earliest)).withColumn(
         "original_received_at", F.first("received_at").over(earliest))
     candidates = ranked.filter(F.col("__r") > 1).select(
-        "file_name", "received_at", "n_lines", "original_file", "original_received_at")
-    mine = lines.select("file_name", "line_no", "line").join(
-        candidates.select("file_name", "original_file"), "file_name")
-    originals = candidates.select(F.col("original_file").alias("file_name")).distinct()
-    theirs = lines.join(originals, "file_name", "left_semi").select(
+        "file_name", "received_at", "n_lines", "original_file", "original_received_at"
+    ).checkpoint(eager=True)
+    # Only the candidate files and their originals need reading line by
+    # line.  A short list of names is pushed into the scan as an IN filter;
+    # a long one is applied as a semi-join instead.
+    pairs = candidates.select("file_name", "original_file")
+    names = [n for r in pairs.limit(PUSHDOWN_FILES + 1).collect() for n in r]
+    if len(names) <= 2 * PUSHDOWN_FILES:
+        involved = lines.filter(F.col("file_name").isin(*set(names)))
+    else:
+        both = pairs.select("file_name").union(pairs.select(F.col("original_file")))
+        involved = lines.join(both, "file_name", "left_semi")
+    mine = involved.select("file_name", "line_no", "line").join(pairs, "file_name")
+    originals = pairs.select(F.col("original_file").alias("file_name")).distinct()
+    theirs = involved.join(originals, "file_name", "left_semi").select(
         F.col("file_name").alias("original_file"), "line_no", F.col("line").alias("original_line"))
     same = mine.join(theirs, ["original_file", "line_no"]).filter(
         F.col("line") == F.col("original_line")).groupBy("file_name").agg(
