@@ -10,9 +10,9 @@ whose top group is clearly more frequent there than the overall top group is
 overall (a binomial z-score of at least ``min_z``); the confidence is that group's share there, an empirical
 probability.
 
-Every level is one grouped count with map-side partial aggregation, and the
-suggestions are equi-joins on the level keys, so training and scoring scale
-with the rows; a hot key value (say, a country with a third of all
+All levels are fitted by one grouped count with map-side partial
+aggregation, and the suggestions are equi-joins on the level keys, so
+training and scoring scale with the rows; a hot key value (say, a country with a third of all
 incidents) is absorbed by the partial aggregation.
 """
 
@@ -42,19 +42,34 @@ def fit_levels(known: DataFrame, label: str, levels: Sequence[Sequence[str]] = L
                ) -> list[DataFrame]:
     """Per level: ``(*keys, __g<i>, __share<i>, __support<i>)`` -- the top
     label per key combination (ties to the smaller label), its share and the
-    number of incidents behind it."""
+    number of incidents behind it.
+
+    All levels come from one aggregation: each row is stacked once per level
+    (keys a level does not use are NULL), counted per (level, keys, label),
+    and reduced to the top label per (level, keys); that table -- one row per
+    key combination, far smaller than the rows -- is checkpointed once."""
+    all_keys = sorted({k for keys in levels for k in keys})
+    stacked = known.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("__level"),
+                 *[(F.col(k) if k in keys else F.lit(None).cast(known.schema[k].dataType)).alias(k)
+                   for k in all_keys],
+                 F.col(label).alias("__label"))
+        for i, keys in enumerate(levels)
+    ])))
+    counts = stacked.groupBy("__level", *all_keys, "__label").agg(F.count(F.lit(1)).alias("n"))
+    # Checkpointed once: otherwise each level's filter would be pushed below
+    # the aggregation and every level would re-read and re-stack the rows.
+    top = counts.groupBy("__level", *all_keys).agg(
+        F.min_by(F.col("__label"), F.struct(-F.col("n"), F.col("__label"))).alias("__g"),
+        F.max("n").alias("__top"),
+        F.sum("n").alias("__support"),
+    ).checkpoint(eager=True)
     fitted = []
     for i, keys in enumerate(levels):
-        keys = list(keys)
-        counts = known.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("n"))
-        top = counts.groupBy(*keys).agg(
-            F.min_by(F.col(label), F.struct(-F.col("n"), F.col(label))).alias(f"__g{i}"),
-            F.max("n").alias("__top"),
-            F.sum("n").alias(f"__support{i}"),
-        )
-        fitted.append(top.select(*keys, f"__g{i}",
-                                 (F.col("__top") / F.col(f"__support{i}")).alias(f"__share{i}"),
-                                 f"__support{i}"))
+        part = top.filter(F.col("__level") == i)
+        fitted.append(part.select(*keys, F.col("__g").alias(f"__g{i}"),
+                                  (F.col("__top") / F.col("__support")).alias(f"__share{i}"),
+                                  F.col("__support").alias(f"__support{i}")))
     return fitted
 
 
