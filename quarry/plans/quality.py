@@ -8,6 +8,8 @@ timeliness (daily series and calendar gaps, lateness) and traceability
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from quarry.functions import date_from_parts, is_missing, last_possible_day
 from quarry.functions.dates import seconds_since_midnight_of
 from quarry.operators import analyze as A
 from quarry.operators import profile as P
-from quarry.operators.clean import fill_missing
+from quarry.operators.clean import all_true, any_true, fill_missing
+from quarry.operators.joins import lookup_side
 from quarry.plans.incidents import (
     CASE_FIXED,
     CORE_COLUMNS,
@@ -31,18 +34,18 @@ from quarry.plans.incidents import (
     load_live,
     quarantined_incidents,
     read_incidents,
-    repaired_core_columns,
     read_table,
+    repaired_core_columns,
     valid_incidents,
     validity_requirements,
     violation_rules,
     with_live_sql,
 )
-from quarry.operators.clean import all_true, any_true
-from quarry.operators.joins import lookup_side
 from quarry.sources.tables import row_count, schema_report, table_overwrite
 from quarry.workspace import run_folder
 
+log = logging.getLogger(__name__)
+
 # --- accuracy ---------------------------------------------------------------
 
 
@@ -56,7 +59,7 @@ def live_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     table_overwrite(quarantined_incidents(core), "quarantine_incidents", f"{folder}/quarantine")
     live = table_overwrite(live_from_valid(valid_incidents(core)), "live_incidents",
                            f"{folder}/live")
-    row_count(live)
+    log.info("live table saved with %d rows", row_count(live))
     return live
 
 
