@@ -297,3 +297,29 @@ def test_line_numbers_survive_many_splits_per_file(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == want
+
+
+def test_inferred_csv_scan_with_quoting_options(spark, tmp_path):
+    from quarry.sources.csv import csv_scan_inferred
+
+    src = str(tmp_path / "awkward")
+    _write_csv(src, "a.csv", "\n".join(AWKWARD_CSV) + "\n")
+    df = csv_scan_inferred(spark, src, escape='"', multiLine=True)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("id", "int"), ("note", "string"), ("flag", "int")]
+    assert df.count() == 6
+
+
+def test_publish_quality_saves_both_tables(spark):
+    from quarry.plans.incidents import live_from_incidents, quarantined_incidents, core_incidents
+    from quarry.plans.pipelines import publish_quality
+
+    from tests.support import data_dir
+
+    typed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "incidents.parquet"))
+    folder = run_folder(spark, "test_publish")
+    live, quarantine = publish_quality(typed, unique_table_name("live"), f"{folder}/live",
+                                       unique_table_name("quar"), f"{folder}/quar")
+    assert live.exceptAll(live_from_incidents(typed)).count() == 0
+    assert live.count() == live_from_incidents(typed).count()
+    assert quarantine.count() == quarantined_incidents(core_incidents(typed)).count()
