@@ -151,3 +151,15 @@ def test_profile_jobs_do_not_grow_with_width(spark):
         few = _jobs_for(spark, lambda: op(narrow).collect(), f"narrow-{op.__name__}")
         many = _jobs_for(spark, lambda: op(wide).collect(), f"wide-{op.__name__}")
         assert many <= few + 2
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys, tmp_path):
+    from quarry.__main__ import main
+    from quarry.jobs import JOBS
+
+    assert "deadliest_known_groups" in JOBS and "live_incidents" in JOBS
+    assert main(["list"]) == 0
+    assert "top_regions" in capsys.readouterr().out
+    out = str(tmp_path / "regions")
+    assert main(["run", "top_regions", data_dir("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == analysis.top_regions(spark, data_dir("sf0.001")).count()
