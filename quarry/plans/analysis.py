@@ -306,10 +306,11 @@ REGION_WEAPON_CROSSTAB_SQL = with_live_sql(
     "AND Weapon IS NOT NULL GROUP BY Region, Weapon), "
     "totals AS (SELECT Region, sum(n) AS region_total FROM cells GROUP BY Region), "
     "ranked AS (SELECT Region, region_total, CAST(row_number() OVER (ORDER BY region_total, Region) "
-    "AS INT) AS region_rank FROM totals), weapons AS (SELECT DISTINCT Weapon FROM cells) "
-    "SELECT r.Region, w.Weapon, CAST(coalesce(c.n, 0) AS BIGINT) AS n, "
-    "CAST(r.region_total AS BIGINT) AS region_total, r.region_rank FROM ranked r CROSS JOIN weapons w "
-    "LEFT JOIN cells c ON c.Region = r.Region AND c.Weapon = w.Weapon"
+    "AS INT) AS region_rank FROM totals), "
+    "grid AS (SELECT *, unnest((SELECT list(DISTINCT Weapon) FROM cells)) AS Weapon FROM ranked) "
+    "SELECT g.Region, g.Weapon, CAST(coalesce(c.n, 0) AS BIGINT) AS n, "
+    "CAST(g.region_total AS BIGINT) AS region_total, g.region_rank FROM grid g "
+    "LEFT JOIN cells c ON c.Region = g.Region AND c.Weapon = g.Weapon"
 )
 
 
@@ -329,10 +330,11 @@ GROUP_WEAPON_CROSSTAB_SQL = with_live_sql(
     "cells AS (SELECT label, Weapon, count(*) AS n FROM lumped WHERE Weapon IS NOT NULL "
     "GROUP BY label, Weapon), totals AS (SELECT label, sum(n) AS group_total FROM cells GROUP BY label), "
     "ranked AS (SELECT label, group_total, CAST(row_number() OVER (ORDER BY group_total DESC, label) "
-    "AS INT) AS group_rank FROM totals), weapons AS (SELECT DISTINCT Weapon FROM cells) "
-    "SELECT r.label, w.Weapon, CAST(coalesce(c.n, 0) AS BIGINT) AS n, "
-    "CAST(r.group_total AS BIGINT) AS group_total, r.group_rank FROM ranked r CROSS JOIN weapons w "
-    "LEFT JOIN cells c ON c.label = r.label AND c.Weapon = w.Weapon WHERE r.group_rank > 1"
+    "AS INT) AS group_rank FROM totals), "
+    "grid AS (SELECT *, unnest((SELECT list(DISTINCT Weapon) FROM cells)) AS Weapon FROM ranked) "
+    "SELECT g.label, g.Weapon, CAST(coalesce(c.n, 0) AS BIGINT) AS n, "
+    "CAST(g.group_total AS BIGINT) AS group_total, g.group_rank FROM grid g "
+    "LEFT JOIN cells c ON c.label = g.label AND c.Weapon = g.Weapon WHERE g.group_rank > 1"
 )
 
 # --- per-entity summaries ---------------------------------------------------
@@ -498,9 +500,10 @@ def rolling_12_month_region_counts(spark: SparkSession, data_dir: str) -> DataFr
 ROLLING_12_MONTH_REGION_COUNTS_SQL = with_live_sql(
     ", m AS (SELECT Region, CAST(date_trunc('month', Datetime) AS DATE) AS month, count(*) AS n "
     "FROM live WHERE Datetime IS NOT NULL AND Region IS NOT NULL GROUP BY ALL), "
-    "months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) "
-    "AS month FROM m), grid AS (SELECT r.Region, months.month FROM (SELECT DISTINCT Region FROM m) r "
-    "CROSS JOIN months), f AS (SELECT grid.Region, grid.month, CAST(coalesce(m.n, 0) AS BIGINT) AS n "
+    "grid AS (SELECT Region, CAST(unnest(generate_series((SELECT min(month) FROM m), "
+    "(SELECT max(month) FROM m), INTERVAL 1 MONTH)) AS DATE) AS month "
+    "FROM (SELECT DISTINCT Region FROM m)), "
+    "f AS (SELECT grid.Region, grid.month, CAST(coalesce(m.n, 0) AS BIGINT) AS n "
     "FROM grid LEFT JOIN m ON m.Region = grid.Region AND m.month = grid.month) "
     "SELECT Region, month, n, CAST(sum(n) OVER (PARTITION BY Region ORDER BY month "
     "ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS BIGINT) AS trailing_12 FROM f"

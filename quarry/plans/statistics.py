@@ -70,17 +70,17 @@ def killed_density_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _density_sql(var: str) -> str:
     return (
-        f"SELECT '{var}' AS variable, s.label, CAST(p.j AS INT) AS point, "
-        f"s.lo + p.j * (s.hi - s.lo) / 199 AS x, "
-        f"sum(exp(-pow((s.lo + p.j * (s.hi - s.lo) / 199 - v.v) / s.h, 2) / 2) / {math.sqrt(2 * math.pi)!r})"
+        f"SELECT '{var}' AS variable, s.label, CAST(s.j AS INT) AS point, "
+        f"s.lo + s.j * (s.hi - s.lo) / 199 AS x, "
+        f"sum(exp(-pow((s.lo + s.j * (s.hi - s.lo) / 199 - v.v) / s.h, 2) / 2) / {math.sqrt(2 * math.pi)!r})"
         f" / ((SELECT count({var}) FROM labelled) * s.h) AS density "
-        f"FROM (SELECT label, h, min_v - 3 * h AS lo, max_v + 3 * h AS hi FROM (SELECT label, "
+        f"FROM (SELECT label, h, lo, hi, unnest(generate_series(0, 199)) AS j FROM "
+        f"(SELECT label, h, min_v - 3 * h AS lo, max_v + 3 * h AS hi FROM (SELECT label, "
         f"stddev_samp({var}) * pow(count({var}), -0.2) AS h, min({var}) AS min_v, max({var}) AS max_v "
         f"FROM labelled WHERE {var} IS NOT NULL GROUP BY label "
-        f"HAVING count({var}) >= 2 AND stddev_samp({var}) > 0)) s "
-        f"CROSS JOIN (SELECT unnest(generate_series(0, 199)) AS j) p "
+        f"HAVING count({var}) >= 2 AND stddev_samp({var}) > 0))) s "
         f"JOIN (SELECT label, CAST({var} AS DOUBLE) AS v FROM labelled WHERE {var} IS NOT NULL) v "
-        f"ON v.label = s.label GROUP BY s.label, p.j, s.lo, s.hi, s.h"
+        f"ON v.label = s.label GROUP BY s.label, s.j, s.lo, s.hi, s.h"
     )
 
 
