@@ -9,18 +9,31 @@ from pyspark.sql import functions as F
 
 from quarry.operators.inference import auto_recast
 from quarry.plans.incidents import core_incidents, live_from_valid, quarantined_incidents, valid_incidents
+from quarry.sources.exports import export_records, header_names, read_line_files
 from quarry.sources.tables import table_create, table_overwrite
 
 
 def ingest_pipeline(spark: SparkSession, path: str, table: str, table_path: str,
-                    strategy: str = "all", **csv_options) -> DataFrame:
+                    strategy: str = "all", reader: str = "lines", **csv_options) -> DataFrame:
     """CSV files under ``path`` to a new typed Parquet table: read every
     column as text with each file's header row as column names, infer and
     apply one type per column (``strategy`` "all" or "first", see
     ``auto_recast``), save (failing if the table exists) and read back.
 
-    Quotes are escaped by doubling and records may span lines unless
-    ``csv_options`` say otherwise."""
+    ``reader="lines"`` (the default) reads the files line by line, numbers
+    each file's lines across its read splits and rebuilds the CSV records
+    (quoted commas, doubled quotes and line breaks allowed), so a huge file
+    is spread across tasks; the header is taken from the earliest file, and
+    the parsed records are checkpointed once for the two passes of typing.
+    ``reader="spark"`` uses Spark's own multi-line CSV reader instead (one
+    task per file), with ``csv_options`` passed through."""
+    if reader == "lines":
+        lines = read_line_files(spark, path)
+        names = header_names(lines)
+        records = export_records(lines, names).checkpoint(eager=True)
+        order = ["received_at", "file_name", "line_no"] if strategy == "first" else None
+        typed = auto_recast(records, strategy, order_by=order, columns=names)
+        return table_create(typed, table, table_path)
     opts = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"',
             **csv_options}
     texts = spark.read.options(**opts).csv(path)

@@ -202,14 +202,16 @@ def _write_csv(folder, name, text):
         fh.write(text)
 
 
-def test_csv_ingest_pipeline_types_every_column(spark, tmp_path):
+@pytest.mark.parametrize("reader", ["lines", "spark"])
+def test_csv_ingest_pipeline_types_every_column(spark, tmp_path, reader):
     from quarry.plans.pipelines import ingest_pipeline
 
     src = str(tmp_path / "in")
     _write_csv(src, "a.csv", "id,when,flag,score,note\n1,2001-2-3,True,1.5,\"x, y\"\n"
                              "2,3/4/2002,False,2,\"two\nlines\"\n")
     _write_csv(src, "b.csv", "id,when,flag,score,note\n199000000000,,True,,plain\n")
-    out = ingest_pipeline(spark, src, unique_table_name("csv_in"), str(tmp_path / "t"))
+    out = ingest_pipeline(spark, src, unique_table_name("csv_in"), str(tmp_path / "t"),
+                          reader=reader)
     types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
     assert types == {"id": "bigint", "when": "date", "flag": "boolean", "score": "double",
                      "note": "string"}
