@@ -107,3 +107,32 @@ def test_export_stream_skips_resent_files_and_quarantines(spark):
     assert rows == [(1, "first line\nsecond line", 1), (2, "short", None), (3, "x", 0)]
     bad = spark.read.parquet(f"{root}/bad").collect()
     assert [(r["n_fields"], r["record"]) for r in bad] == [(2, "2,short")]
+
+
+def test_export_stream_numbers_lines_across_splits(spark):
+    from quarry.sources import exports as X
+
+    root = tempfile.mkdtemp(prefix="exports-split-")
+    # A made-up export file long enough to be read in many splits, with
+    # quoted fields that hold commas and line breaks.
+    lines = ["id,note,flag"]
+    for i in range(1500):
+        lines += [f'{i},"row {i}, part one', f'part two",{i % 2}'] if i % 3 == 0 else [f"{i},plain {i},1"]
+    spark.createDataFrame([(t,) for t in lines], "v string").coalesce(1).write.text(f"{root}/in/000")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        drain(exports.start_export_ingest(
+            spark, f"{root}/in", ["id", "note", "flag"],
+            {"id": "int", "note": "string", "flag": "int"},
+            f"{root}/typed", f"{root}/bad", f"{root}/loaded", f"{root}/cp"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = exports.typed_table(spark, f"{root}/typed", ["id", "note", "flag"],
+                              {"id": "int", "note": "string", "flag": "int"})
+    table = spark.createDataFrame([("f", i + 1, None, t) for i, t in enumerate(lines)],
+                                  "file_name string, line_no int, received_at timestamp_ntz, line string")
+    want = X.export_records(table, ["id", "note", "flag"]).select(
+        F.col("id").cast("int"), "note", F.col("flag").cast("int"))
+    assert got.count() == 1500
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
