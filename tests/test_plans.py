@@ -48,3 +48,16 @@ def test_lumping_broadcasts_the_kept_keys(spark, sf):
 def test_no_python_evaluation(spark, sf, query):
     text = plan(query(spark, sf))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_no_job_pairs_rows_or_runs_python(spark, sf):
+    from quarry.jobs import JOBS
+
+    bad = {}
+    for name, job in JOBS.items():
+        text = plan(job(spark, sf))
+        found = [k for k in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+                 if k in text]
+        if found:
+            bad[name] = found
+    assert bad == {}
