@@ -13,6 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from quarry.operators.inference import collect_types, infer_types, recast, type_evidence
 from quarry.plans.incidents import read_table
@@ -267,11 +268,16 @@ def ingest_export_files(spark: SparkSession, lines: DataFrame, table: str, path:
     all values, and save a new Parquet table (failing if it exists).
     Returns the saved table and its schema report."""
     names = X.header_names(lines)
-    # Parse once: type inference and the conversion both read the
-    # checkpointed records instead of re-assembling them from lines.
-    records = X.export_records(lines, names).checkpoint(eager=True)
-    typed, _ = typed_records(records, names)
-    saved = table_create(typed, table, path)
+    # Parse once: type inference and the conversion both read the persisted
+    # records instead of re-assembling them from lines.  A lost block is
+    # rebuilt from the lines, deterministically; the records are released
+    # once the table is saved.
+    records = X.export_records(lines, names).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed, _ = typed_records(records, names)
+        saved = table_create(typed, table, path)
+    finally:
+        records.unpersist()
     return saved, schema_report(saved)
 
 
