@@ -4,12 +4,17 @@ document, page or piece."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, fingerprints, lines, sharding, simhash, urls
+from quarry.llm import decontaminate, fingerprints, lines, packing, records, scoring, sharding, simhash, toxicity, urls
+from quarry.workspace import run_folder
 
 SHARDS = 24
+END_ID = 1
+REJECTED_FROM = 0.3
 URL_RULES = (
     urls.Rule("allow", "org/"),
     urls.Rule("block", "example.org/es/"),
@@ -23,6 +28,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names, on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of the same text with its last half
     replaced by the start of the next document, and how alike they are."""
@@ -84,3 +94,62 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the passages that an earlier one has."""
     return lines.drop_repeated_lines(_table(spark, data_dir, "documents")).select(
         "doc_id", "text", "lines", "removed_lines")
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every document's token ids to record files and reads them back:
+    where each document's ids lie in all of them, and their checksum."""
+    folder = run_folder(spark, "token-files")
+    records.write_records(_table(spark, data_dir, "documents").select("doc_id", "text"), folder,
+                          tokenizer_path("word_bpe_49k.json"), END_ID)
+    read = records.read_records(spark, folder).select(
+        "file", "offset", F.col("key").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+    folder = run_folder(spark, "token-places")
+    read.write.parquet(folder)
+    read = spark.read.parquet(folder)
+    # One row for each file, in the order of what they hold.
+    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    files = read.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first")).select(
+        "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    earlier = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    return read.join(files, "file").select(
+        "doc_id", (F.col("before") + F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))).alias("start"),
+        "n_tokens", "ids_crc32")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of at most 2048 tokens."""
+    pieces = packing.pack_texts(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                tokenizer_path("byte_bpe_50k.json"), END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def learn_from_labels(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model, from the labelled documents of three folds in four;
+    documents of the fourth stay unseen."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.learn_toxicity(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                   labels.filter(fold("doc_id", 4) != 2))
+
+
+def fold(key: str, folds: int) -> Column:
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether it reaches 0.3."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, learn_from_labels(spark, data_dir))
+    return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= REJECTED_FROM).cast("int").alias("predicted"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability under a word model that learned from
+    nine folds in ten."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 10) == 0
+    return scoring.score_documents(docs, ~held_out).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

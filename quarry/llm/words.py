@@ -43,9 +43,10 @@ ALPHANUMERIC[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 class Words:
     """The words of rows ``first`` to ``first + len(counts) - 1``.  ``row`` is
     a word's row within the block; ``starts`` and ``ends`` are byte positions
-    in ``data``, the folded texts."""
+    in ``data``, the folded texts, and in ``raw``, the texts as they are."""
 
     first: int
+    raw: np.ndarray
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -108,7 +109,8 @@ def scan_words(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
     while first < rows:
         last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1
         last = min(rows, max(first + 1, last))
-        block = table[data[offsets[first]:offsets[last]]]
+        raw = data[offsets[first]:offsets[last]]
+        block = table[raw]
         bounds = offsets[first:last + 1] - offsets[first]
         inside = block != 0
         begins, stops = inside.copy(), inside.copy()
@@ -120,5 +122,5 @@ def scan_words(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
         stops[edge] = inside[edge]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         row = np.searchsorted(bounds, starts, side="right") - 1
-        yield Words(first, block, starts, ends, row, np.bincount(row, minlength=last - first))
+        yield Words(first, raw, block, starts, ends, row, np.bincount(row, minlength=last - first))
         first = last
