@@ -32,7 +32,9 @@ from quarry.llm.words import SPACED, grams, mixed, scan_words
 ORDER = 2
 STRENGTH = 500.0
 ADDED = 0.1
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+# Bytes of a key that are sent; the part it belongs to tells the first bits.
+KEY_BYTES = 6
 # The token after a text's last word.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -99,6 +101,29 @@ def _edges(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
 
 
+def _sent_keys(keys: np.ndarray, part: int, parts: int) -> bytes:
+    """Sorted keys of one part, each cut to ``KEY_BYTES`` from the first bit
+    that they don't share."""
+    keys = (keys - np.uint64((part << 64) // parts)) << np.uint64((parts - 1).bit_length() - 1 if parts > 1 else 0)
+    return np.ascontiguousarray(keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]).tobytes()
+
+
+def _received_keys(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // KEY_BYTES, 8), dtype=np.uint8)
+    out[:, 8 - KEY_BYTES:] = np.frombuffer(data, np.uint8).reshape(-1, KEY_BYTES)
+    return out.view(">u8").ravel().astype(np.uint64)
+
+
+def _sent_counts(counts: np.ndarray) -> bytes:
+    """Byte by byte: all lowest ones first.  The others are nearly all zero,
+    which Spark's compression takes down to nothing."""
+    return np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _received_counts(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel().astype(np.int64)
+
+
 def _corpus_size(training: DataFrame) -> tuple[int, int]:
     """Tokens in the training texts, ends included, and different ones."""
     def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,26 +158,27 @@ def score_documents(
 
     def ask(table: pa.Table) -> pa.Table:
         block = _Block(table["text"].combine_chunks(), order)
-        counts = block.training_counts(table["training"].to_numpy()).astype("<u4")
+        counts = block.training_counts(table["training"].to_numpy())
         cuts = _edges(block.keys, blocks).tolist()
         return pa.table({
             "part": pa.array(range(blocks), pa.int32()), "block": pa.array([table["block"][0].as_py()] * blocks, pa.int32()),
-            "keys": pa.array([block.keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+            "keys": pa.array([_sent_keys(block.keys[a:b], i, blocks) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))],
+                             pa.binary()),
+            "counts": pa.array([_sent_counts(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
-        counts = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in table["counts"]])
+        keys = [_received_keys(k.as_py()) for k in table["keys"]]
+        counts = np.concatenate([_received_counts(c.as_py()) for c in table["counts"]])
         different, index = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(index, weights=counts, minlength=len(different)).astype("<i8")[index]
+        total = np.bincount(index, weights=counts, minlength=len(different)).astype(np.int64)[index]
         cuts = np.cumsum([0, *map(len, keys)]).tolist()
         return pa.table({"part": table["part"], "block": table["block"],
-                         "totals": pa.array([total[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+                         "totals": pa.array([_sent_counts(total[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(texts["text"].combine_chunks(), order)
         answers = answers.sort_by("part")
-        counts = np.concatenate([np.frombuffer(t.as_py(), "<i8") for t in answers["totals"]])
+        counts = np.concatenate([_received_counts(t.as_py()) for t in answers["totals"]])
         seen, base, own = block.log_probabilities(counts, tokens, words)
         n = len(block.ends)
         add = lambda x: np.bincount(block.row, weights=x, minlength=n)
