@@ -20,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import encoder, with_end
+from quarry.llm.tokens import encoder, slices, with_end
 
 WINDOW = 2048
-POOL_TOKENS = 16 << 20
+POOL_TOKENS = 4 << 20
 
 
 class _Room:
@@ -131,13 +131,14 @@ def pack_texts(
                 ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            pool.append((batch.column(0), *with_end(*codes.encode(batch.column(1)), end_id)))
-            held += len(pool[-1][1])
-            if held >= POOL_TOKENS:
-                out = packed()
-                first += int(out.num_rows)
-                pool, held = [], 0
-                yield out
+            for a, b in slices(batch.column(1), POOL_TOKENS):
+                pool.append((batch.column(0)[a:b], *with_end(*codes.encode(batch.column(1)[a:b]), end_id)))
+                held += len(pool[-1][1])
+                if held >= POOL_TOKENS:
+                    out = packed()
+                    first += int(out.num_rows)
+                    pool, held = [], 0
+                    yield out
         if pool:
             yield packed()
 

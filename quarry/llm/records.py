@@ -20,6 +20,7 @@ work is committed, and any store that Spark reaches will do.
 
 from __future__ import annotations
 
+import itertools
 import struct
 import zlib
 from collections.abc import Iterator
@@ -29,17 +30,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import encoder, with_end
+from quarry.llm.tokens import encoder, slices, with_end
 
 MASK_DELTA = 0xA282EAD8
 FILE_BYTES = 32 << 20
+# Text or records that a task handles at a time.
+BATCH_BYTES = 4 << 20
 _HEAD = struct.Struct("<QI")
 _KEY = struct.Struct("<qB")
 _CHECK = struct.Struct("<I")
 _RECORD = "file string, offset long, length long, key long, ids binary"
 
 
-def masked(data: bytes) -> int:
+def masked(data: bytes | memoryview) -> int:
     crc = zlib.crc32(data)
     return ((crc >> 15 | crc << 17) + MASK_DELTA) & 0xFFFFFFFF
 
@@ -51,7 +54,7 @@ def frame(key: int, ids: np.ndarray, wide: bool) -> bytes:
     return length + _CHECK.pack(masked(length)) + payload + _CHECK.pack(masked(payload))
 
 
-def parse(data: bytes, offset: int = 0, only: bool = False) -> Iterator[tuple[int, int, int, bytes]]:
+def parse(data: bytes | memoryview, offset: int = 0, only: bool = False) -> Iterator[tuple[int, int, int, bytes]]:
     """Offset, length, key and ids (little-endian unsigned 32-bit) of the
     records from ``offset`` on, or of that one only.  Raises ``ValueError`` on
     a wrong checksum or a cut record."""
@@ -93,10 +96,11 @@ def write_records(
         codes = encoder(tokenizer)
         wide = max(end_id, codes.library.get_vocab_size()) > 0xFFFF
         for batch in batches:
-            ids, starts = with_end(*codes.encode(batch.column(1)), end_id)
-            made = [frame(k, ids[s:e], wide) for k, s, e in zip(
-                batch.column(0).to_pylist(), starts[:-1].tolist(), starts[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["value"])
+            for a, b in slices(batch.column(1), BATCH_BYTES):
+                ids, starts = with_end(*codes.encode(batch.column(1)[a:b]), end_id)
+                made = [frame(k, ids[s:e], wide) for k, s, e in zip(
+                    batch.column(0)[a:b].to_pylist(), starts[:-1].tolist(), starts[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["value"])
 
     framed = placed.mapInArrow(frames, "value binary")
     # The text writer adds the line end and otherwise writes bytes as they are.
@@ -110,12 +114,12 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, data in zip(batch.column(0), batch.column(1)):
-                name = path.as_py()
-                rows = [(name, *r) for r in parse(data.as_py())]
-                columns = list(zip(*rows)) or [()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
-                    pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["file", "offset", "length", "key", "ids"])
+                name, found = path.as_py(), parse(memoryview(data.as_buffer()))
+                for _, part in itertools.groupby(found, lambda r: r[0] // BATCH_BYTES):
+                    columns = zip(*((name, *r) for r in part))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
+                        pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                        ["file", "offset", "length", "key", "ids"])
 
     return _files(spark, folder).mapInArrow(records, _RECORD)
 

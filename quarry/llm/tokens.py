@@ -25,7 +25,9 @@ from tokenizers import Tokenizer
 # White space in Unicode, and control characters that some consider such.
 BEFORE_SPACE = (r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] ")
 # Pieces that a worker remembers, about 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
+SLICE_BYTES = 8 << 20
+GATHERED = 1 << 19
 MARKS = ".,;:!?%&$*#)"
 
 
@@ -37,6 +39,13 @@ def _byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def slices(texts: pa.Array, size: int) -> list[tuple[int, int]]:
+    """Ranges of rows with about ``size`` bytes of text each."""
+    reached = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
+    cuts = np.flatnonzero(np.diff(reached // size, prepend=0)).tolist()
+    return [(a, b) for a, b in zip([0, *cuts], [*cuts, len(texts)]) if b > a]
+
+
 def _packed(ids: list[int]) -> bytes:
     """Little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -102,9 +111,12 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and where each text's begin (one more entry than
         texts).  A null text is empty and has none."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        found = [self._slice(texts[a:b]) for a, b in slices(texts, SLICE_BYTES)]
+        sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(s) for _, s in found)])
+        return np.concatenate([np.zeros(0, "<u4"), *(i for i, _ in found)]), np.cumsum(sizes)
+
+    def _slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         plain = pc.invert(pc.match_substring_regex(texts, BEFORE_SPACE))
         cut = pc.split_pattern(pc.if_else(plain, texts, ""), " ")
         offsets = cut.offsets.to_numpy()
@@ -122,13 +134,21 @@ class TextEncoder:
         spaced = iter(self._pieces([" " + p for p, used in zip(different, later) if used]))
         values = [next(spaced) if used else b"" for used in later]
         values += self._firsts(firsts, set(whole.tolist()))
+        if len(self.known) > REMEMBERED:
+            # The words of this slice are the likeliest to come again.
+            self.known = {p: self.known[p] for p, used in zip((" " + p for p in different), later) if used}
         sizes = np.fromiter(map(len, values), dtype=np.int64, count=len(values)) // 4
         flat = np.frombuffer(b"".join(values), dtype="<u4")
         begins = np.cumsum(sizes) - sizes
         lengths = sizes[index]
         ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = flat[np.repeat(begins[index] - (ends - lengths), lengths) + np.arange(total)]
+        ids = np.empty(int(ends[-1]) if len(ends) else 0, dtype="<u4")
+        # A part at a time: the positions take more room than the ids.
+        for a in range(0, len(index), GATHERED):
+            part = slice(a, a + GATHERED)
+            low, high = ends[a] - lengths[a], ends[part][-1]
+            shift = np.repeat(begins[index[part]] - (ends[part] - lengths[part]), lengths[part])
+            ids[low:high] = flat[shift + np.arange(low, high)]
         return ids, np.concatenate([[0], ends])[offsets]
 
     def _firsts(self, firsts: list[str], whole: set[int]) -> list[bytes]:
