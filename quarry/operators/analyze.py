@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.rank import number_rows, top_rows
+from quarry.workspace import checkpoint_root
 
 
 def _q(name: str) -> Column:
@@ -152,31 +153,22 @@ MAX_CROSSTAB_COLUMNS = 10_000
 def crosstab_long(
     df: DataFrame, row: str, column: str, total_out: str = "row_total",
     rank_out: str = "row_rank", ascending: bool = True,
-    max_columns: int = MAX_CROSSTAB_COLUMNS,
 ) -> DataFrame:
     """Zero-filled crosstab in long form: one row per observed ``row`` value
     and observed ``column`` value, with ``n`` (0 allowed), the row's total and
     its rank by total (ascending or descending, ties by row value).
 
-    Like ``pivot``, the column categories are fetched once as labels and are
-    checked against ``max_columns`` (Spark's own pivot limit); each row's
-    cells are then generated from that label list.  The input rows are only
-    ever aggregated, never paired.
+    The input is read once: its counts per pair are checkpointed, and labels,
+    totals and cells all come from that small table.
     """
+    checkpoint_root(df.sparkSession)
     kept = df.filter(_q(row).isNotNull() & _q(column).isNotNull())
-    cells = kept.groupBy(_q(row), _q(column)).agg(F.count(F.lit(1)).alias("n"))
-    labels = [r[0] for r in cells.select(_q(column)).distinct().limit(max_columns + 1).collect()]
-    if len(labels) > max_columns:
-        raise ValueError(f"{column} has more than {max_columns} distinct values")
+    cells = kept.groupBy(_q(row), _q(column)).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     totals = cells.groupBy(_q(row)).agg(F.sum("n").alias(total_out))
     order = [F.col(total_out).asc() if ascending else F.col(total_out).desc(), _q(row).asc()]
     ranked_rows = number_rows(totals, order, rank_out)
-    if not labels:
-        return cells.select(_q(row), _q(column), "n", F.lit(0).cast("bigint").alias(total_out),
-                            F.lit(0).alias(rank_out)).limit(0)
-    col_type = cells.schema[column].dataType
-    label_array = F.array(*[F.lit(v).cast(col_type) for v in sorted(labels)])
-    grid = ranked_rows.withColumn(column, F.explode(label_array))
+    labels = cells.agg(F.collect_set(_q(column))).scalar()
+    grid = ranked_rows.withColumn(column, F.explode(labels))
     filled = grid.join(cells, [row, column], "left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     return filled.select(_q(row), _q(column), "n", total_out, rank_out)

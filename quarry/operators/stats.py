@@ -96,7 +96,7 @@ def group_density(
     stats = first.join(spread, group).withColumn(
         "s", F.when(F.col("n") >= 2, F.sqrt(F.col("__ss") / (F.col("n") - 1))))
     totals = counted.groupBy(*keys).agg(F.sum("w").alias("__total"))
-    curves = stats.filter((F.col("n") >= 2) & (F.col("s") > 0))
+    curves = stats.filter((F.col("n") >= 2) & (F.col("s") > 0) & (F.col("lo_v") < F.col("hi_v")))
     h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     curves = curves.withColumn("h", h).withColumn("lo", F.col("lo_v") - 3 * F.col("h")).withColumn(
         "hi", F.col("hi_v") + 3 * F.col("h"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators.attribution import suggest_groups
+from quarry.operators.attribution import LEVELS, suggest_groups
 from quarry.operators.versions import pick_version
 from quarry.plans.incidents import read_incidents
 
@@ -13,5 +13,6 @@ from quarry.plans.incidents import read_incidents
 def group_attribution_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(eventid, suggested_group, confidence, level)`` for every incident
     whose group is ``Unknown``; see ``quarry.operators.attribution``."""
-    latest = pick_version(read_incidents(spark, data_dir), "eventid", "received_at")
+    needed = dict.fromkeys(["eventid", "received_at", "gname", *(key for level in LEVELS for key in level)])
+    latest = pick_version(read_incidents(spark, data_dir).select(*needed), "eventid", "received_at")
     return suggest_groups(latest)

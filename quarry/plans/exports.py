@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -31,8 +31,6 @@ EXPORT_COLUMNS = [
     "summary",
 ]
 RECORD_KEY = ["file_name", "line_no", "received_at"]
-# Candidate resent files up to which their names are pushed into the scan.
-PUSHDOWN_FILES = 10_000
 
 # The typed table's column types, fixed in advance for continuous loading.
 EXPORT_TYPES = {
@@ -73,7 +71,7 @@ _RECORDS_SQL = (
     "recs AS (SELECT file_name, CAST(rec AS INT) AS line_no, min(received_at) AS received_at, "
     "string_agg(line, chr(10) ORDER BY line_no) AS record FROM r WHERE inside OR start IS NOT NULL "
     "GROUP BY file_name, rec), "
-    "f AS (SELECT *, list_transform(regexp_extract_all(',' || record, '" + X.FIELD_PATTERN
+    "f AS (SELECT *, list_transform(regexp_extract_all(',' || record, '" + X.FIELD_PATTERN.replace("*+", "*")
     + "', 1), lambda x: CASE WHEN x = '' THEN NULL WHEN length(x) >= 2 AND starts_with(x, '\"') "
     "AND ends_with(x, '\"') THEN nullif(replace(substr(x, 2, length(x) - 2), '\"\"', '\"'), '') ELSE x END) "
     "AS fields FROM recs WHERE line_no > 1) "
@@ -155,16 +153,10 @@ def resent_files(lines: DataFrame) -> DataFrame:
     candidates = ranked.filter(F.col("__r") > 1).select(
         "file_name", "received_at", "n_lines", "original_file", "original_received_at"
     ).checkpoint(eager=True)
-    # Only the candidate files and their originals need reading line by
-    # line.  A short list of names is pushed into the scan as an IN filter;
-    # a long one is applied as a semi-join instead.
+    # Only the candidate files and their originals are compared line by line.
     pairs = candidates.select("file_name", "original_file")
-    names = [n for r in pairs.limit(PUSHDOWN_FILES + 1).collect() for n in r]
-    if len(names) <= 2 * PUSHDOWN_FILES:
-        involved = lines.filter(F.col("file_name").isin(*set(names)))
-    else:
-        both = pairs.select("file_name").union(pairs.select(F.col("original_file")))
-        involved = lines.join(both, "file_name", "left_semi")
+    both = pairs.select("file_name").union(pairs.select("original_file")).distinct()
+    involved = lines.join(both, "file_name", "left_semi")
     mine = involved.select("file_name", "line_no", "line").join(pairs, "file_name")
     originals = pairs.select(F.col("original_file").alias("file_name")).distinct()
     theirs = involved.join(originals, "file_name", "left_semi").select(
@@ -307,3 +299,19 @@ def ingest_raw_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = (spark.read.option("header", True).option("inferSchema", True)
            .option("multiLine", True).option("escape", '"').csv(f"{folder}/files"))
     return table_create(raw, unique_table_name("incidents_raw"), f"{folder}/table")
+
+
+def export_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export files as plain text columns, every physical line a record:
+    the raw view before typing.  Short lines are padded with NULL, fields past
+    the last column dropped; empty lines and headers are left out."""
+    lines = read_export_lines(spark, data_dir).filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(X.FIELD_PATTERN), 1)
+
+    def value(raw: Column) -> Column:
+        quoted = F.regexp_extract(raw, '(?s)^"(.*)"$', 1)
+        bare = F.when(raw.rlike('(?s)^".*"$'), F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(raw)
+        return F.when(raw != "", bare)
+
+    cut = lines.select(fields.alias("fields"))
+    return cut.select(*[value(F.get("fields", i)).alias(c) for i, c in enumerate(EXPORT_COLUMNS)])

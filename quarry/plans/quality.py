@@ -18,7 +18,6 @@ from quarry.functions.dates import seconds_since_midnight_of
 from quarry.operators import analyze as A
 from quarry.operators import profile as P
 from quarry.operators.clean import all_true, any_true, fill_missing
-from quarry.operators.joins import lookup_side
 from quarry.plans.incidents import (
     CASE_FIXED,
     CORE_COLUMNS,
@@ -181,13 +180,16 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     left among valid rows after the fill (0 when the fill works).  One
     aggregation over the incidents."""
     incidents = read_incidents(spark, data_dir)
-    renamed = incidents.withColumns({v: F.col(k) for k, v in CORE_COLUMNS.items()})
+    # Spark ignores case in names, so the delivered columns need names of their
+    # own beside the renamed ones: ``country`` and ``Country`` are different data.
+    renamed = incidents.select(*[F.col(c).alias(f"raw__{c}") for c in incidents.columns],
+                               *[F.col(k).alias(v) for k, v in CORE_COLUMNS.items()])
     valid_flag = F.coalesce(all_true(validity_requirements()), F.lit(False))
-    filled_city = F.coalesce(F.col("city"), F.lit("Unknown"))
+    filled_city = F.coalesce(F.col("raw__city"), F.lit("Unknown"))
     types = {f.name: f.dataType for f in incidents.schema.fields}
     names = incidents.columns
     one = renamed.agg(
-        *[F.count_if(is_missing(F.col(c), types[c])).alias(f"m__{c}") for c in names],
+        *[F.count_if(is_missing(F.col(f"raw__{c}"), types[c])).alias(f"m__{c}") for c in names],
         F.count_if(valid_flag & filled_city.isNull()).alias("m__City_filled"))
     return one.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"m__{c}").alias("missing"))
@@ -364,7 +366,7 @@ def code_label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     ]))).groupBy("field", "code", "label_seen").agg(F.count(F.lit(1)).alias("rows"))
     book = read_table(spark, data_dir, "code_labels").select(
         "field", "code", F.col("label").alias("canonical_label")).dropDuplicates(["field", "code"])
-    joined = seen.join(lookup_side(book), ["field", "code"], "left")
+    joined = seen.join(book, ["field", "code"], "left")
     return joined.filter(~F.col("label_seen").eqNullSafe(F.col("canonical_label"))).select(
         "field", "code", "label_seen", "canonical_label", "rows")
 
@@ -394,7 +396,7 @@ def country_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
                                                        "canonical")
     canon = countries.select(F.lit("country").alias("kind"), F.col("country").alias("code"),
                              F.col("country_txt").alias("canonical")).unionByName(regions)
-    joined = seen.join(lookup_side(canon), ["kind", "code"], "left")
+    joined = seen.join(canon, ["kind", "code"], "left")
     return joined.filter(~F.col("name_seen").eqNullSafe(F.col("canonical"))).select(
         "kind", "code", "name_seen", "canonical", "rows")
 
@@ -594,3 +596,12 @@ QUALITY_SCORECARD_SQL = (
     f"SELECT 'missing_days', count(*) FROM ({CALENDAR_GAP_DAYS_SQL}) UNION ALL "
     f"SELECT 'missing_years', count(*) FROM ({CALENDAR_GAP_YEARS_SQL})"
 )
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the typed incidents and of the live table, the check
+    made after each load and save."""
+    tables = {"typed": read_incidents(spark, data_dir), "live": load_live(spark, data_dir)}
+    typed, live = (P.table_shape(df).select(F.lit(name).alias("table_name"), "n_rows", "n_columns")
+                   for name, df in tables.items())
+    return typed.unionAll(live)

@@ -50,7 +50,8 @@ LIVE_LATEST_VERSION_SQL = (
 def possible_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents recorded under different ids but equal in all 14 core
     fields, each with the smallest id of its group and the group's size."""
-    latest = merge_latest(None, read_incidents(spark, data_dir), "eventid", "received_at")
+    incidents = read_incidents(spark, data_dir).select(*dict.fromkeys(["eventid", *CORE_COLUMNS, "received_at"]))
+    latest = merge_latest(None, incidents, "eventid", "received_at")
     return match_groups(latest, list(CORE_COLUMNS), "eventid")
 
 

@@ -22,8 +22,9 @@ from quarry.operators.scan import DEFAULT_CHUNK
 # One CSV field after its separating comma: a quoted field (doubled quotes
 # allowed inside), or any run of characters other than a comma.  The quoted
 # branch is written as an unrolled loop so that long fields do not make the
-# regex engine recurse once per character.
-FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+# regex engine recurse once per character, and its repeats never give back what
+# they took, so that many doubled quotes need no stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def assemble_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:

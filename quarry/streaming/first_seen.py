@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.operators.joins import lookup_side
 from quarry.operators.versions import pick_version
 from quarry.streaming.common import EpochTable
 
@@ -39,7 +38,7 @@ def start_first_seen(incidents: DataFrame, out_path: str, checkpoint: str,
         ids = first.select("eventid")
         # Only the id years present in this batch are read from the history.
         seen = table.read(spark, before=epoch, parts=years).select("eventid").join(
-            lookup_side(ids), "eventid", "left_semi")
+            ids, "eventid", "left_semi")
         fresh = first.join(seen, "eventid", "left_anti")
         table.write(fresh, epoch)
         first.unpersist()

@@ -30,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not named and sc is not None:
         named = sc.getConf().get("spark.checkpoint.dir", None)
     if not named:
+        if sc is not None and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         named = warehouse.rstrip("/") + "/_quarry_checkpoints"
     if sc is None:
