@@ -4,11 +4,13 @@ descriptive field."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 
 def pick_version(df: DataFrame, key: str, order: str, latest: bool = True) -> DataFrame:
@@ -37,38 +39,86 @@ def merge_latest(stored: DataFrame | None, deliveries: DataFrame, key: str, orde
     return pick_version(both, key, order, latest=True)
 
 
+def _parts(spark: SparkSession, path: str) -> tuple[int, dict[object, str]]:
+    """How often the table at ``path`` was merged into, and the folder that
+    holds each of its parts now."""
+    try:
+        lists = spark.read.parquet(f"{path}/parts")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}
+    newest = lists.agg(F.max("merge")).first()[0] or 0
+    return newest, {r["part"]: r["folder"] for r in lists.filter(F.col("merge") == newest).collect()}
+
+
+def _read_parts(spark: SparkSession, path: str, part: str, parts: dict[object, str]) -> DataFrame:
+    names = {value: "__HIVE_DEFAULT_PARTITION__" if value is None else value for value in parts}
+    return spark.read.option("basePath", f"{path}/rows").parquet(
+        *[f"{path}/rows/folder={folder}/{part}={names[value]}" for value, folder in parts.items()]).drop("folder")
+
+
 def upsert_latest(deliveries: DataFrame, path: str, key: str, order: str, part: str,
                   part_expr: Column) -> DataFrame:
-    """Merge ``deliveries`` into the Parquet table at ``path``, keyed by
-    ``key``: new keys are inserted and a stored row is replaced only by a
-    row with a later ``order`` value.  Returns the table read back.
-
-    The table is partitioned by ``part`` = ``part_expr``, which must be a
-    function of the key alone so that every version of a key lives in one
-    partition.  Only the partitions a delivery touches are read, merged and
-    rewritten (dynamic partition overwrite); the merged rows are
-    checkpointed first, so the write never reads the files it replaces.
-    Merging the same or older deliveries again rewrites identical rows, so
-    a rerun after a stop leaves the table unchanged.
+    """Merge ``deliveries`` into the table at ``path``, keyed by ``key``: new
+    keys are inserted and a stored row is replaced only by a row with a later
+    ``order`` value.  Returns the table read back.
+
+    The table is partitioned by ``part`` = ``part_expr``, an integer that must
+    be a function of the key alone, so that every version of a key lives in one
+    partition; there are few of them.  Only the partitions that a delivery
+    touches are read and merged, into a new folder.  One small file then lists
+    where each partition is: until it is there, readers see the table as it was,
+    so a merge that stops midway loses nothing and can be run again.  Merging
+    the same or older deliveries changes no row.  Replaced folders stay, for
+    readers that still use them.
     """
     spark = deliveries.sparkSession
     incoming = deliveries.withColumn(part, part_expr)
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None
-    if stored is None:
-        merged = pick_version(incoming, key, order, latest=True)
-    else:
-        touched = [r[0] for r in incoming.select(part).distinct().collect()]
-        current = stored.filter(F.col(part).isin(*touched)).select(*incoming.columns)
-        merged = merge_latest(current, incoming, key, order).checkpoint(eager=True)
+    merges, parts = _parts(spark, path)
+    touched = [r[0] for r in incoming.select(part).distinct().collect()]
+    stored = {value: folder for value, folder in parts.items() if value in touched}
+    current = _read_parts(spark, path, part, stored).select(*incoming.columns) if stored else None
+    folder = uuid.uuid4().hex
     # Range partitioning on (part, key) keeps each task's rows within few
     # partitions -- few files per partition -- while a large partition is
     # still split across tasks.
-    (merged.repartitionByRange(F.col(part), F.col(key)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
-    return spark.read.parquet(path)
+    merge_latest(current, incoming, key, order).repartitionByRange(part, key).write.partitionBy(part).parquet(
+        f"{path}/rows/folder={folder}")
+    parts |= dict.fromkeys(touched, folder)
+    if not parts:
+        return deliveries.limit(0).withColumn(part, part_expr)
+    spark.createDataFrame([(merges + 1, *p) for p in parts.items()], "merge int, part int, folder string").coalesce(
+        1).write.mode("append").parquet(f"{path}/parts")
+    return _read_parts(spark, path, part, parts)
+
+
+def changed_values(df: DataFrame, key: str, order: str) -> DataFrame:
+    """``(key, order, column_name, previous_<order>, old_value, new_value)``
+    for every value in which a row differs from the one before it with the same
+    ``key``.  Rows equal in key and order must be identical.
+
+    Only keys with more than one version are sorted, without repeated rows."""
+    columns = [c for c in df.columns if c not in (key, order)]
+    several = df.groupBy(F.col(key).alias("__key")).agg(F.min(order).alias("a"), F.max(order).alias("b")).filter("a < b")
+    versions = df.join(several, F.col(key).eqNullSafe(F.col("__key")), "left_semi").dropDuplicates([key, order])
+    before = F.lag(F.struct(order, *columns)).over(Window.partitionBy(key).orderBy(order))
+    pairs = versions.withColumn("__old", before).filter("__old is not null")
+    changes = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), (~F.col(c).eqNullSafe(F.col(f"__old.{c}"))).alias("changed"),
+        plain_text(F.col(f"__old.{c}"), df.schema[c].dataType).alias("old_value"),
+        plain_text(F.col(c), df.schema[c].dataType).alias("new_value")) for c in columns])
+    return pairs.select(key, order, F.col(f"__old.{order}").alias(f"previous_{order}"), F.inline(changes)).filter(
+        "changed").select(key, order, "column_name", f"previous_{order}", "old_value", "new_value")
+
+
+def plain_text(value: Column, kind: DataType) -> Column:
+    """A value as text; fractional numbers without an exponent."""
+    text = value.cast("string")
+    if not isinstance(kind, (DoubleType, FloatType)):
+        return text
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def match_groups(df: DataFrame, match_on: Sequence[str], key: str) -> DataFrame:

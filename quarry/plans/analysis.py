@@ -522,3 +522,31 @@ def approx_killed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("Region", "n", F.col("q")[0].cast("int").alias("p50"),
                       F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99"))
 
+
+
+CAMPAIGN_PAUSE_DAYS = 90
+
+
+def group_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each identified group's incidents in a country, split into campaigns
+    wherever more than 90 days pass without one.  Incidents are added up by
+    date first, so a window holds at most one row for each day."""
+    live = load_live(spark, data_dir).filter(F.col("Datetime").isNotNull() & (F.col("Attack_Group") != "Unknown"))
+    place = ["Attack_Group", "Country"]
+    days = live.groupBy(*place, "Datetime").agg(F.count("*").alias("n"), F.sum("Number_of_Killed").alias("killed"))
+    in_order = Window.partitionBy(*place).orderBy("Datetime")
+    pause = F.datediff("Datetime", F.lag("Datetime").over(in_order)) > CAMPAIGN_PAUSE_DAYS
+    days = days.withColumn("starts", F.coalesce(pause, F.lit(True)).cast("int"))
+    days = days.withColumn("campaign", F.sum("starts").over(in_order).cast("int"))
+    return days.groupBy(*place, "campaign").agg(
+        F.min("Datetime").alias("first_date"), F.max("Datetime").alias("last_date"),
+        F.sum("n").alias("incidents"), F.sum("killed").alias("total_killed"))
+
+
+GROUP_CAMPAIGNS_SQL = with_live_sql(
+    "SELECT Attack_Group, Country, CAST(campaign AS INT) AS campaign, min(Datetime) AS first_date, "
+    "max(Datetime) AS last_date, count(*) AS incidents, CAST(sum(Number_of_Killed) AS BIGINT) AS total_killed FROM "
+    "(SELECT *, 1 + sum(CASE WHEN Datetime - earlier > 90 THEN 1 ELSE 0 END) OVER (PARTITION BY Attack_Group, Country "
+    "ORDER BY Datetime) AS campaign FROM (SELECT *, lag(Datetime) OVER (PARTITION BY Attack_Group, Country "
+    "ORDER BY Datetime) AS earlier FROM live WHERE Datetime IS NOT NULL AND Attack_Group <> 'Unknown')) "
+    "GROUP BY ALL")

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from quarry.operators.inference import collect_types, infer_types, recast, type_evidence
-from quarry.plans.incidents import read_table
+from quarry.plans.incidents import CORE_COLUMNS, LIVE_INCIDENTS_SQL, read_incidents, read_table
+from quarry.plans.pipelines import publish_quality
 from quarry.sources import exports as X
-from quarry.sources.tables import schema_report, table_create
+from quarry.sources.tables import row_count, schema_report, table_create
 from quarry.workspace import run_folder, unique_table_name
 
 # The columns every export file's header names, in file order.
@@ -30,6 +31,8 @@ EXPORT_COLUMNS = [
     "attacktype1_txt", "targtype1_txt", "gname", "weaptype1_txt", "nkill", "nwound", "claimed",
     "summary",
 ]
+# An integer, or a decimal number with an exponent or without.
+NUMBER_PATTERN = r"^[+-]?([0-9]+|([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 RECORD_KEY = ["file_name", "line_no", "received_at"]
 
 # The typed table's column types, fixed in advance for continuous loading.
@@ -61,7 +64,8 @@ def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Records rebuilt in SQL: a line break lies inside a record when the quotes
-# before it in the file are odd in number.
+# before it in the file are odd in number.  This holds for files in which every
+# quote opens, closes or is doubled, all with one header.
 _RECORDS_SQL = (
     "WITH l AS (SELECT *, length(line) - length(replace(line, '\"', '')) AS q "
     "FROM incident_export_lines), "
@@ -71,8 +75,8 @@ _RECORDS_SQL = (
     "recs AS (SELECT file_name, CAST(rec AS INT) AS line_no, min(received_at) AS received_at, "
     "string_agg(line, chr(10) ORDER BY line_no) AS record FROM r WHERE inside OR start IS NOT NULL "
     "GROUP BY file_name, rec), "
-    "f AS (SELECT *, list_transform(regexp_extract_all(',' || record, '" + X.FIELD_PATTERN.replace("*+", "*")
-    + "', 1), lambda x: CASE WHEN x = '' THEN NULL WHEN length(x) >= 2 AND starts_with(x, '\"') "
+    "f AS (SELECT *, list_transform(regexp_extract_all(',' || record, "
+    "',(\"[^\"]*(?:\"\"[^\"]*)*\"|[^,]*)', 1), lambda x: CASE WHEN x = '' THEN NULL WHEN length(x) >= 2 AND starts_with(x, '\"') "
     "AND ends_with(x, '\"') THEN nullif(replace(substr(x, 2, length(x) - 2), '\"\"', '\"'), '') ELSE x END) "
     "AS fields FROM recs WHERE line_no > 1) "
 )
@@ -83,15 +87,15 @@ EXPORT_RECORDS_SQL = (
 )
 
 
-def malformed_records(records: DataFrame, n_columns: int) -> DataFrame:
-    return records.filter(F.col("n_fields") != n_columns).select(
+def malformed_records(records: DataFrame) -> DataFrame:
+    return records.filter(F.col("n_fields") != F.col("n_columns")).select(
         "file_name", "line_no", "n_fields", "record")
 
 
 def export_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose field count differs from the header's, with their raw
     text, written to a quarantine folder and read back."""
-    bad = malformed_records(load_records(spark, data_dir), len(EXPORT_COLUMNS))
+    bad = malformed_records(load_records(spark, data_dir))
     folder = run_folder(spark, "export_malformed_records")
     bad.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine")
@@ -114,7 +118,7 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     records = X.export_records(lines, EXPORT_COLUMNS)
     per_rec = records.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("n_fields") != len(EXPORT_COLUMNS)).alias("malformed_records"),
+        F.count_if(F.col("n_fields") != F.col("n_columns")).alias("malformed_records"),
     )
     joined = per_file.join(per_rec, "file_name", "left")
     return joined.select(
@@ -315,3 +319,67 @@ def export_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     cut = lines.select(fields.alias("fields"))
     return cut.select(*[value(F.get("fields", i)).alias(c) for i, c in enumerate(EXPORT_COLUMNS)])
+
+
+def exports_to_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered export files taken all the way to the cleaned live table:
+    parsed, typed and saved, then cleaned like the typed incidents, with the
+    rows that break a rule in a quarantine table."""
+    saved, folder = ingest_typed_table(spark, data_dir), run_folder(spark, "exports_to_live")
+    # A column of a small delivery may look like another type.
+    core = saved.select(*[F.col(c).try_cast(EXPORT_TYPES[c]).alias(c) for c in CORE_COLUMNS])
+    live, _ = publish_quality(core, "exports_live", f"{folder}/live", "exports_quarantine", f"{folder}/quarantine")
+    log.info("live table saved with %d rows", row_count(live))
+    return live
+
+
+def _export_field_sql(column: str) -> str:
+    field = f"fields[{EXPORT_COLUMNS.index(column) + 1}]"
+    return field if EXPORT_TYPES[column] == "string" else f"try_cast({field} AS {EXPORT_TYPES[column]})"
+
+
+EXPORTS_TO_LIVE_SQL = (
+    _RECORDS_SQL + ", incidents AS (SELECT " + ", ".join(f"{_export_field_sql(c)} AS {c}" for c in CORE_COLUMNS)
+    + f" FROM f) SELECT * FROM ({LIVE_INCIDENTS_SQL})"
+)
+
+
+def export_incident_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each record of the load files, whether the typed incidents hold its
+    id, and whether any stored version agrees with it in all core fields.
+
+    Both sides are reduced to the same text form, in which equal values are
+    equal.  Records then meet at most one row of each: a stored id, and a stored
+    version."""
+    lines, incidents = read_table(spark, data_dir, "incident_load_lines"), read_incidents(spark, data_dir)
+    numbers = [c for c in CORE_COLUMNS if EXPORT_TYPES[c] != "string"]
+
+    def number(text: Column) -> Column:
+        value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+        whole = (value == F.floor(value)) & (F.abs(value) < 1e15)
+        return F.when(text.isNull(), "").when(whole, value.try_cast("bigint").cast("string")).otherwise("no integer")
+
+    def core(of_number) -> Column:
+        return F.array(*[of_number(F.col(c)) if c in numbers else F.coalesce(F.col(c), F.lit("")) for c in CORE_COLUMNS])
+
+    event = F.when(F.col("eventid").rlike(r"^[+-]?[0-9]+\z"), F.col("eventid").try_cast("bigint"))
+    records = X.export_records(lines, EXPORT_COLUMNS).select(
+        "file_name", "line_no", event.alias("eventid"), core(number).alias("core"))
+    versions = incidents.select("eventid", core(lambda c: F.coalesce(c.cast("string"), F.lit(""))).alias("core")).distinct()
+    ids = incidents.select("eventid").distinct().withColumn("held", F.lit(True))
+    found = records.join(versions.withColumn("agrees", F.lit(True)), ["eventid", "core"], "left").join(ids, "eventid", "left")
+    return found.select("file_name", "line_no", "eventid", F.coalesce("held", F.lit(False)).alias("held"),
+                        F.coalesce("agrees", F.lit(False)).alias("core_fields_agree"))
+
+
+EXPORT_INCIDENT_RECONCILIATION_SQL = (
+    _RECORDS_SQL.replace("incident_export_lines", "incident_load_lines")
+    + ", r2 AS (SELECT file_name, line_no, try_cast(fields[1] AS BIGINT) AS eventid, fields FROM f) "
+    "SELECT file_name, line_no, eventid, EXISTS (SELECT 1 FROM incidents i WHERE i.eventid = r2.eventid) AS held, "
+    "EXISTS (SELECT 1 FROM incidents i WHERE i.eventid = r2.eventid AND " + " AND ".join(
+        f"(nullif(i.{c}, '') IS NOT DISTINCT FROM fields[{EXPORT_COLUMNS.index(c) + 1}])"
+        if EXPORT_TYPES[c] == "string" else
+        f"(i.{c} IS NOT DISTINCT FROM try_cast(fields[{EXPORT_COLUMNS.index(c) + 1}] AS DOUBLE) "
+        f"AND (i.{c} IS NULL) = (fields[{EXPORT_COLUMNS.index(c) + 1}] IS NULL))" for c in CORE_COLUMNS)
+    + ") AS core_fields_agree FROM r2"
+)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.versions import match_groups, merge_latest, upsert_latest
+from quarry.operators.versions import changed_values, match_groups, merge_latest, upsert_latest
 from quarry.plans.incidents import CORE_COLUMNS, read_incidents
 from quarry.workspace import run_folder
 
@@ -25,21 +25,10 @@ def merge_deliveries(deliveries: DataFrame, path: str) -> DataFrame:
 
 
 def live_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per incident id, the latest delivery winning.
-
-    Deliveries are merged in two steps, split at the median delivery time,
-    into a table of this run; the second merge rewrites only the id years
-    its deliveries touch.  The merged table is read back without its
-    partition column."""
+    """One current record per incident id, the latest delivery winning: the
+    deliveries merged into a table, read back without its partition column."""
     incidents = read_incidents(spark, data_dir)
-    cut = incidents.agg(F.percentile_approx("received_at", 0.5, 1000)).first()[0]
-    path = f"{run_folder(spark, 'live_latest_version')}/table"
-    if cut is not None:
-        merge_deliveries(incidents.filter(F.col("received_at") <= F.lit(cut)), path)
-        merged = merge_deliveries(incidents.filter(F.col("received_at") > F.lit(cut)), path)
-    else:
-        merged = merge_deliveries(incidents, path)
-    return merged.select(*incidents.columns)
+    return merge_deliveries(incidents, f"{run_folder(spark, 'live_latest_version')}/table").select(*incidents.columns)
 
 
 LIVE_LATEST_VERSION_SQL = (
@@ -63,3 +52,24 @@ POSSIBLE_DUPLICATE_EVENTS_SQL = (
     "SELECT l.eventid, g.first_eventid, g.group_size FROM latest l JOIN g ON "
     + " AND ".join(f"l.{c} IS NOT DISTINCT FROM g.{c}" for c in CORE_COLUMNS)
 )
+
+
+def record_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a later delivery of an incident record changed, with
+    both values as text and both delivery times."""
+    return changed_values(read_incidents(spark, data_dir), "eventid", "received_at")
+
+
+_CHANGEABLE = [
+    "iyear", "imonth", "iday", "extended", "country", "country_txt", "region", "region_txt", "provstate", "city",
+    "latitude", "longitude", "success", "suicide", "attacktype1", "attacktype1_txt", "targtype1", "targtype1_txt",
+    "targsubtype1_txt", "gname", "weaptype1", "weaptype1_txt", "nkill", "nwound", "summary",
+]
+RECORD_CHANGE_LOG_SQL = (
+    "WITH v AS (SELECT *, row_number() OVER (PARTITION BY eventid ORDER BY received_at) AS n FROM "
+    "(SELECT DISTINCT * FROM incidents)) " + " UNION ALL ".join(
+        f"SELECT b.eventid, b.received_at, '{c}' AS column_name, a.received_at AS previous_received_at, "
+        f"CAST(a.{c} AS VARCHAR) AS old_value, CAST(b.{c} AS VARCHAR) AS new_value FROM v a JOIN v b "
+        f"ON a.eventid IS NOT DISTINCT FROM b.eventid AND b.n = a.n + 1 WHERE a.{c} IS DISTINCT FROM b.{c}"
+        for c in _CHANGEABLE)
+)

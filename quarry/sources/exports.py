@@ -1,84 +1,110 @@
 """Raw CSV export files delivered as one row per physical line
 ``(file_name, line_no, received_at, line)``.
 
-Records are rebuilt with the CSV rules: comma-separated fields; a field in
-double quotes may hold commas, line breaks and doubled quotes.  A line break
-is inside a record when an odd number of quote characters precede it in the
-file, so record boundaries follow from a running count of quotes per file
-(computed chunk-wise, see ``quarry.operators.scan``).  Each record's lines
-are then gathered -- a record is a handful of lines -- and split into fields
-with one regular expression, all as JVM expressions.
+Records are rebuilt with the CSV rules: comma-separated fields; a field that
+starts with a double quote may hold commas, line breaks and doubled quotes.  A
+quote elsewhere in a field is text.  Whether a line ends inside quotes depends
+on whether it starts inside them, so both cases are worked out for each line and
+chained through the file, chunk by chunk.  Each record's lines are then gathered
+-- a record is a handful of lines -- and split into fields with one regular
+expression, all as JVM expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarry.operators.scan import DEFAULT_CHUNK
 
-# One CSV field after its separating comma: a quoted field (doubled quotes
-# allowed inside), or any run of characters other than a comma.  The quoted
-# branch is written as an unrolled loop so that long fields do not make the
-# regex engine recurse once per character, and its repeats never give back what
-# they took, so that many doubled quotes need no stack.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
-
-
-def assemble_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """``(file_name, line_no, received_at, record, n_lines)``: one row per
-    CSV record of every file, the header (line 1) included; ``line_no`` is
+# What stands inside quotes.  The loop is unrolled and its repeats never give
+# back what they took, so that long fields and many doubled quotes need no stack.
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+# A quoted field, with the text that may follow its closing quote.
+_QUOTED = rf'"{_INSIDE}"(?:[^",][^,]*+)?+'
+# One field after its separating comma.  Quotes that are never closed hold the
+# rest of the file.
+FIELD_PATTERN = rf',({_QUOTED}|"{_INSIDE}\z|[^,]*+)'
+# A line that starts outside quotes and ends inside them.
+OPEN_PATTERN = rf'^(?:(?:{_QUOTED}|[^",][^,]*+|),)*+"{_INSIDE}\z'
+
+
+def _chain(df: DataFrame, window: WindowSpec, ends: tuple[Column, Column]) -> DataFrame:
+    """``df`` with ``__flips`` and ``__set``, from which ``_inside`` tells
+    whether a row starts inside quotes.  ``ends``: whether the row ends inside
+    them if it starts outside, and if it starts inside."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    outside, inside = ends
+    flip = (outside & ~inside).cast("bigint")
+    df = df.withColumn("__flips", F.coalesce(F.sum(flip).over(earlier), F.lit(0)) % 2)
+    # A row that ends the same way in both cases settles all that follow.
+    settled = F.when(outside == inside, (outside.cast("bigint") + F.col("__flips")) % 2)
+    return df.withColumn("__settled", settled).withColumn(
+        "__set", F.last("__settled", ignorenulls=True).over(earlier))
+
+
+def _inside(start: Column | int) -> Column:
+    """Whether a row of ``_chain`` starts inside quotes, if its window's first
+    row does (``start`` is 1) or doesn't (0)."""
+    start = F.lit(start) if isinstance(start, int) else start
+    return (F.coalesce("__set", start) + F.col("__flips")) % 2 == 1
+
+
+def assemble_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK, usual_header: str = "") -> DataFrame:
+    """``(file_name, line_no, received_at, record, n_lines, header)``: one row
+    per CSV record of every file, the header (line 1) included; ``line_no`` is
     the record's first physical line and ``record`` its lines joined by line
-    breaks.  Empty lines outside quotes are not records.
+    breaks.  Empty lines outside quotes are not records.  ``header`` is line 1
+    of the file, or NULL where that is ``usual_header``.
 
     Lines are cut into chunks of ``chunk`` lines per file.  One windowed pass
     per chunk computes, for both possible states at the chunk's start
     (outside or inside quotes), which lines start a record and the running
     latest start.  The small per-chunk table then settles each chunk's real
-    starting state (the parity of all quotes before it) and the last record
-    start before it; joined back, every line knows its record.  Two large
-    shuffles in all: by (file, chunk) and by record.
+    starting state and the last record start before it; joined back, every line
+    knows its record.  Two large shuffles in all: by (file, chunk) and by record.
     """
     keys = ["file_name", "__chunk"]
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    # The quote count and the empty-line flag are taken before any shuffle,
+    # What the quotes do and the empty-line flag are taken before any shuffle,
     # so the per-chunk branch below never needs to move the line text.
-    x = lines.withColumn("__q", quotes.cast("bigint")).withColumn(
-        "__nonempty", F.col("line") != "").withColumn(
-        "__chunk", F.floor(F.col("line_no") / chunk).cast("bigint"))
-    run = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    x = x.withColumn("__before", F.sum("__q").over(run) - F.col("__q"))
-    nonempty = F.col("__nonempty")
+    x = lines.withColumns({
+        "__out": F.coalesce(F.col("line").rlike(OPEN_PATTERN), F.lit(False)),
+        "__in": F.coalesce(F.concat(F.lit('"'), "line").rlike(OPEN_PATTERN), F.lit(True)),
+        "__nonempty": F.col("line") != "",
+        "__header": F.when((F.col("line_no") == 1) & ~F.col("line").isin("", usual_header), F.col("line")),
+        "__chunk": F.floor(F.col("line_no") / chunk).cast("bigint")})
+    in_order = Window.partitionBy(*keys).orderBy("line_no")
+    run = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    x = _chain(x, in_order, (F.col("__out"), F.col("__in")))
     for c in (0, 1):
-        inside = ((F.col("__before") + c) % 2) == 1
-        x = x.withColumn(f"__s{c}", F.when(~inside & nonempty, F.col("line_no")))
-    x = x.withColumn("__m0", F.max("__s0").over(run)).withColumn("__m1", F.max("__s1").over(run))
-
-    per_chunk = x.groupBy(*keys).agg(F.sum("__q").alias("__tq"), F.max("__s0").alias("__l0"),
-                                     F.max("__s1").alias("__l1"))
-    earlier = Window.partitionBy("file_name").orderBy("__chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    per_chunk = per_chunk.withColumn(
-        "__cin", (F.coalesce(F.sum("__tq").over(earlier), F.lit(0)) % 2).cast("int"))
-    per_chunk = per_chunk.withColumn(
-        "__last", F.when(F.col("__cin") == 0, F.col("__l0")).otherwise(F.col("__l1")))
-    per_chunk = per_chunk.select(*keys, "__cin", F.max("__last").over(earlier).alias("__carry"))
-
-    j = x.join(per_chunk, keys)
-    outside_start = F.col("__cin") == 0
-    inside = ((F.col("__before") + F.col("__cin")) % 2) == 1
-    start = F.when(outside_start, F.col("__s0")).otherwise(F.col("__s1"))
-    rec = F.greatest(F.when(outside_start, F.col("__m0")).otherwise(F.col("__m1")),
-                     F.col("__carry"))
+        x = x.withColumn(f"__s{c}", F.when(~_inside(c) & F.col("__nonempty"), F.col("line_no")))
+        x = x.withColumn(f"__m{c}", F.max(f"__s{c}").over(run))
+        x = x.withColumn(f"__e{c}", F.when(_inside(c), F.col("__in")).otherwise(F.col("__out")))
+
+    per_chunk = x.groupBy(*keys).agg(
+        *[F.max_by(f"__e{c}", "line_no").alias(f"__end{c}") for c in (0, 1)],
+        *[F.max(f"__s{c}").alias(f"__l{c}") for c in (0, 1)], F.max("__header").alias("header"))
+    chunks = Window.partitionBy("file_name").orderBy("__chunk")
+    earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = _chain(per_chunk, chunks, (F.col("__end0"), F.col("__end1"))).withColumn("__cin", _inside(0))
+    per_chunk = per_chunk.withColumn("__last", F.when(F.col("__cin"), F.col("__l1")).otherwise(F.col("__l0")))
+    per_chunk = per_chunk.select(*keys, "__cin", F.max("__last").over(earlier).alias("__carry"),
+                                 F.max("header").over(Window.partitionBy("file_name")).alias("header"))
+
+    j = x.drop("__header").join(per_chunk, keys)
+    inside = F.when(F.col("__cin"), _inside(1)).otherwise(_inside(0))
+    start = F.when(F.col("__cin"), F.col("__s1")).otherwise(F.col("__s0"))
+    rec = F.greatest(F.when(F.col("__cin"), F.col("__m1")).otherwise(F.col("__m0")), F.col("__carry"))
     kept = j.filter(inside | start.isNotNull()).select(
-        "file_name", "line_no", "received_at", "line", rec.cast("int").alias("__rec"))
+        "file_name", "line_no", "received_at", "line", "header", rec.cast("int").alias("__rec"))
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
     return kept.groupBy("file_name", F.col("__rec").alias("line_no")).agg(
         F.first("received_at").alias("received_at"),
         F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("record"),
         F.count(F.lit(1)).alias("n_lines"),
+        F.first("header").alias("header"),
     )
 
 
@@ -89,35 +115,48 @@ def split_fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
     def value(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-        return F.when(f == "", F.lit(None)).when(quoted, F.nullif(inner, F.lit(""))).otherwise(f)
+        quoted = F.regexp_extract(f, f'^"({_INSIDE})', 1)
+        after = F.substr(f, F.length(quoted) + 3)
+        text = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), after)
+        return F.nullif(F.when(f.startswith('"'), text).otherwise(f), F.lit(""))
 
     return F.transform(raw, value)
 
 
 def header_names(lines: DataFrame) -> list[str]:
-    """Column names from line 1 of the earliest-delivered file (one bounded
-    row reaches the driver; the filter on ``line_no`` reaches the scan)."""
-    first = lines.filter(F.col("line_no") == 1).orderBy("received_at", "file_name").limit(1)
-    row = first.select(split_fields(F.col("line")).alias("f")).first()
-    if row is None:
+    """All column names in the files' headers, those of the earliest-delivered
+    file first.  Only different headers reach the driver; the filter on
+    ``line_no`` reaches the scan."""
+    headers = lines.filter((F.col("line_no") == 1) & (F.col("line") != "")).groupBy("line").agg(
+        F.min(F.struct("received_at", "file_name")).alias("first"))
+    rows = headers.orderBy("first").select(split_fields(F.col("line")).alias("f")).collect()
+    if not rows:
         raise ValueError("no export file has a header line")
-    return [str(v) for v in row["f"]]
+    return list(dict.fromkeys(str(name) for row in rows for name in row["f"]))
 
 
 def export_records(lines: DataFrame, names: Sequence[str] | None = None,
                    chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """One row per data record: ``file_name, line_no, received_at, n_fields``
-    and the header's columns as text (NULL when empty or missing, extra
-    fields dropped)."""
-    records = assemble_records(lines, chunk)
+    """One row per data record: ``file_name, line_no, received_at, n_fields,
+    n_columns``, the columns ``names`` as text, and ``record``, the raw text.
+
+    Each file's own header tells where its columns are and how many it has
+    (``n_columns``).  A column is NULL where its field is empty or missing, or
+    the file lacks it; extra fields are dropped."""
     cols = list(names) if names is not None else header_names(lines)
-    data = records.filter(F.col("line_no") > 1).withColumn("__f", split_fields(F.col("record")))
+    records = assemble_records(lines, chunk, ",".join(cols))
+    data = records.filter(F.col("line_no") > 1).withColumn("__f", split_fields(F.col("record"))).withColumn(
+        "__own", F.when(F.col("header").isNotNull(), split_fields(F.col("header"))))
+
+    def field(name: str, i: int) -> Column:
+        own = F.get("__f", F.array_position("__own", F.lit(name)).cast("int") - 1)
+        return F.when(F.col("__own").isNull(), F.get("__f", F.lit(i))).otherwise(own).alias(name)
+
     return data.select(
         "file_name", "line_no", "received_at",
         F.size("__f").cast("int").alias("n_fields"),
-        *[F.try_element_at(F.col("__f"), F.lit(i + 1)).alias(c) for i, c in enumerate(cols)],
+        F.when(F.col("__own").isNull(), len(cols)).otherwise(F.size("__own")).alias("n_columns"),
+        *[field(c, i) for i, c in enumerate(cols)],
         "record",
     )
 

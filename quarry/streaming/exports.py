@@ -74,7 +74,7 @@ def start_export_ingest(spark: SparkSession, landing: str, columns: list[str],
         accepted_lines = lines.join(accepted.select("file_name"), "file_name", "left_semi")
         records = X.export_records(accepted_lines, columns).persist()
         typed.write(recast(records.select(*columns), dict(types)), epoch)
-        malformed.write(records.filter(F.col("n_fields") != len(columns)), epoch)
+        malformed.write(records.filter(F.col("n_fields") != F.col("n_columns")), epoch)
         loaded.write(accepted, epoch)
         for df in (records, accepted, lines):
             df.unpersist()

@@ -85,16 +85,35 @@ def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     part = F.col("id") % 10
     first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (13, 1, "c")], "id int, t int, v string")
     upsert_latest(first, path, "id", "t", "p", part)
-    untouched = sorted(os.listdir(os.path.join(path, "p=2")))
+    (written,) = os.listdir(os.path.join(path, "rows"))
     later = spark.createDataFrame([(1, 5, "a2"), (11, 1, "d"), (1, 0, "old")], "id int, t int, v string")
     got = {tuple(r) for r in upsert_latest(later, path, "id", "t", "p", part).collect()}
     assert {(r[0], r[1], r[2]) for r in got} == {
         (1, 5, "a2"), (2, 1, "b"), (13, 1, "c"), (11, 1, "d")}
-    assert sorted(os.listdir(os.path.join(path, "p=2"))) == untouched
+    (newer,) = set(os.listdir(os.path.join(path, "rows"))) - {written}
+    assert "p=1" in os.listdir(os.path.join(path, "rows", newer))
+    assert "p=2" not in os.listdir(os.path.join(path, "rows", newer))
     again = upsert_latest(later.unionByName(first), path, "id", "t", "p", part)
     assert {tuple(r) for r in again.collect()} == got
 
 
+def test_upsert_stopped_before_the_switch_loses_nothing(spark, tmp_path, monkeypatch):
+    from quarry.operators.versions import upsert_latest
+
+    path, part = str(tmp_path / "latest"), F.col("id") % 10
+    first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (None, 1, "n")], "id int, t int, v string")
+    later = spark.createDataFrame([(11, 1, "d")], "id int, t int, v string")
+    read = lambda df: {r["v"] for r in df.collect()}
+    assert read(upsert_latest(first, path, "id", "t", "p", part)) == {"a", "b", "n"}
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            upsert_latest(later, path, "id", "t", "p", part)
+    assert len(os.listdir(os.path.join(path, "rows"))) == 2
+    assert read(upsert_latest(first.limit(0), path, "id", "t", "p", part)) == {"a", "b", "n"}
+    assert read(upsert_latest(later, path, "id", "t", "p", part)) == {"a", "b", "n", "d"}
+
+
 def test_profiles_select_columns_by_pattern(spark):
     df = spark.createDataFrame([(1, "a", 3), (2, "b", 3), (None, "b", 4)],
                                "n_x int, s string, n_y int")
