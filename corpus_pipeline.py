@@ -28,20 +28,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; a document that
-    held nothing else goes.  ``n_chars`` follows the text."""
-    short = lines.drop_repeated_lines(docs)
-    short = short.filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
-    return short.withColumn("n_chars", F.when(F.col("removed_lines") == 0, F.col("n_chars")).otherwise(
+    held nothing else goes.  One that would keep less than half of its text
+    stays whole for now: cut to scraps, a near-duplicate isn't recognised."""
+    return _without_passages(docs, 0.5)
+
+
+def _without_passages(docs: DataFrame, least: float) -> DataFrame:
+    """``docs`` freed of repeated passages, except where a share below
+    ``least`` but above 0 would be left.  ``n_chars`` follows the text."""
+    short = lines.drop_repeated_lines(docs.withColumn("__whole", F.col("text")))
+    scraps = (F.trim("text") != "") & (F.length("text") < least * F.length("__whole"))
+    short = short.withColumn("text", F.when(scraps, F.col("__whole")).otherwise(F.col("text")))
+    same = F.col("text").eqNullSafe(F.col("__whole"))
+    return short.filter(same | (F.trim("text") != "")).withColumn("n_chars", F.when(same, F.col("n_chars")).otherwise(
         F.length("text")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every near-duplicate group the document with the smallest doc_id."""
+    """Of every near-duplicate group the document with the smallest doc_id,
+    without the repeated passages that were left until now."""
     found = simhash.near_duplicates(docs)
     kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component"))).select(F.col("doc_id").alias("__kept")).distinct()
     rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
     # A row delivered twice is a group too.
-    return rows.withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).select(docs.columns)
+    rows = rows.withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).select(docs.columns)
+    folder = run_folder(spark, "one-of-each")
+    rows.write.parquet(folder)
+    return _without_passages(spark.read.parquet(folder), 0)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

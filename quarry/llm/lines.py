@@ -1,19 +1,166 @@
-"""Repeated passages, found by overlapping windows of three lines.
+"""Repeated passages, found by overlapping windows of three lines and of fifty
+words.
 
-Three consecutive lines are hashed as one window.  Where a window occurs more
-than once in all documents, every occurrence but the first covers lines to
-remove; overlapping windows merge, so a passage of any length above two lines
-goes as a whole and its first occurrence stays.
+Three consecutive lines are hashed as one window, and so are fifty consecutive
+words, wherever in a line they start.  Where a window occurs more than once in
+all documents, every occurrence but the first covers text to remove;
+overlapping windows merge, so a passage of any length above two lines or 49
+words goes as a whole and its first occurrence stays.
+
+Most windows of words occur once and never leave their task: of the runs of 25
+words inside a window, the one with the smallest hash stands for it.  These are
+few, and only windows whose run occurs twice are compared.  Whole texts that an
+earlier row has are found by one hash each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.sharding import without
+from quarry.llm.words import SPACED, Words, scan_words, text_buffers
+from quarry.workspace import run_folder
 
 LINES = 3
+WORDS = 50
+RUN = 25
+# Repeated runs are marked in a table of so many bits, whatever the corpus's
+# size.  Where two runs share a bit, more windows than needed are compared.
+MARKS = 1 << 27
+BUCKET = 1 << 15
+# Of so many copies at most the windows are left out; those of further ones are
+# compared like others, with the same result.
+COPIES = 1 << 20
+
+
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word of each window of ``WORDS`` words in one text, the first
+    word of the run that stands for it, and the hashes of all runs."""
+    at = np.flatnonzero(words.row[:-WORDS + 1] == words.row[WORDS - 1:])
+    if not len(at):
+        return at, at, np.zeros(0, np.uint64)
+    runs = words.spans(RUN)
+    inside = np.lib.stride_tricks.sliding_window_view(runs, WORDS - RUN + 1)
+    return at, at + inside.argmin(axis=1)[at], runs
+
+
+def _repeated_runs(rows: DataFrame, others: Batches) -> np.ndarray:
+    """The marks of all runs that stand for windows in two places or more of
+    the rows that ``others`` lets through."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in others(batches):
+            for words in scan_words(batch.column(2), SPACED):
+                _, chosen, hashes = _windows(words)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[np.unique(chosen)].view(np.int64))], ["run"])
+
+    bit = F.pmod("run", F.lit(MARKS))
+    marks = rows.mapInArrow(runs, "run long").groupBy("run").count().filter("count > 1").groupBy(
+        F.floor(bit / BUCKET).alias("bucket")).agg(F.expr(f"bitmap_construct_agg(pmod(run, {BUCKET}L))").alias("bits"))
+    out = np.zeros((MARKS // BUCKET, BUCKET // 8), dtype=np.uint8)
+    for r in marks.toLocalIterator():
+        out[r.bucket] = np.frombuffer(r.bits, np.uint8)
+    return out.ravel()
+
+
+def _copies(rows: DataFrame) -> DataFrame:
+    """``row`` of each text of ``WORDS`` words or more that an earlier row has,
+    and the bytes where it starts and ends."""
+    text = F.col("text")
+    words = F.size(F.filter(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: w != ""))
+    whole = rows.filter(words >= WORDS).select(
+        "key", "row", F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"),
+        F.lit(0).alias("first"), F.octet_length(text).alias("last"))
+    place = F.struct("key", "row")
+    kept = whole.groupBy("a", "b").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter("kept <> other")
+    folder = run_folder(rows.sparkSession, "copied-texts")
+    whole.join(kept, ["a", "b"]).filter("row <> kept.row").select("row", "first", "last").write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def _word_windows(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """For each row of ``key``, ``row`` and ``text`` the windows of words that
+    may occur elsewhere: two hashes, and the bytes where they start and end."""
+    share = int(min(1.0, COPIES / max(1, copies.count())) * 1_000_000)
+    known = copies.filter(F.pmod("row", F.lit(1_000_000)) < share).select("row").distinct().toArrow()["row"].to_numpy()
+    left_out = rows.sparkSession.sparkContext.broadcast(np.sort(known))
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, known = batch.column(1).to_numpy(), left_out.value
+            at = np.searchsorted(known, row)
+            found = known[np.minimum(at, len(known) - 1)] == row if len(known) else np.zeros(len(row), bool)
+            yield batch.filter(pa.array(~found))
+
+    shared = rows.sparkSession.sparkContext.broadcast(_repeated_runs(rows, others))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in others(batches):
+            _, offsets = text_buffers(batch.column(2))
+            for words in scan_words(batch.column(2), SPACED):
+                at, chosen, runs = _windows(words)
+                mark = (runs[chosen] % np.uint64(MARKS)).astype(np.int64)
+                marked = (shared.value[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1
+                at, run = at[marked], runs[chosen[marked]]
+                whole = words.spans(WORDS)[at]
+                row = words.first + words.row[at]
+                before = offsets[row] - offsets[words.first]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                     pa.array(whole.view(np.int64)), pa.array(run.view(np.int64)),
+                     pa.array((words.starts[at] - before).astype(np.int32)),
+                     pa.array((words.ends[at + WORDS - 1] - before).astype(np.int32))],
+                    ["key", "row", "a", "b", "first", "last"])
+
+    kind = dict(rows.dtypes)["key"]
+    return rows.mapInArrow(windows, f"key {kind}, row long, a long, b long, first int, last int")
+
+
+def _cut(text: str, lines: list[dict], words: list[dict]) -> tuple[str, int]:
+    """``text`` without the given lines and the given bytes, and how many
+    lines went: also those of which the bytes leave nothing but blanks."""
+    gone = {i for s in lines for i in range(s["first"], s["last"] + 1)}
+    spans: list[list[int]] = []
+    for first, last in sorted((s["first"], s["last"]) for s in words):
+        if spans and first <= spans[-1][1]:
+            spans[-1][1] = max(last, spans[-1][1])
+        else:
+            spans.append([first, last])
+    kept, start, n = [], 0, 0
+    body = text.encode().split(b"\n")
+    for i, line in enumerate(body):
+        end = start + len(line)
+        while n < len(spans) and spans[n][1] < start:
+            n += 1
+        parts, at, k = [], start, n
+        while k < len(spans) and spans[k][0] <= end:
+            parts.append(line[at - start:max(at, spans[k][0]) - start])
+            at = min(end, spans[k][1])
+            # The blanks after a passage go with it.
+            at = end - len(line[at - start:].lstrip())
+            k += 1
+        rest = b"".join([*parts, line[at - start:]])
+        if i not in gone and (k == n or rest.strip()):
+            kept.append(rest)
+        start = end + 1
+    return b"\n".join(kept).decode(), len(body) - len(kept)
+
+
+def _shorter(text: Column, lines: Column, words: Column) -> Column:
+    """``_cut`` for each row; a null text stays null."""
+    def cut(texts: pa.Array, lines: pa.Array, words: pa.Array) -> pa.Array:
+        rows = [None if not t.is_valid else dict(zip(("text", "removed"), _cut(t.as_py(), a.as_py(), b.as_py())))
+                for t, a, b in zip(texts, lines, words)]
+        return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.int64())]))
+
+    return F.arrow_udf(cut, "text string, removed long")(text, lines, words)
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -24,9 +171,12 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     The first occurrence is the one in the row with the smallest ``key``, then
     the highest up.  Lines are compared without white space at their ends, and
     blank lines belong to no window; those inside a removed passage go with
-    it.  A text of fewer than three lines that aren't blank stays as it is, as
-    do null and empty texts.  Rows equal in key and text are one document
-    delivered twice: they get equal results.  A null key comes first.
+    it.  Words are compared with A-Z lower-cased and any white space character
+    equal to any other, so line breaks may differ; a line that loses only some
+    of its words is not a removed one.  A text with neither three lines that
+    aren't blank nor fifty words stays as it is, as do null and empty texts.
+    Rows equal in key and text are one document delivered twice: they get equal
+    results.  A null key comes first.
     """
     docs = without(docs, "lines", "removed_lines")
     own = F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`"))
@@ -42,21 +192,27 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
             F.xxhash64(*[F.get("filled", i + n)["line"] for n in range(LINES)]).alias("a"),
             F.xxhash64(F.lit(1), *[F.get("filled", i + n)["line"] for n in range(LINES)]).alias("b"),
             F.get("filled", i)["at"].alias("first"), F.get("filled", i + LINES - 1)["at"].alias("last")))
-    seen = numbered.select("key", "row", F.explode(windows).alias("w")).select("key", "row", "w.*")
+    seen = numbered.select("key", "row", F.explode(windows).alias("w")).select(
+        "key", "row", "w.*", F.lit(False).alias("words"))
+    texts = docs.select(F.col(f"`{key}`").alias("key"), own.alias("row"), F.col(f"`{text}`").alias("text"))
+    copies = _copies(texts)
+    seen = seen.unionByName(_word_windows(texts, copies).withColumn("words", F.lit(True)))
     place = F.struct("key", "row", "first")
     repeated = seen.groupBy("a", "b").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter(
         "kept <> other").select("a", "b", "kept")
     later = seen.join(repeated, ["a", "b"]).filter(
         ~(F.col("row").eqNullSafe(F.col("kept.row")) & (F.col("first") == F.col("kept.first"))))
-    covered = later.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans")).select(
-        F.col("row").alias("__row"),
-        F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))).alias("__gone"))
+    span = F.struct("first", "last")
+    later = later.select("row", "first", "last", "words").unionByName(copies.withColumn("words", F.lit(True)))
+    covered = later.groupBy("row").agg(
+        F.collect_set(F.when(~F.col("words"), span)).alias("__lines"),
+        F.collect_set(F.when(F.col("words"), span)).alias("__words")).withColumnRenamed("row", "__row")
 
     out = docs.withColumn("__own", own).join(covered, F.col("__own") == F.col("__row"), "left")
-    total = F.coalesce(F.size(body), F.lit(0))
-    left = F.array_except(F.sequence(F.lit(0), F.size(body) - 1), F.col("__gone"))
-    shorter = F.array_join(F.transform(F.array(body), lambda b: F.transform(left, lambda i: F.get(b, i)))[0], "\n")
-    columns = [F.when(F.col("__gone").isNull(), F.col(f"`{c}`")).otherwise(shorter).alias(c)
+    cut = F.col("__row").isNotNull()
+    out = out.withColumn("__cut", _shorter(F.when(cut, F.col(f"`{text}`")), F.col("__lines"), F.col("__words")))
+    columns = [F.when(cut, F.col("__cut.text")).otherwise(F.col(f"`{c}`")).alias(c)
                if c == text else F.col(f"`{c}`") for c in docs.columns]
-    return out.select(*columns, F.when(F.col(f"`{text}`").isNull(), 0).otherwise(total).cast("long").alias("lines"),
-                      F.coalesce(F.size("__gone"), F.lit(0)).cast("long").alias("removed_lines"))
+    total = F.when(F.col(f"`{text}`").isNull(), 0).otherwise(F.size(body))
+    return out.select(*columns, total.cast("long").alias("lines"),
+                      F.coalesce("__cut.removed", F.lit(0)).cast("long").alias("removed_lines"))

@@ -55,11 +55,19 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same wherever the word stands."""
+        return self._between(self.starts, self.ends)
+
+    def spans(self, length: int) -> np.ndarray:
+        """A hash of each run of ``length`` consecutive words with what parts
+        them, by its first word."""
+        return self._between(self.starts[:max(0, len(self.starts) - length + 1)], self.ends[length - 1:])
+
+    def _between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         n = len(self.data)
         powers, inverse = _powers(n + 1)
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(_SYMBOLS[self.data] * powers[:n], out=sums[1:])
-        return mixed((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

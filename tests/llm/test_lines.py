@@ -1,6 +1,7 @@
 import random
 
 from quarry.llm.lines import drop_repeated_lines
+from tests.llm.data import sentence
 
 
 def _expected(docs):
@@ -45,3 +46,17 @@ def test_repeated_rows_null_keys_clashing_names_and_no_rows(spark):
     got = sorted((r.doc_id or 0, r.text, r.lines, r.key) for r in drop_repeated_lines(docs).collect())
     assert got == [(0, text, 4, "k"), (3, "", 4, "k"), (3, "", 4, "k")]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_long_passages_inside_lines(spark):
+    """Texts are made up."""
+    rng = random.Random(5)
+    passage = sentence(rng, 70)
+    own = [sentence(rng, 30) for _ in range(9)]
+    short = " ".join(passage.split()[:49])
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} É {passage} {own[3]}\n{own[4]}", passage.replace(" ", "\n", 40),
+             f"{own[5]} {short} {own[6]}", f"{own[7]}\n\n{passage}\n{own[8]}", "so " * 60 + "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = [tuple(r)[1:] for r in drop_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert got == [(texts[0], 1, 0), (f"{own[2]} É {own[3]}\n{own[4]}", 2, 0), ("", 41, 41), (texts[3], 1, 0),
+                   (f"{own[7]}\n\n{own[8]}", 4, 1), ("so end", 1, 0)]
