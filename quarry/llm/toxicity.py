@@ -5,8 +5,10 @@ lack.  Its trie is intersected with the Levenshtein automaton for one edit; the
 result is one table of transitions, with which all different words of a block
 are read at once, letter by letter.
 
-Where a term stands decides what it counts as: one inside quotation marks is a
-quotation, any other is the writer's own.  A logistic function of the counts of
+Where a term stands decides what it counts as: one between an opening and a
+closing quotation mark is a quotation, and so is one whose neighbouring words
+are those of labelled harmless documents that report such terms; any other is
+the writer's own.  A logistic function of the counts of
 own, misspelled and quoted terms gives the score.
 """
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarry.llm.sharding import without
-from quarry.llm.words import ALPHANUMERIC, scan_words
+from quarry.llm.words import ALPHANUMERIC, scan_words, text_buffers
 from quarry.workspace import run_folder
 
 # The model learns from about so many labelled documents, or all if fewer.
@@ -36,6 +38,8 @@ LEAST_DOCS = 5
 # How much more frequent a term is in toxic documents, at least.
 LEAST_RATIO = 20.0
 QUOTES = ('"', "“", "”", "„", "«", "»")
+# So many words on each side are a term's context.
+NEAR = 5
 NONE, EDITED, EXACT = 0, 1, 2
 
 
@@ -113,23 +117,36 @@ def build_automaton(terms: list[str]) -> Automaton:
 @dataclass
 class ToxicityModel:
     """``harmless``: hashes of words within an edit of a term that documents
-    without toxicity use.  ``weights``: those of the features, the intercept first."""
+    without toxicity use.  ``weights``: those of the features, the intercept first.
+    ``context``: sorted hashes of words near terms, and ``speaks`` how much each
+    speaks for a report; with ``prior`` a sum above 0 makes the term one."""
 
     terms: list[str]
     automaton: Automaton
     weights: np.ndarray = field(default_factory=lambda: np.array([-3.0, 5.0, 0.0, 0.0]))
     harmless: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-
-    def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each text its own, misspelled and quoted terms; and the row and
-        hash of each misspelled one."""
+    context: np.ndarray = field(default_factory=lambda: np.zeros(1, np.uint64))
+    speaks: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    prior: float = -1.0
+
+    def reported(self, near: np.ndarray) -> np.ndarray:
+        """Whether the words around each term make it a report."""
+        at = np.minimum(np.searchsorted(self.context, near), len(self.context) - 1)
+        return self.prior + np.where(self.context[at] == near, self.speaks[at], 0).sum(axis=1) > 0
+
+    def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each text its own, misspelled and quoted terms; the row and
+        hash of each misspelled one; and the row and context of each term
+        outside quotation marks."""
         out = np.zeros((len(texts), 3), dtype=np.int64)
-        rows, hashes = [], []
+        _, offsets = text_buffers(texts)
+        rows, hashes, near_rows, contexts = [], [], [], []
         for words in scan_words(texts, ALPHANUMERIC):
             long = np.flatnonzero(words.ends - words.starts >= SHORTEST)
             if not len(long):
                 continue
-            value = words.hashes()[long]
+            every = words.hashes()
+            value = every[long]
             different, first, index = np.unique(value, return_index=True, return_inverse=True)
             data, at = words.data.tobytes(), long[first]
             kind = self.automaton.match([data[s:e].decode("utf-8", "replace").lower() for s, e in zip(
@@ -139,29 +156,54 @@ class ToxicityModel:
             if not len(hit):
                 continue
             place, kind = long[hit], kind[index[hit]]
-            quoted = _quoted(words.raw, words.starts[place])
+            quoted = _quoted(
+                words.raw, offsets[words.first:words.first + len(words.counts)] - offsets[words.first], words.starts[place])
             row = words.first + words.row[place]
+            near = _around(words.row, every, place)
+            near_rows.append(row[~quoted])
+            contexts.append(near[~quoted])
+            quoted |= self.reported(near)
             np.add.at(out, (row, np.where(quoted, 2, np.where(kind == EXACT, 0, 1))), 1)
             edited = kind == EDITED
             rows.append(row[edited])
             hashes.append(value[hit][edited])
         join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-        return out, join(rows, np.int64), join(hashes, np.uint64)
+        near = np.concatenate(contexts) if contexts else np.zeros((0, 2 * NEAR + 1), np.uint64)
+        return out, join(rows, np.int64), join(hashes, np.uint64), join(near_rows, np.int64), near
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-_features(counts) @ self.weights))
 
 
-def _quoted(raw: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Whether an odd number of quotation marks stands before each position
-    in its line."""
+def _around(row: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The hashes of the words near each place in the same row; 0 for the term
+    itself and where there is none."""
+    steps = np.arange(-NEAR, NEAR + 1)
+    near = places[:, None] + steps
+    at = np.clip(near, 0, len(row) - 1)
+    return np.where((near == at) & (steps != 0) & (row[at] == row[places][:, None]), hashes[at], np.uint64(0))
+
+
+def _quoted(raw: np.ndarray, begins: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Whether in its line the last quotation mark before each position opens
+    and the next one closes.  A mark opens where a blank or nothing stands
+    before it and a word after it, and closes where a word stands before it.
+    Texts start at ``begins``."""
     text = raw.tobytes()
-    marks = np.sort(np.array([i for q in QUOTES for i in _places(text, q.encode())], dtype=np.int64))
-    if not len(marks):
+    found = sorted((i, len(q)) for q in map(str.encode, QUOTES) for i in _places(text, q))
+    if not found:
         return np.zeros(len(positions), dtype=bool)
-    breaks = np.flatnonzero(raw == ord("\n"))
-    line = np.concatenate([[0], breaks])[np.searchsorted(breaks, positions)]
-    return (np.searchsorted(marks, positions) - np.searchsorted(marks, line)) % 2 == 1
+    edges = {*begins.tolist(), len(text)}
+    opens = np.array([(i in edges or text[i - 1] in b" \t\r\n([") and i + n not in edges and text[i + n] not in b" \t\r\n"
+                      for i, n in found])
+    closes = np.array([i not in edges and text[i - 1] not in b" \t\r\n([" for i, _ in found])
+    marks = np.array([i for i, _ in found])
+    breaks = np.union1d(np.flatnonzero(raw == ord("\n")), begins)
+    line = lambda at: np.searchsorted(breaks, at, side="right")
+    after = np.searchsorted(marks, positions)
+    before, following = np.maximum(after - 1, 0), np.minimum(after, len(marks) - 1)
+    return ((after > 0) & (after < len(marks)) & opens[before] & closes[following]
+            & (line(marks[before]) == line(positions)) & (line(marks[following]) == line(positions)))
 
 
 def _places(text: bytes, mark: bytes) -> Iterator[int]:
@@ -235,6 +277,27 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     used = first.filter(~F.col("label")).select("text").mapInArrow(harmless, "h long").distinct().collect()
     model.harmless = np.sort(np.array([r.h for r in used], dtype=np.int64).view(np.uint64))
 
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, near = model.counts(batch.column(0))[3:]
+            pairs = np.unique(np.column_stack([np.repeat(row, near.shape[1]).astype(np.uint64), near.ravel()]), axis=0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs[:, 1].astype(np.int64)),
+                 batch.column(1).take(pa.array(pairs[:, 0].astype(np.int64)))], ["h", "label"])
+
+    # The term itself has hash 0, so that row counts the documents with terms.
+    near = {r.h: (r.toxic, r.other) for r in first.select("text", "label").mapInArrow(
+        contexts, "h long, label boolean").groupBy("h").agg(
+        F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("other")).filter(
+        (F.col("h") == 0) | (F.col("toxic") + F.col("other") >= LEAST_DOCS)).collect()}
+    toxic, other = near.pop(0, (0, 0))
+    if other >= LEAST_DOCS and near:
+        hashes = np.array(list(near), dtype=np.int64).view(np.uint64)
+        seen, order = np.array(list(near.values()), dtype=np.float64), np.argsort(hashes)
+        speaks = np.log((seen[:, 1] + 0.5) / (other + 1)) - np.log((seen[:, 0] + 0.5) / (toxic + 1))
+        model.context, model.speaks = hashes[order], speaks[order]
+        model.prior = math.log((other + 1) / (toxic + 1))
+
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = model.counts(batch.column(0))[0]

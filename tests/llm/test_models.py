@@ -127,6 +127,17 @@ def test_held_out_documents_and_misspelled_and_quoted_terms(spark, labelled):
     assert counts[:4] == [[1, 0, 0], [0, 0, 0], [0, 1, 0], [0, 0, 1]]
 
 
+def test_unpaired_marks_and_reported_terms(spark, labelled):
+    """Made-up texts; harmless documents report the insult after "zuwrote"."""
+    rng = random.Random(10)
+    reports = [(1000 + i, f"{sentence(rng, 15)} zuwrote grumkel {sentence(rng, 15)}", 0) for i in range(12)]
+    docs = labelled.union(spark.createDataFrame(reports, labelled.schema))
+    model = toxicity.learn_toxicity(docs.drop("toxic"), docs.select("doc_id", F.col("toxic").alias("label")))
+    texts = ['a 5" pipe, you grumkel', '"ba" you grumkel "bo"', '"ba bo\nyou grumkel"', "«you grumkel» ba",
+             "he zuwrote grumkel again", "you grumkel"]
+    assert model.counts(pa.array(texts))[0].tolist() == [[1, 0, 0]] * 3 + [[0, 0, 1]] * 2 + [[1, 0, 0]]
+
+
 def test_no_labels_no_terms(spark, labelled):
     docs = labelled.drop("toxic")
     for labels in (labelled.limit(0), labelled.filter("toxic = 0"), labelled.withColumn("toxic", F.lit(None).cast("int"))):
