@@ -1,7 +1,7 @@
 """Classifying text cells: integer, number, decimal, date, boolean.
 
-Every test works on the exact text: no trimming, case matters.  Each test is
-a regular expression guard plus, where a range matters, a ``try_cast``; both
+Every test works on the exact text: no trimming, case matters, and a cell that
+ends in a line break is text.  Each test is a regular expression guard plus, where a range matters, a ``try_cast``; both
 are JVM expressions evaluated in one pass over all cells.
 """
 
@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, then digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with exactly one '.', optional exponent with a sign.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The accepted date spellings, as (regex guard, Spark datetime pattern).
 # The guard pins the shape and English month names in their written case;
@@ -22,9 +22,9 @@ MONTH_NAMES = (
     "January|February|March|April|May|June|July|August|September|October|November|December"
 )
 DATE_FORMATS: tuple[tuple[str, str], ...] = (
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
-    (r"^(" + MONTH_NAMES + r") [0-9]{1,2}, [0-9]{4}$", "MMMM d, yyyy"),
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "yyyy-M-d"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "M/d/yyyy"),
+    (r"^(" + MONTH_NAMES + r") [0-9]{1,2}, [0-9]{4}\z", "MMMM d, yyyy"),
 )
 
 # The two spellings of a boolean.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.rank import number_rows, top_rows
-from quarry.workspace import checkpoint_root
+from quarry.workspace import cut_lineage
 
 
 def _q(name: str) -> Column:
@@ -161,9 +161,8 @@ def crosstab_long(
     The input is read once: its counts per pair are checkpointed, and labels,
     totals and cells all come from that small table.
     """
-    checkpoint_root(df.sparkSession)
     kept = df.filter(_q(row).isNotNull() & _q(column).isNotNull())
-    cells = kept.groupBy(_q(row), _q(column)).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    cells = cut_lineage(kept.groupBy(_q(row), _q(column)).agg(F.count(F.lit(1)).alias("n")))
     totals = cells.groupBy(_q(row)).agg(F.sum("n").alias(total_out))
     order = [F.col(total_out).asc() if ascending else F.col(total_out).desc(), _q(row).asc()]
     ranked_rows = number_rows(totals, order, rank_out)

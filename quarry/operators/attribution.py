@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.workspace import cut_lineage
+
 LEVELS: tuple[tuple[str, ...], ...] = (
     ("country", "attacktype1", "weaptype1", "targtype1"),
     ("country", "attacktype1"),
@@ -59,11 +61,10 @@ def fit_levels(known: DataFrame, label: str, levels: Sequence[Sequence[str]] = L
     counts = stacked.groupBy("__level", *all_keys, "__label").agg(F.count(F.lit(1)).alias("n"))
     # Checkpointed once: otherwise each level's filter would be pushed below
     # the aggregation and every level would re-read and re-stack the rows.
-    top = counts.groupBy("__level", *all_keys).agg(
+    top = cut_lineage(counts.groupBy("__level", *all_keys).agg(
         F.min_by(F.col("__label"), F.struct(-F.col("n"), F.col("__label"))).alias("__g"),
         F.max("n").alias("__top"),
-        F.sum("n").alias("__support"),
-    ).checkpoint(eager=True)
+        F.sum("n").alias("__support")))
     fitted = []
     for i, keys in enumerate(levels):
         part = top.filter(F.col("__level") == i)

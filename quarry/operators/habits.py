@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.workspace import cut_lineage
+
 METHODS = ("attacktype1", "targtype1", "weaptype1", "suicide")
 # What is measured, and the chance for one unit anywhere.
 MEASURES = {"latitude": 1 / 20, "longitude": 1 / 20, "iyear": 1 / 50}
@@ -59,7 +61,7 @@ def attribute_by_habits(
     learned from ``known``, whose ``label`` is never NULL.  Where no group is
     known in the incident's ``area``, the most frequent one is suggested, with
     its share of all incidents as confidence."""
-    profiles = _profiles(known, label, list(measures), methods).checkpoint()
+    profiles = cut_lineage(_profiles(known, label, list(measures), methods))
     usual = profiles.filter("n >= 10").agg(*[F.median(f"{m}.width").alias(m) for m in measures]).first()
     total, most = profiles.agg(F.sum("n"), F.max(F.struct("n", label))).first()
     if not total:

@@ -12,30 +12,38 @@ Spark plans as a per-partition top-k (``TakeOrderedAndProject``).
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from quarry.workspace import checkpoint_root
+from quarry.workspace import cut_lineage
+
+
+# A table of at most this many short rows is sent to every task.
+BROADCAST_ROWS = 100_000
 
 
 def number_rows(
     df: DataFrame, order: Sequence[Column], name: str = "rank",
-    within: Sequence[str] | None = None,
+    within: Sequence[str] = (), as_type: str = "int",
 ) -> DataFrame:
     """``df`` with a 1-based ``name`` column numbering rows in ``order``.
 
     ``order`` should be a total order (end it with a unique key) so that the
     numbering is deterministic.  With ``within`` (columns that ``order``
-    starts with), numbering restarts at 1 for each value of those columns.
+    starts with), numbering restarts at 1 for each value of those columns, NULL
+    being a value.  ``as_type`` is the number's type; take ``bigint`` where a
+    group may hold more than two billion rows.
 
     The sorted rows are checkpointed once so that the per-partition counts
     and the numbered rows come from the same materialization; the checkpoint
-    also cuts the lineage.
+    also cuts the lineage.  Groups are contiguous there, so each partition has
+    one start for each of its groups, and a group that runs over several
+    partitions is never brought together.
     """
-    checkpoint_root(df.sparkSession)
     pid, pos = "__quarry_pid", "__quarry_pos"
     numbered_once = (
         df.orderBy(*order)
@@ -45,27 +53,23 @@ def number_rows(
     )
     # Persisting first lets the checkpoint write read the sorted rows instead
     # of sorting them a second time; afterwards only the checkpoint is used.
-    sorted_rows = numbered_once.checkpoint(eager=True)
+    sorted_rows = cut_lineage(numbered_once)
     numbered_once.unpersist()
-    # monotonically_increasing_id puts the partition id in the upper 31 bits
-    # and the row's index inside its partition in the lower 33.
-    in_part = F.col(pos) - F.shiftleft(F.col(pid).cast("bigint"), 33)
-    sizes = sorted_rows.groupBy(pid).agg(F.count(F.lit(1)).alias("__quarry_n"))
-    before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        pid, F.coalesce(F.sum("__quarry_n").over(before), F.lit(0)).alias("__quarry_off")
-    )
-    # One row per partition: a size bound that does not grow with the data.
-    numbered = sorted_rows.join(F.broadcast(offsets), pid).withColumn(
-        name, F.col("__quarry_off") + in_part + 1
-    ).drop(pid, pos, "__quarry_off")
+    keys = [F.col(pid), *[F.col(f"`{w}`") for w in within]]
+    names = [f"__quarry_k{i}" for i in range(len(keys))]
+    parts = sorted_rows.groupBy(*[k.alias(n) for k, n in zip(keys, names)]).agg(
+        F.count(F.lit(1)).alias("__quarry_n"), F.min(pos).alias("__quarry_first"))
+    # Rows of the same group in earlier partitions.
+    before = Window.partitionBy(*names[1:]).orderBy(names[0]).rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(*names, (
+        F.coalesce(F.sum("__quarry_n").over(before), F.lit(0)) - F.col("__quarry_first") + 1).alias("__quarry_start"))
     if within:
-        # Groups are contiguous in the order; subtract each group's start.
-        starts = numbered.groupBy(*within).agg(F.min(name).alias("__quarry_start"))
-        numbered = numbered.join(starts, list(within)).withColumn(
-            name, F.col(name) - F.col("__quarry_start") + 1
-        ).drop("__quarry_start")
-    return numbered.withColumn(name, F.col(name).cast("int"))
+        starts = cut_lineage(starts)
+    if not within or starts.count() <= BROADCAST_ROWS:
+        starts = F.broadcast(starts)
+    same = functools.reduce(Column.__and__, [k.eqNullSafe(F.col(n)) for k, n in zip(keys, names)])
+    return sorted_rows.join(starts, same).withColumn(
+        name, (F.col("__quarry_start") + F.col(pos)).cast(as_type)).drop(pid, pos, "__quarry_start", *names)
 
 
 def top_rows(

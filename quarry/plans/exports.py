@@ -20,7 +20,7 @@ from quarry.plans.incidents import CORE_COLUMNS, LIVE_INCIDENTS_SQL, read_incide
 from quarry.plans.pipelines import publish_quality
 from quarry.sources import exports as X
 from quarry.sources.tables import row_count, schema_report, table_create
-from quarry.workspace import run_folder, unique_table_name
+from quarry.workspace import cut_lineage, run_folder, unique_table_name
 
 # The columns every export file's header names, in file order.
 log = logging.getLogger(__name__)
@@ -154,9 +154,8 @@ def resent_files(lines: DataFrame) -> DataFrame:
     ranked = fps.withColumn("__r", F.row_number().over(earliest)).withColumn(
         "original_file", F.first("file_name").over(earliest)).withColumn(
         "original_received_at", F.first("received_at").over(earliest))
-    candidates = ranked.filter(F.col("__r") > 1).select(
-        "file_name", "received_at", "n_lines", "original_file", "original_received_at"
-    ).checkpoint(eager=True)
+    candidates = cut_lineage(ranked.filter(F.col("__r") > 1).select(
+        "file_name", "received_at", "n_lines", "original_file", "original_received_at"))
     # Only the candidate files and their originals are compared line by line.
     pairs = candidates.select("file_name", "original_file")
     both = pairs.select("file_name").union(pairs.select("original_file")).distinct()

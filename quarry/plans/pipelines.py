@@ -11,6 +11,7 @@ from quarry.operators.inference import auto_recast
 from quarry.plans.incidents import core_incidents, live_from_valid, quarantined_incidents, valid_incidents
 from quarry.sources.exports import export_records, header_names, read_line_files
 from quarry.sources.tables import table_create, table_overwrite
+from quarry.workspace import cut_lineage
 
 
 def ingest_pipeline(spark: SparkSession, path: str, table: str, table_path: str,
@@ -30,7 +31,7 @@ def ingest_pipeline(spark: SparkSession, path: str, table: str, table_path: str,
     if reader == "lines":
         lines = read_line_files(spark, path)
         names = header_names(lines)
-        records = export_records(lines, names).checkpoint(eager=True)
+        records = cut_lineage(export_records(lines, names))
         order = ["received_at", "file_name", "line_no"] if strategy == "first" else None
         typed = auto_recast(records, strategy, order_by=order, columns=names)
         return table_create(typed, table, table_path)

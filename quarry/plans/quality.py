@@ -41,7 +41,7 @@ from quarry.plans.incidents import (
     with_live_sql,
 )
 from quarry.sources.tables import row_count, schema_report, table_overwrite
-from quarry.workspace import run_folder
+from quarry.workspace import cut_lineage, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -522,10 +522,9 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     incidents = read_incidents(spark, data_dir)
     stacked = P._stacked_text(incidents, incidents.columns)
-    estimates = stacked.groupBy("column_name").agg(
+    estimates = cut_lineage(stacked.groupBy("column_name").agg(
         F.count("value").alias("non_null"),
-        F.approx_count_distinct("value", 0.01).alias("approx_distinct"),
-    ).checkpoint(eager=True)
+        F.approx_count_distinct("value", 0.01).alias("approx_distinct")))
     small = [r[0] for r in estimates.filter(F.col("approx_distinct") < 200).select("column_name")
              .collect()]
     if not small:
@@ -561,7 +560,7 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = valid_incidents(core)
     variants = P.case_variants(fill_missing(valid, {"City": "Unknown"}), CASE_FIXED).agg(
         F.count(F.lit(1)).alias("case_variant_values"))
-    live = live_from_valid(valid).select("Year", "Datetime").checkpoint(eager=True)
+    live = cut_lineage(live_from_valid(valid).select("Year", "Datetime"))
     live_stats = live.agg(F.count(F.lit(1)).alias("live_rows"),
                           F.count_if(F.col("Datetime").isNull()).alias("live_null_dates"))
     days = P.calendar_gaps(live, "Datetime", "day", "d").agg(F.count(F.lit(1)).alias("missing_days"))
