@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, fingerprints, lines, packing, records, scoring, sharding, simhash, toxicity, urls
+from quarry.llm import decontaminate, fingerprints, lines, merkle, packing, records, scoring, sharding, simhash, toxicity, urls
 from quarry.workspace import run_folder
 
 SHARDS = 24
@@ -138,6 +138,22 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle tree over all documents by source, with each document's proof.
+    To show what a proof is worth, every second document (by its checksum) is
+    checked without its line breaks: its proof fails if it had any."""
+    docs = _table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    shown = F.when(fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", merkle.leaf_digest(*fields, "text").alias("leaf"),
+                         merkle.leaf_digest(*fields, shown).alias("shown"))
+    proven = merkle.merkle_manifest(leaves, "leaf", "source", ["doc_id"])
+    folded = merkle.fold(F.col("shown"), F.col("witness"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("witness", ""), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, and whether it reaches 0.3."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
