@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, fingerprints, lines, merkle, packing, records, scoring, sharding, simhash, toxicity, urls
+from quarry.llm import decontaminate, fingerprints, lines, merkle, packing, records, scoring, sharding, simhash, toxicity, urls, warc
 from quarry.workspace import run_folder
 
 SHARDS = 24
@@ -138,6 +138,16 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every page to web archives and reads them back: how it is stored,
+    and its content's size and digest."""
+    folder = run_folder(spark, "archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        warc.page_key("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_key("refers_to").alias("refers_to"), "problem")
+
+
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Merkle tree over all documents by source, with each document's proof.
     To show what a proof is worth, every second document (by its checksum) is
