@@ -9,7 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, fingerprints, lines, merkle, packing, records, scoring, sharding, simhash, toxicity, urls, warc
+from quarry.llm import (
+    decontaminate, fingerprints, lines, merkle, packing, records, scoring, search, sharding, simhash, toxicity, urls, warc,
+)
 from quarry.workspace import run_folder
 
 SHARDS = 24
@@ -138,6 +140,12 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return search.search_texts(docs, _table(spark, data_dir, "benchmark")).withColumnRenamed("item", "item_id")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes every page to web archives and reads them back: how it is stored,
     and its content's size and digest."""
