@@ -18,6 +18,7 @@ format asks for, so archives appear only when a task's work is committed.
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from quarry.workspace import run_folder
 
+# Content in an archive, before it is compressed.
 ARCHIVE_BYTES = 32 << 20
 SEGMENT_BYTES = 32 << 10
 CHUNK_BYTES = 8 << 10
@@ -122,7 +124,7 @@ def write_archives(
     pages.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{url}`").cast("string").alias("url"),
                  payload.alias("payload")).select(
         "*", F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest"),
-        F.monotonically_increasing_id().alias("row")).write.parquet(held)
+        F.monotonically_increasing_id().alias("row")).write.option("compression", "zstd").parquet(held)
     rows = spark.read.parquet(held)
     n, size = rows.agg(F.count(F.lit(1)), F.sum("size")).first()
     placed = _with_first(rows, n, max(1, -(-(size or 0) // ARCHIVE_BYTES)))
@@ -142,8 +144,16 @@ def write_archives(
                     made, held = [], 0
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["value"])
 
-    placed.mapInArrow(framed, "value binary").select(F.col("value").cast("string")).write.option(
-        "lineSep", "\r\n\r\n").text(folder)
+    placed.mapInArrow(framed, "value binary").select(F.col("value").cast("string")).write.text(
+        folder, compression="gzip", lineSep="\r\n\r\n")
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    """Archives without their compression, be it of each record or of all."""
+    for batch in batches:
+        for value in batch.column(0):
+            data = value.as_py()
+            yield gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
 
 
 def parse(data: bytes) -> Iterator[tuple[dict[str, str], int, int]]:
@@ -249,13 +259,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("content")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        datas = (v.as_py() for batch in batches for v in batch.column(0))
-        yield from _batches((_decoded(fields, data[a:b], None) for data in datas for fields, a, b in parse(data)
-                             if "warc-segment-number" not in fields), _TYPES, _READ, 4)
+        yield from _batches((
+            _decoded(fields, data[a:b], None) for data in _contents(batches) for fields, a, b in parse(data)
+            if "warc-segment-number" not in fields), _TYPES, _READ, 4)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple]:
-            for data in (v.as_py() for batch in batches for v in batch.column(0)):
+            for data in _contents(batches):
                 for fields, a, b in parse(data):
                     if "warc-segment-number" in fields:
                         number, total = int(fields["warc-segment-number"]), fields.get("warc-segment-total-length")

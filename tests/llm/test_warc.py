@@ -1,5 +1,6 @@
 """Archives written and read back, and archives made up by hand."""
 
+import gzip
 import hashlib
 
 import pytest
@@ -75,7 +76,9 @@ def test_segments_in_any_place_and_faults(spark, tmp_path):
         record("response", "chunks", http + b"5\r\nhel"), record("warcinfo", "info", b"a: b"),
         record("response", "forged", http + b"0\r\n\r\n", WARC_Payload_Digest="sha256:" + sha(b"else"))]
     for i in range(4):
-        (tmp_path / f"{i}.warc").write_bytes(b"".join(records[i::4]))
+        # The last archive has each record compressed by itself.
+        made = [gzip.compress(r) if i == 3 else r for r in records[i::4]]
+        (tmp_path / f"{i}.warc").write_bytes(b"".join(made))
     found = {r.record_id: r for r in warc.read_archives(spark, str(tmp_path)).collect()}
     assert {k: r.problem for k, r in found.items()} == {
         "whole": None, "twice": None, "gap": "missing segment", "open": "missing segment", "headless": "missing segment",
