@@ -7,14 +7,16 @@ all documents, every occurrence but the first covers text to remove;
 overlapping windows merge, so a passage of any length above two lines or 49
 words goes as a whole and its first occurrence stays.
 
-Most windows of words occur once and never leave their task: of the runs of 25
-words inside a window, the one with the smallest hash stands for it.  These are
-few, and only windows whose run occurs twice are compared.  Whole texts that an
-earlier row has are found by one hash each.
+Most windows occur once and never leave their task.  A window of lines is first
+sent as a hash alone; of the runs of 25 words inside a window of words, the one
+with the smallest hash stands for it, and these are few.  Only windows whose hash
+or run occurs twice are compared.  Whole texts that an earlier row has are found
+by one hash each.  Rows that lose nothing are passed on where they are.
 """
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.sharding import without
-from quarry.llm.words import SPACED, Words, scan_words, text_buffers
+from quarry.llm.words import LINES as LINE_BREAKS
+from quarry.llm.words import SPACED, Words, grams, mixed, scan_words, text_buffers
 from quarry.workspace import run_folder
 
 LINES = 3
@@ -52,29 +55,53 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, at + inside.argmin(axis=1)[at], runs
 
 
-def _repeated_runs(rows: DataFrame, others: Batches) -> np.ndarray:
-    """The marks of all runs that stand for windows in two places or more of
-    the rows that ``others`` lets through."""
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in others(batches):
-            for words in scan_words(batch.column(2), SPACED):
-                _, chosen, hashes = _windows(words)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[np.unique(chosen)].view(np.int64))], ["run"])
+def _line_windows(words: Words) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The lines that aren't blank, without white space at their ends, the first
+    one of each window of ``LINES`` lines in one text, and the windows' hashes."""
+    filled = np.flatnonzero((words.data != 0) & (words.data != ord(" ")))
+    starts = np.append(filled, len(words.data))[np.searchsorted(filled, words.starts)]
+    ends = np.append(-1, filled)[np.searchsorted(filled, words.ends)] + 1
+    some = starts < words.ends
+    lines = dataclasses.replace(words, starts=starts[some], ends=ends[some], row=words.row[some])
+    at = np.flatnonzero(lines.row[:-LINES + 1] == lines.row[LINES - 1:])
+    return lines, at, grams(lines.hashes(), LINES)[at]
 
-    bit = F.pmod("run", F.lit(MARKS))
-    marks = rows.mapInArrow(runs, "run long").groupBy("run").count().filter("count > 1").groupBy(
-        F.floor(bit / BUCKET).alias("bucket")).agg(F.expr(f"bitmap_construct_agg(pmod(run, {BUCKET}L))").alias("bits"))
+
+def _marks(hashes: DataFrame) -> np.ndarray:
+    """A table of ``MARKS`` bits in which those of all ``hash`` are set."""
+    bit = F.pmod("hash", F.lit(MARKS))
+    marks = hashes.groupBy(F.floor(bit / BUCKET).alias("bucket")).agg(
+        F.expr(f"bitmap_construct_agg(pmod(hash, {BUCKET}L))").alias("bits"))
     out = np.zeros((MARKS // BUCKET, BUCKET // 8), dtype=np.uint8)
     for r in marks.toLocalIterator():
         out[r.bucket] = np.frombuffer(r.bits, np.uint8)
     return out.ravel()
 
 
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes.view(np.int64) % MARKS
+    return (marks[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
+def _repeated(rows: DataFrame, others: Batches) -> np.ndarray:
+    """The marks of all windows of lines, and runs that stand for windows of
+    words, in two places or more of the rows that ``others`` lets through."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in others(batches):
+            for words in scan_words(batch.column(2), SPACED):
+                _, chosen, hashes = _windows(words)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[np.unique(chosen)].view(np.int64))], ["hash"])
+            for words in scan_words(batch.column(2), LINE_BREAKS):
+                yield pa.RecordBatch.from_arrays([pa.array(_line_windows(words)[2].view(np.int64))], ["hash"])
+
+    return _marks(rows.mapInArrow(runs, "hash long").groupBy("hash").count().filter("count > 1"))
+
+
 def _copies(rows: DataFrame) -> DataFrame:
     """``row`` of each text of ``WORDS`` words or more that an earlier row has,
     and the bytes where it starts and ends."""
     text = F.col("text")
-    words = F.size(F.filter(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: w != ""))
+    words = F.regexp_count(text, F.lit(r"[^ \t\n\x0B\f\r]+"))
     whole = rows.filter(words >= WORDS).select(
         "key", "row", F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"),
         F.lit(0).alias("first"), F.octet_length(text).alias("last"))
@@ -85,9 +112,10 @@ def _copies(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
-def _word_windows(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    """For each row of ``key``, ``row`` and ``text`` the windows of words that
-    may occur elsewhere: two hashes, and the bytes where they start and end."""
+def _shared_windows(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """For each row of ``key``, ``row`` and ``text`` the windows that may occur
+    elsewhere: two hashes, and the bytes (``words``) or the lines where they start
+    and end."""
     share = int(min(1.0, COPIES / max(1, copies.count())) * 1_000_000)
     known = copies.filter(F.pmod("row", F.lit(1_000_000)) < share).select("row").distinct().toArrow()["row"].to_numpy()
     left_out = rows.sparkSession.sparkContext.broadcast(np.sort(known))
@@ -99,28 +127,39 @@ def _word_windows(rows: DataFrame, copies: DataFrame) -> DataFrame:
             found = known[np.minimum(at, len(known) - 1)] == row if len(known) else np.zeros(len(row), bool)
             yield batch.filter(pa.array(~found))
 
-    shared = rows.sparkSession.sparkContext.broadcast(_repeated_runs(rows, others))
+    shared = rows.sparkSession.sparkContext.broadcast(_repeated(rows, others))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in others(batches):
             _, offsets = text_buffers(batch.column(2))
             for words in scan_words(batch.column(2), SPACED):
                 at, chosen, runs = _windows(words)
-                mark = (runs[chosen] % np.uint64(MARKS)).astype(np.int64)
-                marked = (shared.value[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1
+                marked = _marked(shared.value, runs[chosen])
                 at, run = at[marked], runs[chosen[marked]]
                 whole = words.spans(WORDS)[at]
                 row = words.first + words.row[at]
                 before = offsets[row] - offsets[words.first]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
-                     pa.array(whole.view(np.int64)), pa.array(run.view(np.int64)),
-                     pa.array((words.starts[at] - before).astype(np.int32)),
-                     pa.array((words.ends[at + WORDS - 1] - before).astype(np.int32))],
-                    ["key", "row", "a", "b", "first", "last"])
+                yield found(batch, row, whole, run, words.starts[at] - before, words.ends[at + WORDS - 1] - before, True)
+            for words in scan_words(batch.column(2), LINE_BREAKS):
+                lines, at, whole = _line_windows(words)
+                marked = _marked(shared.value, whole)
+                at, whole = at[marked], whole[marked]
+                row = words.first + lines.row[at]
+                # Line breaks before a place, less those before its text.
+                breaks = np.append(0, np.cumsum(words.data == 0))
+                before = breaks[offsets[row] - offsets[words.first]]
+                yield found(batch, row, whole, mixed(lines.hashes()[at]), breaks[lines.starts[at]] - before,
+                            breaks[lines.starts[at + LINES - 1]] - before, False)
+
+    def found(batch: pa.RecordBatch, row: np.ndarray, a: np.ndarray, b: np.ndarray, first: np.ndarray,
+              last: np.ndarray, words: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(a.view(np.int64)),
+             pa.array(b.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
+             pa.array(np.full(len(row), words))], ["key", "row", "a", "b", "first", "last", "words"])
 
     kind = dict(rows.dtypes)["key"]
-    return rows.mapInArrow(windows, f"key {kind}, row long, a long, b long, first int, last int")
+    return rows.mapInArrow(windows, f"key {kind}, row long, a long, b long, first int, last int, words boolean")
 
 
 def _cut(text: str, lines: list[dict], words: list[dict]) -> tuple[str, int]:
@@ -175,44 +214,42 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     equal to any other, so line breaks may differ; a line that loses only some
     of its words is not a removed one.  A text with neither three lines that
     aren't blank nor fifty words stays as it is, as do null and empty texts.
-    Rows equal in key and text are one document delivered twice: they get equal
+    A passage that overlaps its own repeat keeps its first period: of a word sixty
+    times in a row one stays.  Rows equal in key and text are one document delivered twice: they get equal
     results.  A null key comes first.
     """
     docs = without(docs, "lines", "removed_lines")
     own = F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`"))
-    body = F.split(F.col(f"`{text}`"), "\n")
-    filled = F.filter(F.transform(body, lambda line, i: F.struct(F.trim(line).alias("line"), i.alias("at"))),
-                      lambda x: x["line"] != "")
-    numbered = docs.select(F.col(f"`{key}`").alias("key"), own.alias("row"), filled.alias("filled")).filter(
-        F.size("filled") >= LINES)
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size("filled") - LINES),
-        lambda i: F.struct(
-            # Two hashes: 64 bits alone meet by chance in a large corpus.
-            F.xxhash64(*[F.get("filled", i + n)["line"] for n in range(LINES)]).alias("a"),
-            F.xxhash64(F.lit(1), *[F.get("filled", i + n)["line"] for n in range(LINES)]).alias("b"),
-            F.get("filled", i)["at"].alias("first"), F.get("filled", i + LINES - 1)["at"].alias("last")))
-    seen = numbered.select("key", "row", F.explode(windows).alias("w")).select(
-        "key", "row", "w.*", F.lit(False).alias("words"))
     texts = docs.select(F.col(f"`{key}`").alias("key"), own.alias("row"), F.col(f"`{text}`").alias("text"))
     copies = _copies(texts)
-    seen = seen.unionByName(_word_windows(texts, copies).withColumn("words", F.lit(True)))
+    folder = run_folder(docs.sparkSession, "shared-windows")
+    _shared_windows(texts, copies).write.parquet(folder)
+    seen = docs.sparkSession.read.parquet(folder)
     place = F.struct("key", "row", "first")
-    repeated = seen.groupBy("a", "b").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter(
-        "kept <> other").select("a", "b", "kept")
-    later = seen.join(repeated, ["a", "b"]).filter(
+    repeated = seen.groupBy("a", "b", "words").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter(
+        "kept <> other").select("a", "b", "words", "kept")
+    later = seen.join(repeated, ["a", "b", "words"]).filter(
         ~(F.col("row").eqNullSafe(F.col("kept.row")) & (F.col("first") == F.col("kept.first"))))
     span = F.struct("first", "last")
     later = later.select("row", "first", "last", "words").unionByName(copies.withColumn("words", F.lit(True)))
-    covered = later.groupBy("row").agg(
+    folder = run_folder(docs.sparkSession, "covered-passages")
+    later.groupBy("row").agg(
         F.collect_set(F.when(~F.col("words"), span)).alias("__lines"),
-        F.collect_set(F.when(F.col("words"), span)).alias("__words")).withColumnRenamed("row", "__row")
-
-    out = docs.withColumn("__own", own).join(covered, F.col("__own") == F.col("__row"), "left")
-    cut = F.col("__row").isNotNull()
-    out = out.withColumn("__cut", _shorter(F.when(cut, F.col(f"`{text}`")), F.col("__lines"), F.col("__words")))
-    columns = [F.when(cut, F.col("__cut.text")).otherwise(F.col(f"`{c}`")).alias(c)
-               if c == text else F.col(f"`{c}`") for c in docs.columns]
-    total = F.when(F.col(f"`{text}`").isNull(), 0).otherwise(F.size(body))
-    return out.select(*columns, total.cast("long").alias("lines"),
-                      F.coalesce("__cut.removed", F.lit(0)).cast("long").alias("removed_lines"))
+        F.collect_set(F.when(F.col("words"), span)).alias("__words")).withColumnRenamed("row", "__row").write.parquet(folder)
+    covered = docs.sparkSession.read.parquet(folder)
+
+    # Only rows that may lose text move to where their passages are.
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(covered.select(F.col("__row").alias("hash"))))
+    may_lose = F.arrow_udf(lambda row: pa.array(_marked(marks.value, row.to_numpy())), "boolean")("__own")
+    docs = docs.withColumn("__own", own)
+    cut = docs.filter(may_lose).join(covered, F.col("__own") == F.col("__row"), "left").withColumn("__cut", _shorter(
+        F.when(F.col("__row").isNotNull(), F.col(f"`{text}`")), F.col("__lines"), F.col("__words")))
+    body = F.col(f"`{text}`")
+    total = F.when(body.isNull(), 0).otherwise(F.octet_length(body) - F.octet_length(F.replace(body, F.lit("\n"), F.lit(""))) + 1)
+
+    def result(rows: DataFrame, shorter: Column, removed: Column) -> DataFrame:
+        return rows.select(*[shorter.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "__own"],
+                           total.cast("long").alias("lines"), removed.cast("long").alias("removed_lines"))
+
+    return result(docs.filter(~may_lose), body, F.lit(0)).unionAll(result(
+        cut, F.when(F.col("__row").isNotNull(), F.col("__cut.text")).otherwise(body), F.coalesce("__cut.removed", F.lit(0))))

@@ -32,6 +32,9 @@ def _table(separators: str) -> np.ndarray:
 
 # Words parted by ASCII white space.
 SPACED = _table(" \t\n\v\f\r")
+# Lines, just as they are.
+LINES = np.arange(256, dtype=np.uint8)
+LINES[[0, ord("\n")]] = NULL, 0
 # Words of letters, digits and everything beyond ASCII.
 ALPHANUMERIC = _table("".join(map(chr, range(128))))
 ALPHANUMERIC[ord("0"):ord("9") + 1] = np.arange(ord("0"), ord("9") + 1)
