@@ -104,12 +104,8 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "token-files")
     records.write_records(_table(spark, data_dir, "documents").select("doc_id", "text"), folder,
                           tokenizer_path("word_bpe_49k.json"), END_ID)
-    read = records.read_records(spark, folder).select(
-        "file", "offset", F.col("key").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"))
-    folder = run_folder(spark, "token-places")
-    read.write.parquet(folder)
-    read = spark.read.parquet(folder)
+    read = spark.read.parquet(f"{folder}/index").select(
+        "file", "offset", F.col("key").alias("doc_id"), F.col("n_ids").alias("n_tokens"), "ids_crc32")
     # One row for each file, in the order of what they hold.
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     files = read.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first")).select(

@@ -12,7 +12,9 @@ with little-endian integers; a checksum is masked by rotating it 15 bits to
 the right and adding 0xA282EAD8, so that checksums of data that holds
 checksums stay meaningful.  Files are in ascending key order, by name and
 inside.  The index, a Parquet table beside them, has each record's file,
-offset and length, so that a reader can fetch records in any order.
+offset and length, so that a reader can fetch records in any order, and the
+number of its ids with their CRC-32.  It is made by reading the files back, which
+verifies every checksum.
 
 Spark's own writer and reader move the bytes: files appear only when a task's
 work is committed, and any store that Spark reaches will do.
@@ -105,7 +107,9 @@ def write_records(
     framed = placed.mapInArrow(frames, "value binary")
     # The text writer adds the line end and otherwise writes bytes as they are.
     framed.select(F.col("value").cast("string")).write.text(f"{folder}/data", lineSep="\n")
-    read_records(spark, folder).drop("ids").write.parquet(f"{folder}/index")
+    read_records(spark, folder).select(
+        "file", "offset", "length", "key", (F.octet_length("ids") / 4).cast("long").alias("n_ids"),
+        F.crc32("ids").alias("ids_crc32")).write.parquet(f"{folder}/index")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 # White space in Unicode, and control characters that some consider such.
 BEFORE_SPACE = (r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] ")
 # Pieces that a worker remembers, about 200 bytes each.
-REMEMBERED = 700_000
-SLICE_BYTES = 8 << 20
+REMEMBERED = 400_000
+SLICE_BYTES = 4 << 20
 GATHERED = 1 << 19
 MARKS = ".,;:!?%&$*#)"
 
@@ -85,7 +85,8 @@ class TextEncoder:
         for piece in pieces:
             word = piece.rstrip(MARKS)
             letters = word.removeprefix(" ")
-            if self.direct and letters.isalpha() and max(letters) < "\u0250" and letters.lower().isalpha():
+            if self.direct and letters.isalpha() and (
+                    letters.isascii() or max(letters) < "\u0250" and letters.lower().isalpha()):
                 if word not in known:
                     words[word] = None
                 if word != piece:
@@ -104,9 +105,12 @@ class TextEncoder:
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
         """Each piece's ids as little-endian unsigned 32-bit integers."""
-        known = self.known
-        self._learn([p for p in dict.fromkeys(pieces) if p not in known])
-        return [known[p] for p in pieces]
+        found = list(map(self.known.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self._learn(list(dict.fromkeys([pieces[i] for i in new])))
+        for i in new:
+            found[i] = self.known[pieces[i]]
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and where each text's begin (one more entry than
@@ -130,13 +134,12 @@ class TextEncoder:
         for i, text in zip(whole, texts.take(pa.array(whole)).to_pylist()):
             firsts[i] = text
         index[starts] = len(different) + np.arange(len(firsts))
-        later = np.bincount(index, minlength=len(different))[:len(different)] > 0
-        spaced = iter(self._pieces([" " + p for p, used in zip(different, later) if used]))
-        values = [next(spaced) if used else b"" for used in later]
-        values += self._firsts(firsts, set(whole.tolist()))
+        spaced = [" " + p for p in different]
+        values = self._pieces(spaced)
         if len(self.known) > REMEMBERED:
             # The words of this slice are the likeliest to come again.
-            self.known = {p: self.known[p] for p, used in zip((" " + p for p in different), later) if used}
+            self.known = dict(zip(spaced, values))
+        values += self._firsts(firsts, set(whole.tolist()))
         sizes = np.fromiter(map(len, values), dtype=np.int64, count=len(values)) // 4
         flat = np.frombuffer(b"".join(values), dtype="<u4")
         begins = np.cumsum(sizes) - sizes
