@@ -147,7 +147,8 @@ def lump_categories(
     return labelled.drop("__quarry_kept")
 
 
-MAX_CROSSTAB_COLUMNS = 10_000
+# Labels that a row of a crosstab meets in one task.
+LABELS_AT_A_TIME = 10_000
 
 
 def crosstab_long(
@@ -166,8 +167,15 @@ def crosstab_long(
     totals = cells.groupBy(_q(row)).agg(F.sum("n").alias(total_out))
     order = [F.col(total_out).asc() if ascending else F.col(total_out).desc(), _q(row).asc()]
     ranked_rows = number_rows(totals, order, rank_out)
-    labels = cells.agg(F.collect_set(_q(column))).scalar()
-    grid = ranked_rows.withColumn(column, F.explode(labels))
+    # Every row has a cell for every label: labels are dealt into parts of
+    # bounded size, and a copy of each row goes to every part.
+    labels = cells.select(_q(column)).distinct()
+    parts = max(1, -(-labels.count() // LABELS_AT_A_TIME))
+    dealt = labels.groupBy(F.pmod(F.xxhash64(_q(column)), F.lit(parts)).alias("__part")).agg(
+        F.collect_list(_q(column)).alias("__labels"))
+    copies = ranked_rows.withColumn("__part", F.explode(
+        F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+    grid = copies.join(dealt, "__part").withColumn(column, F.explode("__labels")).drop("__part", "__labels")
     filled = grid.join(cells, [row, column], "left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     return filled.select(_q(row), _q(column), "n", total_out, rank_out)
@@ -208,28 +216,6 @@ def grand_total(df: DataFrame, value: str, out: str = "total") -> DataFrame:
     return df.agg(F.sum(_q(value)).cast("bigint").alias(out))
 
 
-def crosstab_counts(
-    df: DataFrame, row: str, column: str, values: Sequence | None = None,
-    max_columns: int = MAX_CROSSTAB_COLUMNS,
-) -> DataFrame:
-    """Wide crosstab: one row per ``row`` value, one zero-filled count
-    column per ``column`` value, plus ``total``; rows ordered by ascending
-    total (ties by row value).  Pass ``values`` when the categories are
-    known to save the job that discovers them; discovered categories are
-    capped at ``max_columns``."""
-    kept = df.filter(_q(row).isNotNull() & _q(column).isNotNull())
-    if values is None:
-        values = sorted(r[0] for r in kept.select(_q(column)).distinct()
-                        .limit(max_columns + 1).collect())
-        if len(values) > max_columns:
-            raise ValueError(f"{column} has more than {max_columns} distinct values")
-    wide = kept.groupBy(_q(row)).pivot(column, list(values)).count()
-    cols = [c for c in wide.columns if c != row]
-    filled = wide.fillna(0, subset=cols) if cols else wide
-    total = sum((F.col(f"`{c}`") for c in cols), F.lit(0))
-    return filled.withColumn("total", total).orderBy(F.col("total").asc(), _q(row).asc())
-
-
 def top_k_crosstab(
     df: DataFrame, row: str, column: str, first: int = 2, last: int = 11,
     other: str = "Other",

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.workspace import cut_lineage
+
 GRID_POINTS = 200
 
 
@@ -19,35 +21,46 @@ def _q(name: str) -> Column:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_x, column_y, r)`` for every ordered pair, diagonal included.
 
-    r is Pearson's correlation over rows where both values are non-null:
-    ``sxy / sqrt(sxx * syy)`` from the ``regr_*`` aggregates, NULL when
+    r is Pearson's correlation over rows where both values are non-null, NULL when
     either column is constant on those rows or fewer than two exist.  Each
     unordered pair is computed once, so r(x, y) = r(y, x) exactly, and the
-    diagonal is exactly 1 where defined.  One aggregation for all pairs.
+    diagonal is exactly 1 where defined.
+
+    Each row is read as it is, once for the columns' means and once for the
+    sums of products of what deviates from them: a task keeps one set of sums,
+    and only these leave it.  Pairs of columns without NULLs share most sums.
     """
-    cols = list(columns)
-    pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
-    # One row per input row and unordered pair keeps each aggregate narrow
-    # (a few buffer fields per group) instead of one very wide aggregate.
-    stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(x).alias("cx"), F.lit(y).alias("cy"),
-                 _q(x).cast("double").alias("vx"), _q(y).cast("double").alias("vy"))
-        for x, y in pairs
-    ])))
-    sums = stacked.groupBy("cx", "cy").agg(
-        F.regr_sxx("vy", "vx").alias("sxx"),
-        F.regr_syy("vy", "vx").alias("syy"),
-        F.regr_sxy("vy", "vx").alias("sxy"),
-    )
-    defined = (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(defined, F.when(F.col("cx") == F.col("cy"), F.lit(1.0)).otherwise(
-        F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
-    both = F.array(
-        F.struct(F.col("cx").alias("column_x"), F.col("cy").alias("column_y"), r.alias("r")),
-        F.when(F.col("cx") != F.col("cy"), F.struct(
-            F.col("cy").alias("column_x"), F.col("cx").alias("column_y"), r.alias("r"))),
-    )
-    return sums.select(F.explode(both).alias("e")).filter(F.col("e").isNotNull()).select("e.*")
+    # A column that varies is told by its extremes: in sums of squares, rounding
+    # leaves a trace of a constant.
+    rows = cut_lineage(df.select(*[_q(c).cast("double").alias(f"v{i}") for i, c in enumerate(columns)]))
+    known = rows.selectExpr("count(*) AS n", *[
+        f"{total}(v{i}) AS {total}{i}" for i in range(len(columns)) for total in ("count", "avg")]).first()
+    off = [f"(v{i} - {known[f'avg{i}'] or 0.0!r}D)" for i in range(len(columns))]
+    sums: dict[str, str] = {}
+
+    def seen(total: str, value: str, i: int, j: int) -> str:
+        """The name of a total over the rows where columns ``i`` and ``j`` are there."""
+        value = f"CASE WHEN v{j} IS NOT NULL THEN {value} END" if known[f"count{j}"] < known["n"] else value
+        return sums.setdefault(f"{total}({value})", f"s{len(sums)}")
+
+    def spread(i: int, j: int) -> tuple[str, str, str]:
+        """Whether column ``i`` varies where ``j`` is there, its sum of deviations
+        and the sum of squares around its mean there."""
+        total, n = seen("sum", off[i], i, j), seen("count", off[i], i, j)
+        varies = f"{seen('min', off[i], i, j)} < {seen('max', off[i], i, j)}"
+        return varies, total, f"({seen('sum', f'{off[i]} * {off[i]}', i, j)} - {total} * {total} / {n})"
+
+    cells = []
+    for i in range(len(columns)):
+        for j in range(i, len(columns)):
+            (x_varies, sum_x, sxx), (y_varies, sum_y, syy) = spread(i, j), spread(j, i)
+            n, products = seen("count", off[i], i, j), seen("sum", f"{off[i]} * {off[j]}", i, i)
+            r = "1D" if i == j else f"({products} - {sum_x} * {sum_y} / {n}) / sqrt({sxx} * {syy})"
+            r = f"CASE WHEN {x_varies} AND {y_varies} THEN {r} END"
+            cells += [f"struct({a} AS x, {b} AS y, {r} AS r)" for a, b in {(i, j), (j, i)}]
+    found = rows.selectExpr(*[f"{total} AS {name}" for total, name in sums.items()]).selectExpr(f"inline(array({', '.join(cells)}))")
+    names = F.array(*map(F.lit, columns))
+    return found.select(F.get(names, "x").alias("column_x"), F.get(names, "y").alias("column_y"), "r")
 
 
 def point_counts(df: DataFrame, hue: str, x: str, y: str) -> DataFrame:
@@ -72,9 +85,11 @@ def group_density(
     counts the values of each variable; the output's ``variable`` column is
     then ``by``.
 
-    Values are first reduced to distinct (group, value) pairs with counts;
-    the work is then distinct values times grid points, independent of the
-    row count.  The grid (groups x points) is broadcast.
+    Values are first reduced to distinct (group, value) pairs with counts, the
+    bins over which each point's density sums; the work is then distinct values
+    times grid points, independent of the row count.  A bin meets only its own
+    group's bandwidth and range, one row, and adds to the group's points before
+    anything is shuffled, so there may be any number of groups.
     """
     keys = [by] if by else []
     vals = df.filter(_q(value).isNotNull()).select(
@@ -102,14 +117,11 @@ def group_density(
         "hi", F.col("hi_v") + 3 * F.col("h"))
     curves = curves.join(totals, keys) if keys else curves.withColumn(
         "__total", totals.select("__total").scalar())
-    points = curves.select(
-        *keys, "label", "h", "lo", "hi", "__total",
-        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"),
-    ).withColumn("x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (grid - 1))
+    bins = counted.join(curves.select(*group, "h", "lo", "hi", "__total"), group)
+    points = bins.select("*", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point")).withColumn(
+        "x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (grid - 1))
     kernel = F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2) / math.sqrt(2 * math.pi)
-    joined = counted.join(F.broadcast(points), keys + ["label"])
-    dens = joined.groupBy(*keys, "label", "point", "x", "h", "__total").agg(
-        F.sum(F.col("w") * kernel).alias("k"))
+    dens = points.groupBy(*group, "point", "x", "h", "__total").agg(F.sum(F.col("w") * kernel).alias("k"))
     name = F.col(by) if by else F.lit(variable or value)
     return dens.select(
         name.alias("variable"), "label", "point", "x",

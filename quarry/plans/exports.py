@@ -19,6 +19,7 @@ from quarry.operators.inference import collect_types, infer_types, recast, type_
 from quarry.plans.incidents import CORE_COLUMNS, LIVE_INCIDENTS_SQL, read_incidents, read_table
 from quarry.plans.pipelines import publish_quality
 from quarry.sources import exports as X
+from quarry.sources.csv import csv_scan_permissive, headers_promote, infer_lines
 from quarry.sources.tables import row_count, schema_report, table_create
 from quarry.workspace import cut_lineage, run_folder, unique_table_name
 
@@ -289,35 +290,28 @@ def ingest_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_raw_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export files saved untouched as a raw archive table, typed by
-    Spark's CSV reader (header row, schema inference).
-
-    The files are written back as CSV text, one output file per export file
-    with its lines in order, and read with the multi-line CSV reader, which
-    reads each file in one task; the archive keeps the file name as a
-    column."""
-    lines = read_export_lines(spark, data_dir)
-    folder = run_folder(spark, "ingest_raw_inferred")
-    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "line").write.partitionBy("file_name").text(f"{folder}/files"))
-    raw = (spark.read.option("header", True).option("inferSchema", True)
-           .option("multiLine", True).option("escape", '"').csv(f"{folder}/files"))
-    return table_create(raw, unique_table_name("incidents_raw"), f"{folder}/table")
+    Spark's CSV reader (header row, schema inference), with the file's name in
+    the last column."""
+    raw = infer_lines(read_export_lines(spark, data_dir), keep=["file_name"])
+    return table_create(raw.select(*raw.columns[1:], "file_name"), unique_table_name("incidents_raw"), f"{run_folder(spark, 'ingest_raw_inferred')}/table")
 
 
 def export_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export files as plain text columns, every physical line a record:
     the raw view before typing.  Short lines are padded with NULL, fields past
-    the last column dropped; empty lines and headers are left out."""
-    lines = read_export_lines(spark, data_dir).filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(X.FIELD_PATTERN), 1)
-
-    def value(raw: Column) -> Column:
-        quoted = F.regexp_extract(raw, '(?s)^"(.*)"$', 1)
-        bare = F.when(raw.rlike('(?s)^".*"$'), F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(raw)
-        return F.when(raw != "", bare)
-
-    cut = lines.select(fields.alias("fields"))
-    return cut.select(*[value(F.get("fields", i)).alias(c) for i, c in enumerate(EXPORT_COLUMNS)])
+    the last column dropped; empty lines and headers are left out.
+
+    The lines are written as text files, each behind its file's name and its
+    number, and read with the permissive CSV reader; then each file's first line
+    names its columns."""
+    lines = read_export_lines(spark, data_dir).filter((F.col("line_no") == 1) | (F.col("line") != ""))
+    folder = run_folder(spark, "export_text_scan")
+    name = F.replace("file_name", F.lit('"'), F.lit('""'))
+    lines.select(F.concat(F.lit('"'), name, F.lit('",'), "line_no", F.lit(","), "line")).write.text(folder)
+    texts = csv_scan_permissive(spark, folder, len(X.header_names(lines)) + 2, escape='"', lineSep="\n")
+    texts = texts.drop("file_path", "row_in_file").withColumn("_c1", F.col("_c1").cast("int"))
+    promoted = headers_promote(texts, "_c0", "_c1")
+    return promoted.select(*[c if c in promoted.columns else F.lit(None).cast("string").alias(c) for c in EXPORT_COLUMNS])
 
 
 def exports_to_live(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,9 +69,11 @@ def assemble_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK, usual_header:
     keys = ["file_name", "__chunk"]
     # What the quotes do and the empty-line flag are taken before any shuffle,
     # so the per-chunk branch below never needs to move the line text.
+    # A line without quotes ends as it starts.
+    quoted = F.contains("line", F.lit('"'))
     x = lines.withColumns({
-        "__out": F.coalesce(F.col("line").rlike(OPEN_PATTERN), F.lit(False)),
-        "__in": F.coalesce(F.concat(F.lit('"'), "line").rlike(OPEN_PATTERN), F.lit(True)),
+        "__out": F.when(quoted, F.col("line").rlike(OPEN_PATTERN)).otherwise(False),
+        "__in": F.when(quoted, F.concat(F.lit('"'), "line").rlike(OPEN_PATTERN)).otherwise(True),
         "__nonempty": F.col("line") != "",
         "__header": F.when((F.col("line_no") == 1) & ~F.col("line").isin("", usual_header), F.col("line")),
         "__chunk": F.floor(F.col("line_no") / chunk).cast("bigint")})
@@ -112,7 +114,8 @@ def split_fields(record: Column) -> Column:
     """The record's fields as an array of strings, quotes removed and
     doubled quotes made single; an empty field (quoted or not) is NULL.  The
     array's size is the record's field count."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+    raw = F.when(record.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)).otherwise(
+        F.split(record, ","))
 
     def value(f: Column) -> Column:
         quoted = F.regexp_extract(f, f'^"({_INSIDE})', 1)

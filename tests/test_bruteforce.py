@@ -4,9 +4,12 @@ schema report against the table's own schema."""
 
 import csv
 import io
+import math
 import os
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import exports, quality
 from tests.support import data_root
@@ -61,10 +64,8 @@ def test_schema_report_equals_table_schema(spark):
 
 
 def test_group_density_matches_numpy(spark):
-    import math
     import random
 
-    import numpy as np
 
     from quarry.operators.stats import group_density
 
@@ -95,3 +96,31 @@ def test_group_density_matches_numpy(spark):
     for k, (x, d) in want.items():
         assert math.isclose(got[k][0], x, rel_tol=1e-9, abs_tol=1e-9)
         assert math.isclose(got[k][1], d, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_densities_of_very_many_groups(spark):
+    from quarry.operators.stats import group_density
+
+    rows = spark.range(300_000).select(F.floor(F.col("id") / 3).alias("g"), (F.col("id") % 3).cast("double").alias("v"))
+    found = group_density(rows, "v", "g", grid=3)
+    n, groups, least, most = found.filter("point = 1").agg(
+        F.count("*"), F.count_distinct("label"), F.min("density"), F.max("density")).first()
+    # Values 0, 1 and 2 with a standard deviation of 1, seen from the middle.
+    h = 3 ** -0.2
+    want = (1 + 2 * math.exp(-1 / h ** 2 / 2)) / math.sqrt(2 * math.pi) / (300_000 * h)
+    assert (n, groups) == (100_000, 100_000) and math.isclose(least, want) and math.isclose(most, want)
+
+
+def test_correlations_with_gaps_and_a_constant_column(spark):
+    from quarry.operators.stats import correlation_matrix
+
+    draw = np.random.default_rng(3)
+    x, y = draw.normal(size=200), draw.normal(size=200)
+    rows = [(float(a) + 1e6, float(a + b), None if i % 3 else float(b), 7) for i, (a, b) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, `d.e` int")
+    matrix = correlation_matrix(df, df.columns)
+    found = {(r.column_x, r.column_y): r.r for r in matrix.collect()}
+    assert len(found) == 16 and all(found[p, "d.e"] is found["d.e", p] is None for p in df.columns)
+    assert found["a", "a"] == found["c", "c"] == 1 and found["a", "b"] == found["b", "a"]
+    assert math.isclose(found["a", "b"], np.corrcoef(x, x + y)[0, 1], rel_tol=1e-7)
+    assert math.isclose(found["b", "c"], np.corrcoef((x + y)[::3], y[::3])[0, 1], rel_tol=1e-7)

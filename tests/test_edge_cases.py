@@ -238,12 +238,14 @@ def test_header_promote_removes_the_first_row_only(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("name", "2"), ("x", "1")]
 
 
-def test_wide_crosstab_and_top_k_crosstab(spark):
+def test_crosstab_and_top_k_crosstab(spark, monkeypatch):
     df = spark.createDataFrame([("a", "w1"), ("a", "w2"), ("a", "w1"), ("b", "w1"), ("c", "w2"),
                                 ("d", "w1")], "g string, w string")
-    wide = A.crosstab_counts(df, "g", "w").collect()
-    assert [(r["g"], r["w1"], r["w2"], r["total"]) for r in wide] == [
-        ("b", 1, 0, 1), ("c", 0, 1, 1), ("d", 1, 0, 1), ("a", 2, 1, 3)]
+    monkeypatch.setattr(A, "LABELS_AT_A_TIME", 1)
+    cells = A.crosstab_long(df, "g", "w").orderBy("row_rank", "w").collect()
+    assert [(r["g"], r["w"], r["n"], r["row_total"]) for r in cells] == [
+        ("b", "w1", 1, 1), ("b", "w2", 0, 1), ("c", "w1", 0, 1), ("c", "w2", 1, 1),
+        ("d", "w1", 1, 1), ("d", "w2", 0, 1), ("a", "w1", 2, 3), ("a", "w2", 1, 3)]
     top = A.top_k_crosstab(df, "g", "w", first=1, last=1).collect()
     # Only 'a' is kept, so 'Other' (3 rows) is the largest label and is dropped.
     assert {(r["label"], r["w"], r["n"]) for r in top} == {("a", "w1", 2), ("a", "w2", 1)}
@@ -312,6 +314,50 @@ def test_inferred_csv_scan_with_quoting_options(spark, tmp_path):
     assert df.count() == 6
 
 
+def test_long_multi_line_file_is_read_by_many_tasks_like_by_the_reader(spark, tmp_path):
+    from quarry.sources.csv import csv_scan_inferred
+
+    rows = [f'{i},"note {i}\nsays ""{"x" * (i % 50)}"", so",{i / 4},2020-01-{i % 28 + 1:02d}' for i in range(3000)]
+    rows[0], rows[70], rows[71] = "0", '71,"",,', '72,a,1,2020-01-01,more,"and, more"'
+    src = str(tmp_path / "long")
+    _write_csv(src, "a.csv", "\n".join(["id,note,score,day", *rows]) + "\n")
+    whole = spark.read.csv(src, header=True, inferSchema=True, multiLine=True, escape='"')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        split = csv_scan_inferred(spark, src, escape='"', multiLine=True)
+        assert split.select(F.spark_partition_id()).distinct().count() > 3
+        assert split.dtypes == whole.dtypes
+        assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_each_file_promotes_its_own_header(spark):
+    from quarry.sources.csv import headers_promote
+
+    cells = [("a", 1, "id", "note"), ("a", 2, "1", "x"), ("b", 5, "note", "id"), ("b", 6, "y", "2"),
+             ("c", 1, "id", "more"), ("c", 2, "3", None), ("d", 1, None, None), ("d", 2, "4", "id")]
+    found = headers_promote(spark.createDataFrame(cells, "f string, n int, _c0 string, _c1 string"), "f", "n")
+    assert found.columns == ["id", "note", "more"]
+    assert sorted(map(tuple, found.collect())) == [("1", "x", None), ("2", "y", None), ("3", None, None), ("4", "id", None)]
+
+
+def test_cell_with_a_line_break_at_its_end_is_text(spark, tmp_path):
+    from quarry.operators.inference import auto_recast, infer_types, type_evidence
+    from quarry.plans.pipelines import ingest_pipeline
+
+    names = ["i", "d", "day", "flag"]
+    df = spark.createDataFrame([("12\n", "1.5\n", "2020-1-2\n", "True\n")], ", ".join(f"{n} string" for n in names))
+    for row in type_evidence(df).collect():
+        assert (row.non_null, row.integer_cells, row.numeric_cells, row.date_cells, row.boolean_cells) == (1, 0, 0, 0, 0)
+    assert {r.inferred_type for r in infer_types(df).collect()} == {"string"}
+    assert auto_recast(df).collect() == df.collect()
+    src = str(tmp_path / "breaks")
+    _write_csv(src, "a.csv", 'i,n\n"12\n",3\n')
+    assert tuple(ingest_pipeline(spark, src, unique_table_name("breaks"), str(tmp_path / "t")).first()) == ("12\n", 3)
+
+
 def test_publish_quality_saves_both_tables(spark):
     from quarry.plans.incidents import live_from_incidents, quarantined_incidents, core_incidents
     from quarry.plans.pipelines import publish_quality

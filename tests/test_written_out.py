@@ -24,7 +24,7 @@ def test_crosstab_has_no_limit_on_labels(spark):
 
 def test_text_scan_of_plain_quoted_short_long_and_very_long_lines(spark, tmp_path):
     quotes = '""' * 100_000
-    lines = ["eventid,iyear", "", '1,"a, b"', '2,5" pipe,x', ",".join(map(str, range(30))), f'3,"{quotes}"']
+    lines = [",".join(exports.EXPORT_COLUMNS), "", '1,"a, b"', '2,5" pipe,x', ",".join(map(str, range(30))), f'3,"{quotes}"']
     spark.createDataFrame([("f", i + 1, None, x) for i, x in enumerate(lines)],
                           "file_name string, line_no int, received_at timestamp, line string").write.parquet(
         str(tmp_path / "incident_export_lines.parquet"))
