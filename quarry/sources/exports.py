@@ -148,18 +148,16 @@ def export_records(lines: DataFrame, names: Sequence[str] | None = None,
     the file lacks it; extra fields are dropped."""
     cols = list(names) if names is not None else header_names(lines)
     records = assemble_records(lines, chunk, ",".join(cols))
-    data = records.filter(F.col("line_no") > 1).withColumn("__f", split_fields(F.col("record"))).withColumn(
-        "__own", F.when(F.col("header").isNotNull(), split_fields(F.col("header"))))
-
-    def field(name: str, i: int) -> Column:
-        own = F.get("__f", F.array_position("__own", F.lit(name)).cast("int") - 1)
-        return F.when(F.col("__own").isNull(), F.get("__f", F.lit(i))).otherwise(own).alias(name)
-
-    return data.select(
+    data = records.filter(F.col("line_no") > 1).withColumns({
+        "__f": split_fields(F.col("record")),
+        "__own": F.when(F.col("header").isNotNull(), split_fields(F.col("header")))})
+    placed = F.transform(F.array(*map(F.lit, cols)), lambda name: F.get(
+        "__f", F.array_position("__own", name).cast("int") - 1))
+    return data.withColumn("__cells", F.when(F.col("__own").isNull(), F.col("__f")).otherwise(placed)).select(
         "file_name", "line_no", "received_at",
         F.size("__f").cast("int").alias("n_fields"),
         F.when(F.col("__own").isNull(), len(cols)).otherwise(F.size("__own")).alias("n_columns"),
-        *[field(c, i) for i, c in enumerate(cols)],
+        *[F.get("__cells", i).alias(c) for i, c in enumerate(cols)],
         "record",
     )
 
