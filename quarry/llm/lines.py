@@ -162,16 +162,22 @@ def _shared_windows(rows: DataFrame, copies: DataFrame) -> DataFrame:
     return rows.mapInArrow(windows, f"key {kind}, row long, a long, b long, first int, last int, words boolean")
 
 
-def _cut(text: str, lines: list[dict], words: list[dict]) -> tuple[str, int]:
+def _merged(spans: np.ndarray) -> list[tuple[int, int]]:
+    """First and last of each span, which one number holds; those that overlap
+    become one."""
+    if not len(spans):
+        return []
+    spans = np.sort(spans)
+    first, reached = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
+    new = np.flatnonzero(first[1:] > reached[:-1]) + 1
+    return list(zip(first[np.append(0, new)].tolist(), reached[np.append(new, len(spans)) - 1].tolist()))
+
+
+def _cut(text: str, lines: np.ndarray, words: np.ndarray) -> tuple[str, int]:
     """``text`` without the given lines and the given bytes, and how many
     lines went: also those of which the bytes leave nothing but blanks."""
-    gone = {i for s in lines for i in range(s["first"], s["last"] + 1)}
-    spans: list[list[int]] = []
-    for first, last in sorted((s["first"], s["last"]) for s in words):
-        if spans and first <= spans[-1][1]:
-            spans[-1][1] = max(last, spans[-1][1])
-        else:
-            spans.append([first, last])
+    gone = {i for first, last in _merged(lines) for i in range(first, last + 1)}
+    spans = _merged(words)
     kept, start, n = [], 0, 0
     body = text.encode().split(b"\n")
     for i, line in enumerate(body):
@@ -195,7 +201,7 @@ def _cut(text: str, lines: list[dict], words: list[dict]) -> tuple[str, int]:
 def _shorter(text: Column, lines: Column, words: Column) -> Column:
     """``_cut`` for each row; a null text stays null."""
     def cut(texts: pa.Array, lines: pa.Array, words: pa.Array) -> pa.Array:
-        rows = [None if not t.is_valid else dict(zip(("text", "removed"), _cut(t.as_py(), a.as_py(), b.as_py())))
+        rows = [None if not t.is_valid else dict(zip(("text", "removed"), _cut(t.as_py(), a.values.to_numpy(), b.values.to_numpy())))
                 for t, a, b in zip(texts, lines, words)]
         return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.int64())]))
 
@@ -230,7 +236,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         "kept <> other").select("a", "b", "words", "kept")
     later = seen.join(repeated, ["a", "b", "words"]).filter(
         ~(F.col("row").eqNullSafe(F.col("kept.row")) & (F.col("first") == F.col("kept.first"))))
-    span = F.struct("first", "last")
+    span = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
     later = later.select("row", "first", "last", "words").unionByName(copies.withColumn("words", F.lit(True)))
     folder = run_folder(docs.sparkSession, "covered-passages")
     later.groupBy("row").agg(

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 # White space in Unicode, and control characters that some consider such.
 BEFORE_SPACE = (r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] ")
 # Pieces that a worker remembers, about 200 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 SLICE_BYTES = 4 << 20
 GATHERED = 1 << 19
 MARKS = ".,;:!?%&$*#)"
@@ -117,6 +117,8 @@ class TextEncoder:
         texts).  A null text is empty and has none."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         found = [self._slice(texts[a:b]) for a, b in slices(texts, SLICE_BYTES)]
+        # Arrow keeps what it frees, and later stages run in the same process.
+        pa.default_memory_pool().release_unused()
         sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(s) for _, s in found)])
         return np.concatenate([np.zeros(0, "<u4"), *(i for i, _ in found)]), np.cumsum(sizes)
 
