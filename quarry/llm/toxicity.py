@@ -3,13 +3,16 @@
 The lexicon holds word stems that labelled toxic documents share and others
 lack.  Its trie is intersected with the Levenshtein automaton for one edit; the
 result is one table of transitions, with which all different words of a block
-are read at once, letter by letter.
+are read at once, letter by letter.  A term matches every word that it starts.
+
+Some stems start harmless words too, and only several different words with them
+tell.  These repeated terms count by how many of a text's words they make up.
 
 Where a term stands decides what it counts as: one between an opening and a
 closing quotation mark is a quotation, and so is one whose neighbouring words
 are those of labelled harmless documents that report such terms; any other is
 the writer's own.  A logistic function of the counts of
-own, misspelled and quoted terms gives the score.
+own, misspelled, quoted and repeated terms gives the score.
 """
 
 from __future__ import annotations
@@ -30,17 +33,18 @@ from quarry.workspace import run_folder
 
 # The model learns from about so many labelled documents, or all if fewer.
 SAMPLE = 20_000
-LEXICON = 200
-SHORTEST, LONGEST = 4, 12
+SHORTEST, LONGEST = 3, 12
 # Terms this short are matched without edits.
 EXACT_BELOW = 5
 LEAST_DOCS = 5
+# One hash alone may be that of a word which unrelated documents share.
+SKETCH = 4
 # How much more frequent a term is in toxic documents, at least.
 LEAST_RATIO = 20.0
 QUOTES = ('"', "“", "”", "„", "«", "»")
 # So many words on each side are a term's context.
 NEAR = 5
-NONE, EDITED, EXACT = 0, 1, 2
+NONE, EDITED, EXACT, REPEATED = 0, 1, 2, 3
 
 
 @dataclass
@@ -119,11 +123,13 @@ class ToxicityModel:
     """``harmless``: hashes of words within an edit of a term that documents
     without toxicity use.  ``weights``: those of the features, the intercept first.
     ``context``: sorted hashes of words near terms, and ``speaks`` how much each
-    speaks for a report; with ``prior`` a sum above 0 makes the term one."""
+    speaks for a report; with ``prior`` a sum above 0 makes the term one.
+    ``repeated`` finds the terms that tell when a text has several."""
 
     terms: list[str]
     automaton: Automaton
-    weights: np.ndarray = field(default_factory=lambda: np.array([-3.0, 5.0, 0.0, 0.0]))
+    repeated: Automaton
+    weights: np.ndarray = field(default_factory=lambda: np.array([-3.0, 5.0, 0.0, 0.0, 0.0]))
     harmless: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     context: np.ndarray = field(default_factory=lambda: np.zeros(1, np.uint64))
     speaks: np.ndarray = field(default_factory=lambda: np.zeros(1))
@@ -134,11 +140,13 @@ class ToxicityModel:
         at = np.minimum(np.searchsorted(self.context, near), len(self.context) - 1)
         return self.prior + np.where(self.context[at] == near, self.speaks[at], 0).sum(axis=1) > 0
 
-    def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each text its own, misspelled and quoted terms; the row and
-        hash of each misspelled one; and the row and context of each term
-        outside quotation marks."""
+        hash of each misspelled one; the row and context of each term
+        outside quotation marks; and for each text how many of 100 words are
+        different words with repeated terms, after the first."""
         out = np.zeros((len(texts), 3), dtype=np.int64)
+        dense = np.zeros(len(texts))
         _, offsets = text_buffers(texts)
         rows, hashes, near_rows, contexts = [], [], [], []
         for words in scan_words(texts, ALPHANUMERIC):
@@ -149,9 +157,11 @@ class ToxicityModel:
             value = every[long]
             different, first, index = np.unique(value, return_index=True, return_inverse=True)
             data, at = words.data.tobytes(), long[first]
-            kind = self.automaton.match([data[s:e].decode("utf-8", "replace").lower() for s, e in zip(
-                words.starts[at].tolist(), words.ends[at].tolist())])
+            spelled = [data[s:e].decode("utf-8", "replace").lower() for s, e in zip(
+                words.starts[at].tolist(), words.ends[at].tolist())]
+            kind = self.automaton.match(spelled)
             kind[(kind == EDITED) & np.isin(different, self.harmless)] = NONE
+            kind[(kind != EXACT) & (self.repeated.match(spelled) == EXACT)] = REPEATED
             hit = np.flatnonzero(kind[index])
             if not len(hit):
                 continue
@@ -160,19 +170,24 @@ class ToxicityModel:
                 words.raw, offsets[words.first:words.first + len(words.counts)] - offsets[words.first], words.starts[place])
             row = words.first + words.row[place]
             near = _around(words.row, every, place)
-            near_rows.append(row[~quoted])
-            contexts.append(near[~quoted])
+            alone = kind != REPEATED
+            near_rows.append(row[~quoted & alone])
+            contexts.append(near[~quoted & alone])
             quoted |= self.reported(near)
-            np.add.at(out, (row, np.where(quoted, 2, np.where(kind == EXACT, 0, 1))), 1)
+            np.add.at(out, (row[alone], np.where(quoted, 2, np.where(kind == EXACT, 0, 1))[alone]), 1)
+            several = np.unique(np.column_stack([words.row[place], index[hit]])[~quoted & ~alone], axis=0)[:, 0]
+            found = np.bincount(several, minlength=len(words.counts))
+            dense[words.first:words.first + len(found)] = 100 * np.maximum(found - 1, 0) / np.maximum(words.counts, 1)
             edited = kind == EDITED
             rows.append(row[edited])
             hashes.append(value[hit][edited])
         join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
         near = np.concatenate(contexts) if contexts else np.zeros((0, 2 * NEAR + 1), np.uint64)
-        return out, join(rows, np.int64), join(hashes, np.uint64), join(near_rows, np.int64), near
+        return out, join(rows, np.int64), join(hashes, np.uint64), join(near_rows, np.int64), near, dense
 
-    def score(self, counts: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-_features(counts) @ self.weights))
+    def score(self, texts: pa.Array) -> np.ndarray:
+        counts, *_, dense = self.counts(texts)
+        return 1 / (1 + np.exp(-_features(counts, dense) @ self.weights))
 
 
 def _around(row: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -213,23 +228,28 @@ def _places(text: bytes, mark: bytes) -> Iterator[int]:
         at = text.find(mark, at + 1)
 
 
-def _features(counts: np.ndarray) -> np.ndarray:
+def _features(counts: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """A misspelled term counts like a correct one, less what its own weight
     takes away: without evidence, nothing."""
     own, edited, quoted = np.log1p(np.column_stack([counts[:, 0] + counts[:, 1], counts[:, 1:]])).T
-    return np.column_stack([np.ones(len(counts)), own, edited, quoted])
+    return np.column_stack([np.ones(len(counts)), own, edited, quoted, np.log1p(dense)])
 
 
 def _stems(sample: DataFrame) -> DataFrame:
-    """``stem`` with the numbers of toxic and other documents that have it.
-    Documents with the same smallest word hash, such as copies, count once."""
+    """``stem`` with the numbers of toxic and other documents that have it, or
+    where ``repeated`` holds, have several different words with it.
+    Documents with the same ``SKETCH`` smallest word hashes, such as copies, count once."""
     words = F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(rf"[\p{{L}}\p{{N}}]{{{SHORTEST},}}"), F.lit(0)))
     docs = sample.select("label", words.alias("words")).withColumn(
-        "sketch", F.array_min(F.transform("words", lambda w: F.xxhash64(w)))).dropDuplicates(["sketch", "label"])
-    stems = F.array_distinct(F.flatten(F.transform("words", lambda w: F.transform(
+        "sketch", F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, SKETCH)).dropDuplicates(["sketch", "label"])
+    stems = F.array_sort(F.flatten(F.transform("words", lambda w: F.transform(
         F.sequence(F.lit(SHORTEST), F.least(F.length(w), F.lit(LONGEST))), lambda n: F.left(w, n)))))
-    return docs.select("label", F.explode(stems).alias("stem")).groupBy("stem").agg(
+    docs = docs.select("label", stems.alias("stems"))
+    again = F.array_distinct(F.filter("stems", lambda s, i: (i > 0) & (s == F.get("stems", i - 1))))
+    either = [F.transform(a, lambda s: F.struct(s.alias("stem"), F.lit(repeated).alias("repeated")))
+              for a, repeated in ((F.array_distinct("stems"), False), (again, True))]
+    return docs.select("label", F.inline(F.concat(*either))).groupBy("stem", "repeated").agg(
         F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("other"))
 
 
@@ -241,7 +261,7 @@ def choose_terms(stems: dict[str, int]) -> list[str]:
         longer[s[:-1]] = max(longer.get(s[:-1], 0), n)
     whole = {s for s, n in stems.items() if longer.get(s, 0) < 0.9 * n}
     terms = [s for s in whole if not any(s[:n] in whole for n in range(SHORTEST, len(s)))]
-    return sorted(terms, key=lambda s: (-stems[s], s))[:LEXICON]
+    return sorted(terms, key=lambda s: (-stems[s], s))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> ToxicityModel:
@@ -267,8 +287,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     least = max(LEAST_DOCS, math.log(10 * max(1, counted.count())) / -math.log(rate))
     ratio = LEAST_RATIO * (toxic + 1) / (other + 1)
     counted = counted.filter((F.col("toxic") >= least) & (F.col("toxic") + 0.1 >= ratio * (F.col("other") + 0.1)))
-    terms = choose_terms({r.stem: r.toxic for r in counted.collect()})
-    model = ToxicityModel(terms, build_automaton(terms))
+    found = counted.collect()
+    terms, repeated = (choose_terms({r.stem: r.toxic for r in found if r.repeated == kind}) for kind in (False, True))
+    model = ToxicityModel(terms, build_automaton(terms), build_automaton(repeated))
 
     def harmless(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -279,7 +300,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, near = model.counts(batch.column(0))[3:]
+            row, near = model.counts(batch.column(0))[3:5]
             pairs = np.unique(np.column_stack([np.repeat(row, near.shape[1]).astype(np.uint64), near.ravel()]), axis=0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(pairs[:, 1].astype(np.int64)),
@@ -300,14 +321,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = model.counts(batch.column(0))[0]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, counts.T), batch.column(1)], ["own", "edited", "quoted", "label"])
+            counts, *_, dense = model.counts(batch.column(0))
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, counts.T), pa.array(dense), batch.column(1)], ["own", "edited", "quoted", "dense", "label"])
 
     rows = sample.filter("quarter = 3").select("text", "label").mapInArrow(
-        features, "own long, edited long, quoted long, label boolean").groupBy("own", "edited", "quoted", "label").count().collect()
+        features, "own long, edited long, quoted long, dense double, label boolean").groupBy(
+        "own", "edited", "quoted", "dense", "label").count().collect()
     if rows:
-        table = np.array([tuple(map(int, r)) for r in rows], dtype=np.float64)
-        model.weights = _fit(_features(table[:, :3]), table[:, 3], table[:, 4])
+        table = np.array([tuple(r) for r in rows], dtype=np.float64)
+        model.weights = _fit(_features(table[:, :3], table[:, 3]), table[:, 4], table[:, 5])
     return model
 
 
@@ -320,7 +343,7 @@ def _fit(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> np.ndarray:
         slope = x.T @ (n * (y - p)) - pull @ w
         w = w + np.clip(np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + pull, slope), -2, 2)
     own = max(0.0, w[1])
-    return np.array([w[0], own, np.clip(w[2], -own, 0), max(0.0, w[3])])
+    return np.array([w[0], own, np.clip(w[2], -own, 0), max(0.0, w[3]), max(0.0, w[4])])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -332,7 +355,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            value = shared.value.score(shared.value.counts(batch.column(at))[0])
+            value = shared.value.score(batch.column(at))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value)], [*batch.schema.names, "toxicity"])
 
     return docs.mapInArrow(score, StructType([*docs.schema, StructField("toxicity", DoubleType())]))

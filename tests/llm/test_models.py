@@ -138,6 +138,26 @@ def test_unpaired_marks_and_reported_terms(spark, labelled):
     assert model.counts(pa.array(texts))[0].tolist() == [[1, 0, 0]] * 3 + [[0, 0, 1]] * 2 + [[1, 0, 0]]
 
 
+def test_terms_that_tell_only_when_repeated(spark):
+    """Made-up texts; words with "vorg" stand for insults, and harmless texts
+    have one of them now and then."""
+    rng = random.Random(12)
+    ends = ["ba", "do", "ki", "lu", "me", "na", "po", "ra", "si", "tu", "wa", "ze"]
+    rows = []
+    for i in range(1500):
+        words, toxic = sentence(rng, 60).split(), i % 5 == 0
+        for end in rng.sample(ends, 4 if toxic else i % 3 == 0):
+            words[rng.randrange(60)] = "vorg" + end
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.filter("doc_id % 4 > 0").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.learn_toxicity(docs.drop("toxic"), labels)
+    held = toxicity.score_toxicity(docs.filter("doc_id % 4 = 0"), model).collect()
+    found = [r.toxicity >= 0.3 for r in held if r.toxic]
+    wrong = [r.toxicity >= 0.3 for r in held if not r.toxic]
+    assert sum(found) >= 0.9 * len(found) and sum(wrong) <= 0.02 * len(wrong)
+
+
 def test_no_labels_no_terms(spark, labelled):
     docs = labelled.drop("toxic")
     for labels in (labelled.limit(0), labelled.filter("toxic = 0"), labelled.withColumn("toxic", F.lit(None).cast("int"))):
