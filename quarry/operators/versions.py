@@ -121,6 +121,39 @@ def plain_text(value: Column, kind: DataType) -> Column:
     return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
+def counts_as_of(df: DataFrame, key: str, order: str, by: str, measures: dict[str, Column]) -> DataFrame:
+    """``(as_of_year, <by>, n, <measures>)``: what the latest versions known at
+    the end of each year, from the first to the last ``order`` timestamp, added
+    up to for each value of ``by`` that any of them has.  ``measures`` are never
+    NULL.
+
+    A version adds its values in the year it came and takes back those of the
+    version before, so the work grows with the versions and not with the years
+    that they stay valid."""
+    values = ["by", *measures]
+    rows = df.select(key, order, F.year(order).alias("year"), F.col(by).alias("by"),
+                     *[m.cast("long").alias(name) for name, m in measures.items()])
+    known = rows.groupBy(key, "year").agg(F.max_by(F.struct(*values), order).alias("now"))
+    known = known.withColumn("before", F.lag("now").over(Window.partitionBy(key).orderBy("year")))
+
+    def change(version: str, sign: int) -> Column:
+        return F.struct(F.col(f"{version}.by").alias("by"), F.lit(sign).cast("long").alias("n"),
+                        *[(sign * F.col(f"{version}.{m}")).alias(m) for m in measures])
+
+    changes = known.select("year", F.explode(F.array(
+        F.when(F.col("now").isNotNull(), change("now", 1)), F.when(F.col("before").isNotNull(), change("before", -1)))
+    ).alias("c")).filter("c is not null").groupBy("year", "c.by").agg(
+        *[F.sum(f"c.{m}").alias(m) for m in ("n", *measures)])
+    last = df.agg(F.max(F.year(order))).first()[0]
+    years = Window.partitionBy("by").orderBy("year")
+    totals = changes.select(
+        "by", "year", (F.lead("year").over(years) - 1).alias("until"),
+        *[F.sum(m).over(years.rowsBetween(Window.unboundedPreceding, 0)).alias(m) for m in ("n", *measures)])
+    return totals.filter("n > 0").select(
+        F.explode(F.sequence("year", F.coalesce("until", F.lit(last).cast("int")))).alias("as_of_year"),
+        F.col("by").alias(by), "n", *measures)
+
+
 def match_groups(df: DataFrame, match_on: Sequence[str], key: str) -> DataFrame:
     """``(key, first_<key>, group_size)`` for every row whose ``match_on``
     values (NULL equal to NULL) are shared with at least one other key.

@@ -6,8 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.versions import changed_values, match_groups, merge_latest, upsert_latest
-from quarry.plans.incidents import CORE_COLUMNS, read_incidents
+from quarry.operators.versions import changed_values, counts_as_of, match_groups, merge_latest, upsert_latest
+from quarry.plans.incidents import (
+    CORE_COLUMNS,
+    capitalize_words_sql,
+    read_incidents,
+    repaired_core_columns,
+    validity_requirements,
+    violation_rules,
+)
 from quarry.workspace import run_folder
 
 
@@ -73,3 +80,63 @@ RECORD_CHANGE_LOG_SQL = (
         f"ON a.eventid IS NOT DISTINCT FROM b.eventid AND b.n = a.n + 1 WHERE a.{c} IS DISTINCT FROM b.{c}"
         for c in _CHANGEABLE)
 )
+
+
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every delivered incident record went: the live row it became or
+    shares, named by the first record behind it, or the rules that kept it out."""
+    delivered = read_incidents(spark, data_dir).select(
+        "eventid", "received_at", *[F.col(c).alias(name) for c, name in CORE_COLUMNS.items()]
+    ).dropDuplicates(["eventid", "received_at"])
+    passes = F.lit(True)
+    for requirement in validity_requirements():
+        passes = passes & F.coalesce(requirement, F.lit(False))
+    broken = F.concat_ws(",", *[F.when(fault, F.lit(name)) for name, fault in violation_rules().items()])
+    traced = delivered.select(
+        "eventid", "received_at", F.when(passes, "live").when(broken != "", "quarantined").otherwise("neither").alias("outcome"),
+        F.when(broken != "", broken).alias("broken_rules"),
+        # Only live records have a row to share.
+        F.when(passes, F.struct(*[e.alias(c) for c, e in repaired_core_columns().items()])).alias("row"))
+    shared = traced.filter("row is not null").groupBy("row").agg(
+        F.min(F.struct("eventid", "received_at")).alias("first"), F.count("*").alias("sharing"))
+    return traced.join(shared, "row", "left").select(
+        "eventid", "received_at", "outcome", "broken_rules", F.col("first.eventid").alias("live_eventid"),
+        F.col("first.received_at").alias("live_received_at"), "sharing")
+
+
+_RULES_SQL = {"killed_negative": "nkill < 0", "success_above_1": "success > 1", "suicide_above_1": "suicide > 1",
+              "month_zero": "imonth = 0", "day_zero": "iday = 0"}
+_LIVE_ROW_SQL = ", ".join(
+    capitalize_words_sql("coalesce(city, 'Unknown')" if c == "city" else c) + f" AS r_{c}"
+    if c in ("country_txt", "region_txt", "city", "attacktype1_txt") else f"{c} AS r_{c}" for c in CORE_COLUMNS)
+RECORD_LINEAGE_SQL = (
+    f"WITH d AS (SELECT eventid, received_at, {_LIVE_ROW_SQL}, "
+    "coalesce(nkill >= 0 AND success <= 1 AND suicide <= 1 AND imonth > 0 AND iday > 0, false) AS live, "
+    "nullif(concat_ws(',', " + ", ".join(f"CASE WHEN {rule} THEN '{name}' END" for name, rule in _RULES_SQL.items())
+    + "), '') AS broken_rules FROM (SELECT DISTINCT * FROM incidents)), "
+    "s AS (SELECT *, first_value(eventid) OVER w AS e, first_value(received_at) OVER w AS t, count(*) OVER w AS n FROM d "
+    "WINDOW w AS (PARTITION BY live, " + ", ".join(f"r_{c}" for c in CORE_COLUMNS)
+    + " ORDER BY eventid, received_at ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) "
+    "SELECT eventid, received_at, CASE WHEN live THEN 'live' WHEN broken_rules IS NULL THEN 'neither' "
+    "ELSE 'quarantined' END AS outcome, broken_rules, CASE WHEN live THEN e END AS live_eventid, "
+    "CASE WHEN live THEN t END AS live_received_at, CASE WHEN live THEN n END AS sharing FROM s"
+)
+
+
+def count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's incidents, deaths and unattributed attacks as they were known
+    at the end of every year since deliveries began."""
+    return counts_as_of(read_incidents(spark, data_dir), "eventid", "received_at", "iyear", {
+        "total_killed": F.when(F.col("nkill") > 0, F.col("nkill")).otherwise(0),
+        "unattributed": F.coalesce(F.col("gname") == "Unknown", F.lit(True)),
+    }).withColumnRenamed("n", "incidents")
+
+
+COUNT_REVISIONS_SQL = (
+    "WITH y AS (SELECT unnest(generate_series(min(year(received_at)), max(year(received_at)))) AS as_of_year FROM incidents), "
+    "k AS (SELECT as_of_year, i.*, row_number() OVER (PARTITION BY as_of_year, eventid ORDER BY received_at DESC) AS r "
+    "FROM (SELECT DISTINCT * FROM incidents) i JOIN y ON year(received_at) <= as_of_year) "
+    "SELECT CAST(as_of_year AS INT) AS as_of_year, iyear, count(*) AS incidents, "
+    "CAST(coalesce(sum(nkill) FILTER (nkill > 0), 0) AS BIGINT) AS total_killed, "
+    "count(*) FILTER (gname IS NULL OR gname = 'Unknown') AS unattributed FROM k WHERE r = 1 GROUP BY ALL"
+)

@@ -4,9 +4,11 @@ made up here, against results worked out by hand."""
 import datetime as dt
 import random
 
-from quarry.operators.geo import nearby_clusters
+from pyspark.sql import functions as F
+
+from quarry.operators.geo import near_pairs, nearby_clusters
 from quarry.operators.habits import attribute_by_habits
-from quarry.operators.versions import changed_values
+from quarry.operators.versions import changed_values, counts_as_of
 from quarry.plans.exports import EXPORT_COLUMNS, export_incident_reconciliation
 from quarry.plans.incidents import read_incidents
 from tests.support import data_dir
@@ -63,3 +65,24 @@ def test_groups_are_known_by_their_habits(spark):
     assert len(found) == 83 and all(0 <= r.confidence <= 1 and r.suggested_group for r in found.values())
     assert sum(found[i].suggested_group == f"g{i % 4}" for i in range(0, 400, 5)) >= 78
     assert found[1002].suggested_group == "g2"
+
+
+def test_near_pairs_across_the_date_line_and_periods(spark):
+    # 0.4 degrees of latitude are 44.5 km, 0.5 are 55.6 km.
+    rows = [(1, 0.0, 180.0, "2000-01-01"), (2, 0.0, -179.7, "2000-12-31"), (3, 0.4, 180.0, "2001-01-01"),
+            (4, 0.5, 180.0, "2000-06-01"), (5, 90.0, 10.0, "2000-06-01"), (6, 89.9, -170.0, "2000-06-02")]
+    spots = spark.createDataFrame(rows, "id int, lat double, lon double, d string").selectExpr(
+        "id", "lat", "lon", "to_date(d) AS day")
+    back = {(r.id, r.other_id) for r in near_pairs(spots, 50.0, before=365).collect() if r.id != r.other_id}
+    # Day 366 after the first incident is too late for it.
+    assert back == {(2, 1), (3, 4), (6, 5)}
+    both = {(r.id, r.other_id) for r in near_pairs(spots, 50.0, before=365, after=365).collect() if r.id != r.other_id}
+    assert both == back | {(b, a) for a, b in back}
+
+
+def test_counts_as_known_each_year(spark):
+    rows = [(1, "2001-05-01", 1990, 2), (1, "2001-06-01", 1990, 3), (1, "2001-06-01", 1990, 3), (1, "2004-01-01", 1991, 5),
+            (2, "2003-12-31", 1990, 1)]
+    df = spark.createDataFrame(rows, "id int, t string, y int, v int").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    found = {tuple(r) for r in counts_as_of(df, "id", "t", "y", {"v": F.col("v")}).collect()}
+    assert found == {(2001, 1990, 1, 3), (2002, 1990, 1, 3), (2003, 1990, 2, 4), (2004, 1990, 1, 1), (2004, 1991, 1, 5)}
