@@ -93,6 +93,27 @@ def upsert_latest(deliveries: DataFrame, path: str, key: str, order: str, part:
     return _read_parts(spark, path, part, parts)
 
 
+def merge_report(stored: DataFrame, deliveries: DataFrame, key: str, order: str, ties: Sequence[str]) -> DataFrame:
+    """``merge_latest`` with a column ``change``: whether each key is
+    ``inserted``, ``updated`` in any value but ``order``, or ``unchanged``
+    against its latest stored row.  On equal ``order`` a delivered row beats a
+    stored one, then the greater ``ties`` win.
+
+    One aggregation finds both rows: each task sends two candidates per key."""
+    columns = [c for c in stored.columns if c != order]
+    row = F.struct(*columns).alias("row")
+    old = stored.select(key, order, F.lit(False).alias("new"), *[
+        F.lit(None).cast(deliveries.schema[t].dataType).alias(f"__{t}") for t in ties], row)
+    new = deliveries.select(key, order, F.lit(True).alias("new"), *[F.col(t).alias(f"__{t}") for t in ties], row)
+    rank = F.struct(order, "new", *[f"__{t}" for t in ties])
+    both = old.unionByName(new).groupBy(key).agg(
+        F.max_by("row", rank).alias("now"), F.max_by("row", F.when(~F.col("new"), F.col(order))).alias("before"),
+        F.max(order).alias(order))
+    return both.select(
+        "now.*", order, F.when(F.col("before").isNull(), "inserted").when(
+            F.col("now").eqNullSafe(F.col("before")), "unchanged").otherwise("updated").alias("change"))
+
+
 def changed_values(df: DataFrame, key: str, order: str) -> DataFrame:
     """``(key, order, column_name, previous_<order>, old_value, new_value)``
     for every value in which a row differs from the one before it with the same

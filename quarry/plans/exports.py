@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from quarry.operators.inference import collect_types, infer_types, recast, type_evidence
+from quarry.operators.versions import merge_report
 from quarry.plans.incidents import CORE_COLUMNS, LIVE_INCIDENTS_SQL, read_incidents, read_table
 from quarry.plans.pipelines import publish_quality
 from quarry.sources import exports as X
@@ -376,3 +377,79 @@ EXPORT_INCIDENT_RECONCILIATION_SQL = (
         f"AND (i.{c} IS NULL) = (fields[{EXPORT_COLUMNS.index(c) + 1}] IS NULL))" for c in CORE_COLUMNS)
     + ") AS core_fields_agree FROM r2"
 )
+
+
+# Columns that export files and the typed incidents share.
+_SHARED = [c for c in EXPORT_COLUMNS if c not in ("incident_date", "claimed")]
+_WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
+
+
+def typed_cell(name: str, kind: str) -> Column:
+    """A text cell as ``kind``, NULL where it doesn't fit.  Whole numbers may
+    end in a point and zeros; ids are never rounded."""
+    cell = F.col(name)
+    if kind == "string":
+        return cell
+    if kind == "double":
+        return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
+    return F.when(cell.rlike(_WHOLE_PATTERN), F.regexp_replace(cell, r"\..*", "").try_cast(kind))
+
+
+def merge_export_files(incidents: DataFrame, lines: DataFrame, table: str, path: str, quarantine: str) -> DataFrame:
+    """Merges the export files' records into the stored incidents, the latest
+    delivery winning, and saves the result with each incident's ``change`` as
+    ``table``.  Records with missing or extra fields, without an id, or with a
+    cell that doesn't fit its column go to ``quarantine`` with their raw text.
+    Merging the same files again changes no value."""
+    stored = incidents.select(*_SHARED, "received_at")
+    kinds = dict(stored.dtypes)
+    typed = {c: typed_cell(c, kinds[c]) for c in _SHARED}
+    sound = (F.col("n_fields") == len(EXPORT_COLUMNS)) & F.col("eventid").isNotNull()
+    for c, value in typed.items():
+        sound = sound & (F.col(c).isNull() | value.isNotNull())
+    records = X.export_records(lines, EXPORT_COLUMNS)
+    # Read by both the merge and the quarantine.
+    judged = cut_lineage(records.select(
+        "file_name", "line_no", "received_at", "n_fields", sound.alias("sound"), F.when(~sound, F.col("record")).alias("record"),
+        *[value.alias(c) for c, value in typed.items()]))
+    judged.filter("not sound").select("file_name", "line_no", "received_at", "n_fields", "record").write.parquet(quarantine)
+    merged = merge_report(stored, judged.filter("sound"), "eventid", "received_at", ["file_name", "line_no"])
+    return table_create(merged, table, path)
+
+
+def export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly delivered export files merged into the stored incidents: every
+    incident's latest version, and whether the load added or changed it."""
+    folder = run_folder(spark, "export_merge")
+    return merge_export_files(
+        read_incidents(spark, data_dir), read_table(spark, data_dir, "incident_load_lines"),
+        unique_table_name("incidents_merged"), f"{folder}/table", f"{folder}/quarantine")
+
+
+_STORED_TYPES = {**EXPORT_TYPES, "latitude": "double", "nkill": "int"}
+
+
+def _typed_cell_sql(column: str) -> str:
+    field, kind = f"fields[{EXPORT_COLUMNS.index(column) + 1}]", _STORED_TYPES[column]
+    if kind == "string":
+        return field
+    if kind == "double":
+        return f"try_cast({field} AS DOUBLE)"
+    return (f"CASE WHEN regexp_matches({field}, '^[+-]?[0-9]+(\\.0*)?$') "
+            f"THEN try_cast(split_part({field}, '.', 1) AS {kind}) END")
+
+
+EXPORT_MERGE_SQL = (
+    _RECORDS_SQL.replace("incident_export_lines", "incident_load_lines")
+    + ", t AS (SELECT file_name, line_no, received_at, fields, " + ", ".join(f"{_typed_cell_sql(c)} AS {c}" for c in _SHARED)
+    + f" FROM f WHERE len(fields) = {len(EXPORT_COLUMNS)}), "
+    "u AS (SELECT 1 AS new, file_name, line_no, received_at, " + ", ".join(_SHARED) + " FROM t WHERE eventid IS NOT NULL AND "
+    + " AND ".join(f"(fields[{EXPORT_COLUMNS.index(c) + 1}] IS NULL OR {c} IS NOT NULL)" for c in _SHARED)
+    + " UNION ALL SELECT DISTINCT 0, '', 0, received_at, " + ", ".join(_SHARED) + " FROM incidents), "
+    "w AS (SELECT *, row_number() OVER (PARTITION BY eventid ORDER BY received_at DESC, new DESC, file_name DESC, line_no DESC) AS r, "
+    "row_number() OVER (PARTITION BY eventid, new ORDER BY received_at DESC) AS s FROM u) "
+    "SELECT " + ", ".join(f"a.{c}" for c in _SHARED) + ", a.received_at, CASE WHEN b.eventid IS NULL THEN 'inserted' WHEN "
+    + " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _SHARED)
+    + " THEN 'unchanged' ELSE 'updated' END AS change FROM w a LEFT JOIN w b ON a.eventid = b.eventid AND b.new = 0 AND b.s = 1 "
+    "WHERE a.r = 1"
+)

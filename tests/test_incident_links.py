@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.geo import near_pairs, nearby_clusters
 from quarry.operators.habits import attribute_by_habits
-from quarry.operators.versions import changed_values, counts_as_of
+from quarry.operators.versions import changed_values, counts_as_of, merge_report
 from quarry.plans.exports import EXPORT_COLUMNS, export_incident_reconciliation
 from quarry.plans.incidents import read_incidents
 from tests.support import data_dir
@@ -86,3 +86,17 @@ def test_counts_as_known_each_year(spark):
     df = spark.createDataFrame(rows, "id int, t string, y int, v int").withColumn("t", F.col("t").cast("timestamp_ntz"))
     found = {tuple(r) for r in counts_as_of(df, "id", "t", "y", {"v": F.col("v")}).collect()}
     assert found == {(2001, 1990, 1, 3), (2002, 1990, 1, 3), (2003, 1990, 2, 4), (2004, 1990, 1, 1), (2004, 1991, 1, 5)}
+
+
+def test_merge_tells_what_changed_and_settles_ties(spark):
+    stored = spark.createDataFrame(
+        [(1, "a", 5), (1, "old", 2), (2, "b", 5), (3, None, 5), (4, "d", 9), (4, "d", 9)], "id int, v string, t int")
+    new = spark.createDataFrame(
+        [(1, "A", 5, "f", 1), (2, "x", 7, "f", 2), (2, "y", 7, "g", 1), (2, "z", 7, "g", 2), (3, None, 6, "f", 3),
+         (4, "late", 8, "f", 4), (5, "e", 1, "f", 5)], "id int, v string, t int, file string, line int")
+    once = merge_report(stored, new, "id", "t", ["file", "line"])
+    assert sorted((tuple(r) for r in once.collect()), key=lambda r: r[0]) == [
+        (1, "A", 5, "updated"), (2, "z", 7, "updated"), (3, None, 6, "unchanged"), (4, "d", 9, "unchanged"), (5, "e", 1, "inserted")]
+    again = merge_report(once.drop("change"), new, "id", "t", ["file", "line"])
+    assert {r.change for r in again.collect()} == {"unchanged"}
+    assert again.drop("change").exceptAll(once.drop("change")).count() == 0
