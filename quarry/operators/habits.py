@@ -11,6 +11,10 @@ quantiles, so that incidents far off don't count, and groups with few incidents
 borrow the width that is usual.  A small constant chance for anywhere and any
 time keeps one odd value from ruling a group out.  What an incident lacks counts
 neither for nor against a group.
+
+There are many more scores than incidents.  Groups therefore go by numbers while
+they are compared: numbers are added up in place, while names would make Spark
+sort all scores first.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.workspace import cut_lineage
+from quarry.operators.rank import number_rows
 
 METHODS = ("attacktype1", "targtype1", "weaptype1", "suicide")
 # What is measured, and the chance for one unit anywhere.
@@ -30,6 +34,8 @@ ODD = 0.05
 # So many incidents of usual width are added to a group's own.
 BORROWED = 3.0
 SMOOTHING = 0.5
+# Added to a score for each place in the order of names, so that equal scores have a winner.
+TIE = 1e-12
 
 
 def _profiles(known: DataFrame, label: str, measures: Sequence[str], methods: Sequence[str]) -> DataFrame:
@@ -61,7 +67,7 @@ def attribute_by_habits(
     learned from ``known``, whose ``label`` is never NULL.  Where no group is
     known in the incident's ``area``, the most frequent one is suggested, with
     its share of all incidents as confidence."""
-    profiles = cut_lineage(_profiles(known, label, list(measures), methods))
+    profiles = number_rows(_profiles(known, label, list(measures), methods), [F.col(label)], "place")
     usual = profiles.filter("n >= 10").agg(*[F.median(f"{m}.width").alias(m) for m in measures]).first()
     total, most = profiles.agg(F.sum("n"), F.max(F.struct("n", label))).first()
     if not total:
@@ -80,11 +86,12 @@ def attribute_by_habits(
         score = score + F.when(F.col(f"a.{m}").isNull(), 0.0).otherwise(
             F.log((times + SMOOTHING) / (F.col("n") + 10 * SMOOTHING)))
     rows = asked.alias("a").join(local.join(profiles, label).alias("p"), F.col(f"a.{area}") == F.col(f"p.{area}"))
-    scored = rows.select(F.col(f"a.{key}").alias(key), F.col(f"p.{label}").alias("group"), score.alias("score"))
+    scored = rows.select(F.col(f"a.{key}").alias(key), "place", score.alias("score"))
     best = scored.groupBy(key).agg(
-        F.max(F.struct("score", "group")).alias("best"), F.sum(F.exp("score")).alias("all"))
-    found = best.select(key, F.col("best.group").alias("group"),
-                        F.least(F.exp("best.score") / F.col("all"), F.lit(1.0)).alias("share"))
+        F.max_by("place", F.col("score") + TIE * F.col("place")).alias("place"),
+        F.max("score").alias("best"), F.sum(F.exp("score")).alias("all"))
+    found = best.join(profiles.select("place", F.col(label).alias("group")), "place").select(
+        key, "group", F.least(F.exp("best") / F.col("all"), F.lit(1.0)).alias("share"))
     return asked.select(key).distinct().join(found, key, "left").select(
         key, F.coalesce("group", F.lit(most[1])).alias("suggested_group"),
         F.coalesce("share", F.lit(most[0] / total)).alias("confidence"))

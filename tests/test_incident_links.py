@@ -67,6 +67,14 @@ def test_groups_are_known_by_their_habits(spark):
     assert found[1002].suggested_group == "g2"
 
 
+def test_equal_groups_are_told_apart_without_sorting_scores(spark):
+    names = "id long, country int, attacktype1 int, targtype1 int, weaptype1 int, suicide int, latitude double, longitude double, iyear int, g string"
+    known = spark.createDataFrame([(i, 1, 1, 1, 1, 0, 5.0, 5.0, 1990, g) for i, g in enumerate(["b", "c", "a"])], names)
+    found = attribute_by_habits(known, known.drop("g"), "id", "g")
+    assert [(r.suggested_group, round(r.confidence, 9)) for r in found.collect()] == [("c", round(1 / 3, 9))] * 3
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_pairs_across_the_date_line_and_periods(spark):
     # 0.4 degrees of latitude are 44.5 km, 0.5 are 55.6 km.
     rows = [(1, 0.0, 180.0, "2000-01-01"), (2, 0.0, -179.7, "2000-12-31"), (3, 0.4, 180.0, "2001-01-01"),
