@@ -88,6 +88,18 @@ def test_near_pairs_across_the_date_line_and_periods(spark):
     assert both == back | {(b, a) for a, b in back}
 
 
+def copies_of_a_row(spark, df) -> int:
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    text = df._jdf.queryExecution().analyzed().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    return max(line.count("struct(") for line in text.splitlines() if "Generate inline" in line)
+
+
+def test_history_is_looked_for_in_few_cells(spark):
+    spots = spark.sql("select 1.0D as lat, 2.0D as lon, date'2000-01-01' as day")
+    assert copies_of_a_row(spark, near_pairs(spots, 50.0, before=365)) <= 16
+
+
 def test_counts_as_known_each_year(spark):
     rows = [(1, "2001-05-01", 1990, 2), (1, "2001-06-01", 1990, 3), (1, "2001-06-01", 1990, 3), (1, "2004-01-01", 1991, 5),
             (2, "2003-12-31", 1990, 1)]
