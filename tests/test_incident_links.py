@@ -100,6 +100,11 @@ def test_history_is_looked_for_in_few_cells(spark):
     assert copies_of_a_row(spark, near_pairs(spots, 50.0, before=365)) <= 16
 
 
+def test_areas_of_both_directions_are_looked_for_in_few_cells(spark):
+    spots = spark.sql("select 1.0D as lat, 2.0D as lon, date'2000-01-01' as day, 'a' as gname")
+    assert copies_of_a_row(spark, near_pairs(spots, 50.0, before=365, after=365)) <= 16
+
+
 def test_counts_as_known_each_year(spark):
     rows = [(1, "2001-05-01", 1990, 2), (1, "2001-06-01", 1990, 3), (1, "2001-06-01", 1990, 3), (1, "2004-01-01", 1991, 5),
             (2, "2003-12-31", 1990, 1)]
