@@ -6,7 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from quarry.operators import geo
 from quarry.operators.geo import near_pairs, nearby_clusters
+from quarry.operators.graph import connected_components
 from quarry.operators.habits import attribute_by_habits
 from quarry.operators.versions import changed_values, counts_as_of, merge_report
 from quarry.plans.exports import EXPORT_COLUMNS, export_incident_reconciliation
@@ -31,6 +33,21 @@ def test_clusters_are_chains_within_a_day(spark):
     assert found == {(4, 1, 4, 3), (5, 1, 4, 3), (9, 1, 4, 3), (7, 1, 7, 2), (8, 1, 7, 2), (10, 1, 10, 2), (11, 1, 10, 2)}
 
 
+def test_clusters_across_blocks_are_found_with_few_copies(spark, monkeypatch):
+    # A chain of 60 places 4.4 km apart runs through many blocks.
+    df = spark.range(60).selectExpr("id", "1 as day", "-1 + id * 0.04 as lat", "0.01D as lon")
+    copies = []
+
+    def components(links, a, b):
+        copies.append(copies_of_a_row(spark, links))
+        return connected_components(links, a, b)
+
+    monkeypatch.setattr(geo, "connected_components", components)
+    found = nearby_clusters(df, "id", "day", "lat", "lon", 5.0).collect()
+    assert len(found) == 60 and {(r.cluster_id, r.cluster_size) for r in found} == {(0, 60)}
+    assert copies[0] <= 16
+
+
 def test_load_records_against_stored_versions(spark, tmp_path):
     stored = read_incidents(spark, data_dir("sf0.001")).filter("nkill = 2 and city is not null").limit(1)
     stored.union(stored).write.parquet(str(tmp_path / "incidents.parquet"))
@@ -92,7 +109,7 @@ def copies_of_a_row(spark, df) -> int:
     spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
     text = df._jdf.queryExecution().analyzed().toString()
     spark.conf.unset("spark.sql.debug.maxToStringFields")
-    return max(line.count("struct(") for line in text.splitlines() if "Generate inline" in line)
+    return max((line.count("struct(") for line in text.splitlines() if "Generate inline" in line), default=1)
 
 
 def test_history_is_looked_for_in_few_cells(spark):
