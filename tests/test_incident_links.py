@@ -3,6 +3,7 @@ made up here, against results worked out by hand."""
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from quarry.operators.graph import connected_components
 from quarry.operators.habits import attribute_by_habits
 from quarry.operators.versions import changed_values, counts_as_of, merge_report
 from quarry.plans.exports import EXPORT_COLUMNS, export_incident_reconciliation
+from quarry.plans.geography import group_shared_areas
 from quarry.plans.incidents import read_incidents
 from tests.support import data_dir
 
@@ -122,6 +124,25 @@ def test_areas_of_both_directions_are_looked_for_in_few_cells(spark):
     assert copies_of_a_row(spark, near_pairs(spots, 50.0, before=365, after=365)) <= 16
 
 
+def test_crowded_cells_are_dealt_out_without_losing_pairs(spark, monkeypatch):
+    spots = spark.range(40).selectExpr("id", "10 + id % 7 * 0.1 as lat", "20 + id % 5 * 0.1D as lon",
+                                       "date_add(date'2000-01-01', int(id * 30)) as day").localCheckpoint()
+    whole = near_pairs(spots, 50.0, before=365, after=365)
+    found = sorted((r.id, r.other_id) for r in whole.collect())
+    assert {r.part for r in whole.collect()} == {0} and len(found) > 100
+    monkeypatch.setattr(geo, "CROWDED", 3)
+    dealt = near_pairs(spots, 50.0, before=365, after=365).collect()
+    assert sorted((r.id, r.other_id) for r in dealt) == found and len({r.part for r in dealt}) > 1
+
+
+def test_what_groups_met_is_summed_without_moving_it(spark):
+    shared = group_shared_areas(spark, data_dir("sf0.001"))
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert any("other_gname" in keys for keys in moved)
+    assert not any("other_gname" in keys and "day" in keys for keys in moved)
+
+
 def test_counts_as_known_each_year(spark):
     rows = [(1, "2001-05-01", 1990, 2), (1, "2001-06-01", 1990, 3), (1, "2001-06-01", 1990, 3), (1, "2004-01-01", 1991, 5),
             (2, "2003-12-31", 1990, 1)]
