@@ -6,6 +6,10 @@ single space, and a corpus has far fewer different pieces than pieces: each is
 encoded once by the tokenizers library and remembered.  A text in which white
 space stands before a space is encoded whole.
 
+What is remembered lies in arrays, not in Python objects: a piece takes about 40
+bytes there.  Texts bring new words for a long time, and a small memory would
+have them encoded again and again.
+
 Most new pieces are a word of Latin letters with or without a mark behind it.
 The library's splitting rules would keep such a word whole, so it goes straight
 to the library's model, which takes a third of the time.
@@ -24,8 +28,10 @@ from tokenizers import Tokenizer
 
 # White space in Unicode, and control characters that some consider such.
 BEFORE_SPACE = (r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] ")
-# Pieces that a worker remembers, about 200 bytes each.
-REMEMBERED = 200_000
+# Pieces that a worker remembers.
+REMEMBERED = 1_000_000
+# Python objects take more room: about 200 bytes for a piece.
+AT_HAND = 50_000
 SLICE_BYTES = 4 << 20
 GATHERED = 1 << 19
 MARKS = ".,;:!?%&$*#)"
@@ -51,6 +57,12 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _joined(ids: np.ndarray, ends: np.ndarray, more: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in a row and where each piece's end, with those of more pieces."""
+    sizes = np.fromiter(map(len, more), dtype=np.int64, count=len(more)) // 4
+    return np.concatenate([ids, np.frombuffer(b"".join(more), "<u4")]), np.concatenate([ends, len(ids) + np.cumsum(sizes)])
+
+
 class TextEncoder:
     """Encodes texts as ``tokenizers`` does without special tokens; strings
     that name a special token are ordinary text."""
@@ -61,6 +73,9 @@ class TextEncoder:
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        # Pieces after a space, without it; all their ids in a row, and where each one's end.
+        self.after_space = pa.array([], pa.large_string())
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(0, np.int64)
         self.symbols = _byte_symbols()
         # What stands for a space before a word: a symbol, or nothing.
         self.space = self.library.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
@@ -112,6 +127,30 @@ class TextEncoder:
             found[i] = self.known[pieces[i]]
         return found
 
+    def _remembered(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of different pieces after a space are among the
+        remembered ones, to which new pieces are added."""
+        at = pc.index_in(pieces, value_set=self.after_space)
+        if len(self.ends) + at.null_count > REMEMBERED:
+            # The words of this slice are the likeliest to come again.
+            self._keep(at.drop_null())
+            at = pc.index_in(pieces, value_set=self.after_space)
+        new = pieces.filter(at.is_null())
+        found = pc.fill_null(at, -1).to_numpy().astype(np.int64)
+        found[found < 0] = len(self.ends) + np.arange(len(new))
+        self.ids, self.ends = _joined(self.ids, self.ends, self._pieces([" " + p for p in new.to_pylist()]))
+        self.after_space = pa.concat_arrays([self.after_space, new])
+        return found
+
+    def _keep(self, kept: pa.Array) -> None:
+        """Forgets all pieces after a space but these."""
+        at = kept.to_numpy()
+        sizes = np.diff(self.ends, prepend=0)
+        begins, sizes = (self.ends - sizes)[at], sizes[at]
+        self.ends = np.cumsum(sizes)
+        self.ids = self.ids[np.repeat(begins - (self.ends - sizes), sizes) + np.arange(sizes.sum())]
+        self.after_space = self.after_space.take(kept)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and where each text's begin (one more entry than
         texts).  A null text is empty and has none."""
@@ -127,24 +166,21 @@ class TextEncoder:
         cut = pc.split_pattern(pc.if_else(plain, texts, ""), " ")
         offsets = cut.offsets.to_numpy()
         coded = cut.flatten().dictionary_encode()
-        index = coded.indices.to_numpy().astype(np.int64)
-        different = coded.dictionary.to_pylist()
+        index = coded.indices.to_numpy()
         # A text's first piece has no space before it.
         starts = offsets[:-1]
-        firsts = [different[i] for i in index[starts]]
+        firsts = coded.dictionary.take(pa.array(index[starts])).to_pylist()
         whole = np.flatnonzero(~plain.to_numpy(zero_copy_only=False))
         for i, text in zip(whole, texts.take(pa.array(whole)).to_pylist()):
             firsts[i] = text
-        index[starts] = len(different) + np.arange(len(firsts))
-        spaced = [" " + p for p in different]
-        values = self._pieces(spaced)
-        if len(self.known) > REMEMBERED:
-            # The words of this slice are the likeliest to come again.
-            self.known = dict(zip(spaced, values))
-        values += self._firsts(firsts, set(whole.tolist()))
-        sizes = np.fromiter(map(len, values), dtype=np.int64, count=len(values)) // 4
-        flat = np.frombuffer(b"".join(values), dtype="<u4")
-        begins = np.cumsum(sizes) - sizes
+        index = self._remembered(coded.dictionary)[index]
+        index[starts] = len(self.ends) + np.arange(len(firsts))
+        values = self._firsts(firsts, set(whole.tolist()))
+        if len(self.known) > AT_HAND:
+            self.known = {}
+        flat, reached = _joined(self.ids, self.ends, values)
+        sizes = np.diff(reached, prepend=0)
+        begins = reached - sizes
         lengths = sizes[index]
         ends = np.cumsum(lengths)
         ids = np.empty(int(ends[-1]) if len(ends) else 0, dtype="<u4")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm import packing, records
+from quarry.llm import packing, records, tokens
 from quarry.llm.tokens import TextEncoder
 from tests.llm.data import documents
 
@@ -44,6 +44,30 @@ def test_same_ids_as_encoding_whole_texts(name):
     assert codes.encode(pa.array([], pa.string()))[1].tolist() == [0]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_same_ids_when_pieces_are_forgotten(name, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 60)
+    monkeypatch.setattr(tokens, "AT_HAND", 20)
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 300)
+    texts = [*ODD, *[t for _, t in documents(2)][:300]]
+    codes, whole = TextEncoder(_path(name)), _library(name)
+    ids, starts = codes.encode(pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [whole(t) for t in texts]
+
+
+def test_words_are_encoded_once(monkeypatch):
+    # Made-up words, more than fit into a small memory of Python objects.
+    words = [f"w{i:x}" for i in range(250_000)]
+    texts, codes, learned = pa.array([" ".join(words)]), TextEncoder(_path(FILES[1])), []
+    learn = codes._learn
+    monkeypatch.setattr(codes, "_learn", lambda pieces: learned.extend(pieces) or learn(pieces))
+    codes.encode(texts)
+    codes.encode(pa.array(["other words"]))
+    learned.clear()
+    codes.encode(texts)
+    assert len(learned) <= 1
+
+
 def test_records_come_back_whole_and_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(records, "FILE_BYTES", 1000)
     rows = [(k, t) for k, t in documents(5) if k is not None] + [(5000 + i, t) for i, t in enumerate(ODD)]
