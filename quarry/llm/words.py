@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays.
 
 A word is a run of bytes that a 256-entry table keeps (the table also folds
-A-Z).  Texts are handled in blocks of a few megabytes, so memory doesn't
+A-Z).  Texts are handled in blocks of about a megabyte, so memory doesn't
 depend on how many texts a task has; a longer text is a block of its own.
 """
 
@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+# Work on a block takes some 40 times its size, and a worker keeps part of that.
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _WORD = 1 << 64
 NULL = 0xFF
