@@ -39,6 +39,8 @@ BUCKET = 1 << 15
 # Of so many copies at most the windows are left out; those of further ones are
 # compared like others, with the same result.
 COPIES = 1 << 20
+# So many texts are cut before the next ones become Python objects.
+AT_ONCE = 500
 
 
 Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -101,8 +103,10 @@ def _copies(rows: DataFrame) -> DataFrame:
     """``row`` of each text of ``WORDS`` words or more that an earlier row has,
     and the bytes where it starts and ends."""
     text = F.col("text")
-    words = F.regexp_count(text, F.lit(r"[^ \t\n\x0B\f\r]+"))
-    whole = rows.filter(words >= WORDS).select(
+    # Reads no further than the last word that counts.
+    blank = r" \t\n\x0B\f\r"
+    enough = text.rlike(rf"\A[{blank}]*+(?:[^{blank}]++[{blank}]++){{{WORDS - 1}}}[^{blank}]")
+    whole = rows.filter(enough).select(
         "key", "row", F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"),
         F.lit(0).alias("first"), F.octet_length(text).alias("last"))
     place = F.struct("key", "row")
@@ -200,12 +204,21 @@ def _cut(text: str, lines: np.ndarray, words: np.ndarray) -> tuple[str, int]:
 
 def _shorter(text: Column, lines: Column, words: Column) -> Column:
     """``_cut`` for each row; a null text stays null."""
+    kind = pa.struct([("text", pa.string()), ("removed", pa.int64())])
+
+    def some(texts: pa.Array, lines: pa.Array, words: pa.Array) -> pa.Array:
+        return pa.array([None if not t.is_valid else dict(zip(
+            ("text", "removed"), _cut(t.as_py(), a.values.to_numpy(), b.values.to_numpy())))
+            for t, a, b in zip(texts, lines, words)], kind)
+
     def cut(texts: pa.Array, lines: pa.Array, words: pa.Array) -> pa.Array:
-        rows = [None if not t.is_valid else dict(zip(("text", "removed"), _cut(t.as_py(), a.values.to_numpy(), b.values.to_numpy())))
-                for t, a, b in zip(texts, lines, words)]
-        return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.int64())]))
+        # A worker keeps the room that its Python objects took.
+        parts = [some(*(c[at:at + AT_ONCE] for c in (texts, lines, words))) for at in range(0, max(1, len(texts)), AT_ONCE)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts)
 
-    return F.arrow_udf(cut, "text string, removed long")(text, lines, words)
+    # Else a filter on the shorter text would cut every text again.
+    return F.arrow_udf(cut, "text string, removed long").asNondeterministic()(text, lines, words)
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -244,12 +257,13 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         F.collect_set(F.when(F.col("words"), span)).alias("__words")).withColumnRenamed("row", "__row").write.parquet(folder)
     covered = docs.sparkSession.read.parquet(folder)
 
-    # Only rows that may lose text move to where their passages are.
+    # Only rows that may lose text move to where their passages are.  They always
+    # move: joined in place, each task would need two Python workers at once.
     marks = docs.sparkSession.sparkContext.broadcast(_marks(covered.select(F.col("__row").alias("hash"))))
     may_lose = F.arrow_udf(lambda row: pa.array(_marked(marks.value, row.to_numpy())), "boolean")("__own")
     docs = docs.withColumn("__own", own)
-    cut = docs.filter(may_lose).join(covered, F.col("__own") == F.col("__row"), "left").withColumn("__cut", _shorter(
-        F.when(F.col("__row").isNotNull(), F.col(f"`{text}`")), F.col("__lines"), F.col("__words")))
+    cut = docs.filter(may_lose).join(covered.hint("merge"), F.col("__own") == F.col("__row"), "left").withColumn(
+        "__cut", _shorter(F.when(F.col("__row").isNotNull(), F.col(f"`{text}`")), F.col("__lines"), F.col("__words")))
     body = F.col(f"`{text}`")
     total = F.when(body.isNull(), 0).otherwise(F.octet_length(body) - F.octet_length(F.replace(body, F.lit("\n"), F.lit(""))) + 1)
 

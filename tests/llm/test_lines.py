@@ -60,3 +60,19 @@ def test_long_passages_inside_lines(spark):
     got = [tuple(r)[1:] for r in drop_repeated_lines(docs).orderBy("doc_id").collect()]
     assert got == [(texts[0], 1, 0), (f"{own[2]} É {own[3]}\n{own[4]}", 2, 0), ("", 41, 41), (texts[3], 1, 0),
                    (f"{own[7]}\n\n{own[8]}", 4, 1), ("so end", 1, 0)]
+
+
+def test_texts_are_cut_once_in_tasks_of_their_own(spark, capsys):
+    """The rows to cut are picked in Python too; one task never does both, even
+    if the shorter texts are filtered."""
+    docs = spark.createDataFrame([(i, "a\nb\nc\nd") for i in range(4)], "doc_id long, text string")
+    drop_repeated_lines(docs).filter("text <> ''").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert plan.count("ArrowEvalPython [cut(") == 1
+
+
+def test_every_text_keeps_its_own_line_in_a_large_batch(spark):
+    docs = spark.range(6000).selectExpr("id doc_id", r"concat('a\nb\nc\nown ', id) text")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got == {i: f"own {i}" if i else "a\nb\nc\nown 0" for i in range(6000)}
