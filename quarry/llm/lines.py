@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.sharding import without
 from quarry.llm.words import LINES as LINE_BREAKS
-from quarry.llm.words import SPACED, Words, grams, mixed, scan_words, text_buffers
+from quarry.llm.words import SPACED, Words, give_back, grams, mixed, scan_words, text_buffers
 from quarry.workspace import run_folder
 
 LINES = 3
@@ -214,7 +214,7 @@ def _shorter(text: Column, lines: Column, words: Column) -> Column:
     def cut(texts: pa.Array, lines: pa.Array, words: pa.Array) -> pa.Array:
         # A worker keeps the room that its Python objects took.
         parts = [some(*(c[at:at + AT_ONCE] for c in (texts, lines, words))) for at in range(0, max(1, len(texts)), AT_ONCE)]
-        pa.default_memory_pool().release_unused()
+        give_back()
         return pa.concat_arrays(parts)
 
     # Else a filter on the shorter text would cut every text again.

@@ -26,13 +26,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from quarry.llm.words import give_back
+
 # White space in Unicode, and control characters that some consider such.
 BEFORE_SPACE = (r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] ")
 # Pieces that a worker remembers.
 REMEMBERED = 1_000_000
 # Python objects take more room: about 200 bytes for a piece.
 AT_HAND = 50_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 GATHERED = 1 << 19
 MARKS = ".,;:!?%&$*#)"
 
@@ -83,6 +85,8 @@ class TextEncoder:
         probes = [" Probe", "Probe", " été", "Über", " a"]
         self.direct = self._straight(probes) == [
             _packed(self.library.encode(p, add_special_tokens=False).ids) for p in probes]
+        # Reading the file takes more room than what it holds.
+        give_back()
 
     def _straight(self, words: list[str]) -> list[bytes]:
         """Ids of single words of letters, from the library's model."""
@@ -127,6 +131,11 @@ class TextEncoder:
             found[i] = self.known[pieces[i]]
         return found
 
+    def _forget(self) -> None:
+        """Python objects are dropped once they are many."""
+        if len(self.known) > AT_HAND:
+            self.known = {}
+
     def _remembered(self, pieces: pa.Array) -> np.ndarray:
         """Where the ids of different pieces after a space are among the
         remembered ones, to which new pieces are added."""
@@ -138,7 +147,10 @@ class TextEncoder:
         new = pieces.filter(at.is_null())
         found = pc.fill_null(at, -1).to_numpy().astype(np.int64)
         found[found < 0] = len(self.ends) + np.arange(len(new))
-        self.ids, self.ends = _joined(self.ids, self.ends, self._pieces([" " + p for p in new.to_pylist()]))
+        for at in range(0, len(new), AT_HAND):
+            self.ids, self.ends = _joined(
+                self.ids, self.ends, self._pieces([" " + p for p in new[at:at + AT_HAND].to_pylist()]))
+            self._forget()
         self.after_space = pa.concat_arrays([self.after_space, new])
         return found
 
@@ -155,9 +167,10 @@ class TextEncoder:
         """All ids in a row and where each text's begin (one more entry than
         texts).  A null text is empty and has none."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        found = [self._slice(texts[a:b]) for a, b in slices(texts, SLICE_BYTES)]
-        # Arrow keeps what it frees, and later stages run in the same process.
-        pa.default_memory_pool().release_unused()
+        found = []
+        for a, b in slices(texts, SLICE_BYTES):
+            found.append(self._slice(texts[a:b]))
+            give_back()
         sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(s) for _, s in found)])
         return np.concatenate([np.zeros(0, "<u4"), *(i for i, _ in found)]), np.cumsum(sizes)
 
@@ -176,8 +189,7 @@ class TextEncoder:
         index = self._remembered(coded.dictionary)[index]
         index[starts] = len(self.ends) + np.arange(len(firsts))
         values = self._firsts(firsts, set(whole.tolist()))
-        if len(self.known) > AT_HAND:
-            self.known = {}
+        self._forget()
         flat, reached = _joined(self.ids, self.ends, values)
         sizes = np.diff(reached, prepend=0)
         begins = reached - sizes

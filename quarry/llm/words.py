@@ -1,12 +1,14 @@
 """Words of many texts at once, as numpy arrays.
 
 A word is a run of bytes that a 256-entry table keeps (the table also folds
-A-Z).  Texts are handled in blocks of about a megabyte, so memory doesn't
+A-Z).  Texts are handled in blocks of a quarter of a megabyte, so memory doesn't
 depend on how many texts a task has; a longer text is a block of its own.
 """
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,12 +17,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Work on a block takes some 40 times its size, and a worker keeps part of that.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _WORD = 1 << 64
 NULL = 0xFF
 
 
+def give_back() -> None:
+    """Returns freed memory to the system.  Arrow and the C library keep it
+    otherwise, and a Python worker lives through many stages beside the JVM."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has and needs this.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim is not None:
+        trim(0)
+
+
 def _table(separators: str) -> np.ndarray:
     """Bytes as themselves, A-Z lower-cased, ``separators`` as 0 and a null
     byte as ``NULL``, which UTF-8 never uses."""
@@ -136,5 +148,4 @@ def scan_words(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
         row = np.searchsorted(bounds, starts, side="right") - 1
         yield Words(first, raw, block, starts, ends, row, np.bincount(row, minlength=last - first))
         first = last
-    # Arrow keeps what it frees, and later stages run in the same process.
-    pa.default_memory_pool().release_unused()
+    give_back()

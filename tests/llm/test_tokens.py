@@ -55,6 +55,17 @@ def test_same_ids_when_pieces_are_forgotten(name, monkeypatch):
     assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [whole(t) for t in texts]
 
 
+def test_new_words_are_learnt_a_part_at_a_time(monkeypatch):
+    monkeypatch.setattr(tokens, "AT_HAND", 1000)
+    codes, sizes = TextEncoder(_path(FILES[0])), []
+    learn = codes._learn
+    monkeypatch.setattr(codes, "_learn", lambda pieces: (sizes.append(len(pieces)), learn(pieces)))
+    text = " ".join(f"w{i:x}" for i in range(5000))
+    ids, _ = codes.encode(pa.array([text]))
+    assert ids.tolist() == _library(FILES[0])(text)
+    assert max(sizes) <= 1000
+
+
 def test_words_are_encoded_once(monkeypatch):
     # Made-up words, more than fit into a small memory of Python objects.
     words = [f"w{i:x}" for i in range(250_000)]
