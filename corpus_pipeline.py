@@ -44,16 +44,24 @@ def _without_passages(docs: DataFrame, least: float) -> DataFrame:
         F.length("text")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def _first_of_each(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that name their component in ``found``.  Joined and
+    grouped by the same columns, which are never null, texts are moved once."""
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("__id", F.coalesce(F.col("doc_id").cast("long"), F.lit(0))).withColumn(
+            "__null", F.isnull("doc_id"))
+
+    kept = keyed(found.filter(F.col("doc_id").eqNullSafe(F.col("component")))).select("__id", "__null").distinct()
+    rows = keyed(docs).join(kept, ["__id", "__null"], "left_semi")
+    # A row delivered twice is a group too.
+    return rows.withColumn("__text", F.xxhash64("text")).dropDuplicates(["__id", "__null", "__text"]).select(docs.columns)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every near-duplicate group the document with the smallest doc_id,
     without the repeated passages that were left until now."""
-    found = simhash.near_duplicates(docs)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component"))).select(F.col("doc_id").alias("__kept")).distinct()
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
-    # A row delivered twice is a group too.
-    rows = rows.withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).select(docs.columns)
     folder = run_folder(spark, "one-of-each")
-    rows.write.parquet(folder)
+    _first_of_each(docs, simhash.near_duplicates(docs)).write.parquet(folder)
     return _without_passages(spark.read.parquet(folder), 0)
 
 

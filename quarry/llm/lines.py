@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quarry.llm.sharding import without
 from quarry.llm.words import LINES as LINE_BREAKS
 from quarry.llm.words import SPACED, Words, give_back, grams, mixed, scan_words, text_buffers
-from quarry.workspace import run_folder
+from quarry.workspace import run_folder, scratch_folder
 
 LINES = 3
 WORDS = 50
@@ -241,20 +241,21 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     own = F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`"))
     texts = docs.select(F.col(f"`{key}`").alias("key"), own.alias("row"), F.col(f"`{text}`").alias("text"))
     copies = _copies(texts)
-    folder = run_folder(docs.sparkSession, "shared-windows")
-    _shared_windows(texts, copies).write.parquet(folder)
-    seen = docs.sparkSession.read.parquet(folder)
-    place = F.struct("key", "row", "first")
-    repeated = seen.groupBy("a", "b", "words").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter(
-        "kept <> other").select("a", "b", "words", "kept")
-    later = seen.join(repeated, ["a", "b", "words"]).filter(
-        ~(F.col("row").eqNullSafe(F.col("kept.row")) & (F.col("first") == F.col("kept.first"))))
-    span = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
-    later = later.select("row", "first", "last", "words").unionByName(copies.withColumn("words", F.lit(True)))
     folder = run_folder(docs.sparkSession, "covered-passages")
-    later.groupBy("row").agg(
-        F.collect_set(F.when(~F.col("words"), span)).alias("__lines"),
-        F.collect_set(F.when(F.col("words"), span)).alias("__words")).withColumnRenamed("row", "__row").write.parquet(folder)
+    # Windows take nearly as much room as the texts.
+    with scratch_folder(docs.sparkSession, "shared-windows") as windows:
+        _shared_windows(texts, copies).write.parquet(windows)
+        seen = docs.sparkSession.read.parquet(windows)
+        place = F.struct("key", "row", "first")
+        repeated = seen.groupBy("a", "b", "words").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter(
+            "kept <> other").select("a", "b", "words", "kept")
+        later = seen.join(repeated, ["a", "b", "words"]).filter(
+            ~(F.col("row").eqNullSafe(F.col("kept.row")) & (F.col("first") == F.col("kept.first"))))
+        span = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
+        later = later.select("row", "first", "last", "words").unionByName(copies.withColumn("words", F.lit(True)))
+        later.groupBy("row").agg(
+            F.collect_set(F.when(~F.col("words"), span)).alias("__lines"),
+            F.collect_set(F.when(F.col("words"), span)).alias("__words")).withColumnRenamed("row", "__row").write.parquet(folder)
     covered = docs.sparkSession.read.parquet(folder)
 
     # Only rows that may lose text move to where their passages are.  They always

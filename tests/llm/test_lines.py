@@ -1,6 +1,8 @@
+import os
 import random
 
 from quarry.llm.lines import drop_repeated_lines
+from quarry.workspace import checkpoint_root
 from tests.llm.data import sentence
 
 
@@ -76,3 +78,12 @@ def test_every_text_keeps_its_own_line_in_a_large_batch(spark):
     docs = spark.range(6000).selectExpr("id doc_id", r"concat('a\nb\nc\nown ', id) text")
     got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert got == {i: f"own {i}" if i else "a\nb\nc\nown 0" for i in range(6000)}
+
+
+def test_windows_are_removed_once_compared(spark):
+    folder = checkpoint_root(spark).removeprefix("file:") + "/quarry/shared-windows"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    text = "\n".join(f"line {i}" for i in range(5))
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\nmore")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: text, 2: "more"}
+    assert set(os.listdir(folder)) == before

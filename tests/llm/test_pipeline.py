@@ -1,5 +1,6 @@
 import os
 import random
+import re
 
 import corpus_pipeline
 from tests.llm.data import sentence
@@ -44,3 +45,19 @@ def test_each_stage_removes_its_own_and_keeps_the_rest(spark, tmp_path):
 
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(left["decontamination"])
+
+
+def test_texts_are_moved_once_to_keep_one_of_each(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "c"), (None, "c"), (0, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (None, None), (0, 0)], "doc_id long, component long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline._first_of_each(docs, found)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, "a"), (1, "b"), (None, "c"), (0, "d")], key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # One for the texts, one for the keys.
+    assert len(re.findall("Exchange hashpartitioning", plan)) == 2
